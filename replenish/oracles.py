@@ -1,0 +1,3 @@
+"""Reference SQL of the jobs, collected by job name (filled in per module)."""
+
+ORACLE_SQL: dict[str, str] = {}
