@@ -75,9 +75,14 @@ def unknown_size_rates(ledger: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def over_limit(unknown, movements, limit: float):
-    """``unknown / movements > limit``, compared exactly."""
+    """``unknown / movements > limit``, compared exactly.
+
+    Operands stay at 20 digits so the comparison's common decimal type keeps
+    every fractional digit of the product (at 38 digits Spark would drop
+    them).
+    """
     lim = Decimal(str(limit))
-    return unknown.cast("decimal(38,0)") > movements.cast("decimal(38,0)") * F.lit(lim)
+    return unknown.cast("decimal(20,0)") > movements.cast("decimal(20,0)") * F.lit(lim)
 
 
 def regions_over_unknown_limit(ledger: DataFrame, limit: float = 0.10) -> DataFrame:
@@ -168,3 +173,57 @@ def weekly_unknown_size_rate(ledger: DataFrame, limit: float = 0.10) -> DataFram
         "region_code", "week", "movements", "unknown",
         (F.col("unknown").cast("double") / F.col("movements").cast("double")).alias("rate"),
         over_limit(F.col("unknown"), F.col("movements"), limit).alias("over_limit"))
+
+
+# Reference SQL (DuckDB) of the alert feed and its companions.
+
+def _reference() -> dict[str, str]:
+    from replenish.config import DEFAULT_CONFIG as C
+    from replenish.functions import sql
+    from replenish.operators.demand import HISTORY_CTE, kpi_ctes
+    from replenish.operators.facts import ledger_ctes
+    from replenish.operators.forecast import FORECAST_CTE, forecast_cte, horizon_weeks
+
+    as_of = f"DATE '{C.as_of.isoformat()}'"
+    stockout = f"""SELECT {as_of} AS alert_date, region_code, item_name, size_code,
+       'STOCKOUT_RISK' AS alert_type, 'P1' AS severity, 'Procurement' AS owner,
+       'DoH=' || {sql.plain(sql.round_double('days_on_hand', 1))} || ' dias < LT='
+         || {sql.plain(sql.round_double('lead_time_days', 0))} || ' dias' AS detail
+FROM kpis
+WHERE week = (SELECT max(week) FROM kpis) AND stock_status IN ('STOCKOUT', 'CRITICO')"""
+    quality = f"""SELECT {as_of}, region_code, 'N/A', 'N/A', 'DATA_QUALITY_SIZE', 'P2',
+       'Data Engineering',
+       {sql.plain(sql.round_ratio('unknown * 100', 'movements', 1))} || '% tallas UNK en region'
+FROM (SELECT region_code, count(*) AS movements,
+             count(*) FILTER (WHERE size_code = 'UNK') AS unknown
+      FROM ledger GROUP BY region_code) r
+WHERE unknown * 10 > movements"""
+    drift = f"""SELECT {as_of}, h.region_code, h.item_name, h.size_code, 'FORECAST_DRIFT', 'P2',
+       'Demand Planning', 'Demanda real fuera del rango conservador-estres'
+FROM history h JOIN fc f USING (week, region_code, item_name, size_code)
+WHERE h.weekly_demand * 10 > f.stress_t OR h.weekly_demand * 20 < f.base_t"""
+    daily = sql.with_ctes([*kpi_ctes(), HISTORY_CTE, FORECAST_CTE],
+                          f"{stockout}\nUNION ALL\n{quality}\nUNION ALL\n{drift}")
+    fc2025 = forecast_cte("fc25", "history", horizon_weeks(dt.date(2025, 1, 1),
+                                                          dt.date(2025, 12, 31)))
+    drift_weeks_sql = sql.with_ctes([*ledger_ctes(), HISTORY_CTE, fc2025], """
+SELECT h.week, h.region_code, h.item_name, h.size_code, h.weekly_demand,
+       f.demand_conservative, f.demand_stress,
+       CASE WHEN h.weekly_demand * 10 > f.stress_t THEN 'ABOVE' ELSE 'BELOW' END AS direction
+FROM history h JOIN fc25 f USING (week, region_code, item_name, size_code)
+WHERE h.weekly_demand * 10 > f.stress_t OR h.weekly_demand * 20 < f.base_t""")
+    unknown_rate = sql.with_ctes(ledger_ctes(), f"""
+SELECT region_code, week, movements, unknown,
+       CAST(unknown AS DOUBLE) / CAST(movements AS DOUBLE) AS rate,
+       unknown * 10 > movements AS over_limit
+FROM (SELECT region_code, {sql.week('issue_date')} AS week, count(*) AS movements,
+             count(*) FILTER (WHERE size_code = 'UNK') AS unknown
+      FROM ledger GROUP BY ALL) t""")
+    return {"DAILY_ALERTS_SQL": daily, "DRIFT_WEEKS_SQL": drift_weeks_sql,
+            "WEEKLY_UNKNOWN_SIZE_RATE_SQL": unknown_rate}
+
+
+_SQL = _reference()
+DAILY_ALERTS_SQL = _SQL["DAILY_ALERTS_SQL"]
+DRIFT_WEEKS_SQL = _SQL["DRIFT_WEEKS_SQL"]
+WEEKLY_UNKNOWN_SIZE_RATE_SQL = _SQL["WEEKLY_UNKNOWN_SIZE_RATE_SQL"]

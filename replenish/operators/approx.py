@@ -43,7 +43,7 @@ def approx_top_recipients(ledger: DataFrame, min_share: float = 0.01) -> DataFra
     """
     issues = ledger.filter(F.col("transaction_type") == ISSUE)
     per_emp = issues.groupBy("employee_id").agg(F.sum("quantity").alias("units"))
-    total = issues.agg(F.sum("quantity").cast("decimal(38,0)")).scalar()
-    keep = F.col("units").cast("decimal(38,0)") >= total * F.lit(Decimal(str(min_share)))
+    total = issues.agg(F.sum("quantity").cast("decimal(20,0)")).scalar()
+    keep = F.col("units").cast("decimal(20,0)") >= total * F.lit(Decimal(str(min_share)))
     return per_emp.filter(keep).select(
         "employee_id", F.col("units").cast("double").alias("units_approx"))

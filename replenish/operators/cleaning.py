@@ -151,3 +151,100 @@ def clean_inventory(snapshots: DataFrame, keep=()) -> DataFrame:
         normalize_size(F.col("size"), SIZE_ALIASES_INVENTORY).alias("size_normalized"),
         F.when(stock < 0, F.lit(0).cast("bigint")).otherwise(stock).alias("stock_qty"),
     )
+
+
+# Reference SQL (DuckDB, over the raw feed tables) of the cleaning rules.
+
+def _blanked_cte(name: str, table: str, columns: list[str], landed: bool = True) -> str:
+    from replenish.functions import sql
+
+    cols = ", ".join(f"{sql.blank(c)} AS {c}" for c in columns)
+    return f"{name} AS (SELECT {cols}{', loaded_at' if landed else ''} FROM {table})"
+
+
+def _clean_issue_sql() -> tuple[str, str, str, str, str]:
+    from replenish.functions import sql
+
+    issues = _blanked_cte("issues", "uniform_issues", RAW_ISSUE_COLUMNS[:-1])
+    returns = _blanked_cte("returns", "uniform_returns", [
+        "return_id", "employee_id", "item", "size", "region_code", "return_date", "reason",
+        "quantity"])
+    snapshots = _blanked_cte("snapshots", "inventory_snapshots", [
+        "snapshot_id", "snapshot_date", "region_code", "item", "size", "stock_qty"])
+    order = ", ".join(f"{c} DESC" for c in ISSUE_ORDER)
+    ranked = (f"ranked_issues AS (SELECT *, CASE WHEN issue_id <> '' THEN row_number() OVER "
+              f"(PARTITION BY issue_id ORDER BY {order}) END AS rn FROM issues)")
+    clean_issues = f"""clean_issues AS (
+  SELECT issue_id, employee_id, item,
+         {sql.size_code('size', SIZE_ALIASES_ISSUES)} AS size_normalized,
+         size AS size_original,
+         {sql.region_code('region_code')} AS region_normalized,
+         region_code AS region_original,
+         {sql.parse_date('issue_date')} AS issue_date_parsed,
+         {sql.parse_int('quantity')} AS quantity_int,
+         {sql.dirty_size('size')} AS is_size_dirty,
+         issue_date = '' AS is_date_missing
+  FROM ranked_issues
+  WHERE rn = 1 AND {sql.parse_date('issue_date')} IS NOT NULL AND {sql.parse_int('quantity')} > 0)"""
+    return issues, returns, snapshots, ranked, clean_issues
+
+
+ISSUES_CTE, RETURNS_CTE, SNAPSHOTS_CTE, RANKED_ISSUES_CTE, CLEAN_ISSUES_CTE = _clean_issue_sql()
+
+
+def _clean_other_sql() -> tuple[str, str]:
+    from replenish.functions import sql
+
+    clean_returns = f"""clean_returns AS (
+  SELECT return_id, employee_id, item,
+         {sql.size_code('size', SIZE_ALIASES_RETURNS)} AS size_normalized,
+         size AS size_original,
+         {sql.region_code('region_code')} AS region_normalized,
+         region_code AS region_original,
+         {sql.parse_date('return_date')} AS return_date_parsed,
+         reason,
+         {sql.parse_int('quantity')} AS quantity_int
+  FROM returns
+  WHERE return_id <> '' AND {sql.parse_date('return_date')} IS NOT NULL
+    AND {sql.parse_int('quantity')} > 0)"""
+    clean_inventory = f"""clean_inventory AS (
+  SELECT snapshot_id,
+         {sql.parse_date('snapshot_date')} AS snapshot_date,
+         {sql.region_code('region_code')} AS region_normalized,
+         item,
+         {sql.size_code('size', SIZE_ALIASES_INVENTORY)} AS size_normalized,
+         CASE WHEN {sql.parse_int('stock_qty')} < 0 THEN CAST(0 AS BIGINT)
+              ELSE {sql.parse_int('stock_qty')} END AS stock_qty
+  FROM snapshots
+  WHERE snapshot_date <> '')"""
+    return clean_returns, clean_inventory
+
+
+CLEAN_RETURNS_CTE, CLEAN_INVENTORY_CTE = _clean_other_sql()
+
+
+def _reference_queries() -> tuple[str, str, str, str]:
+    from replenish.functions import sql
+
+    clean_issues_sql = sql.with_ctes([ISSUES_CTE, RANKED_ISSUES_CTE, CLEAN_ISSUES_CTE],
+                                     "SELECT * FROM clean_issues")
+    clean_returns_sql = sql.with_ctes([RETURNS_CTE, CLEAN_RETURNS_CTE],
+                                      "SELECT * FROM clean_returns")
+    clean_inventory_sql = sql.with_ctes([SNAPSHOTS_CTE, CLEAN_INVENTORY_CTE],
+                                        "SELECT * FROM clean_inventory")
+    cols = ", ".join(RAW_ISSUE_COLUMNS)
+    rejected_sql = sql.with_ctes([ISSUES_CTE, RANKED_ISSUES_CTE], f"""
+SELECT {cols}, reason FROM (
+  SELECT {cols},
+         CASE WHEN issue_id = '' THEN 'BLANK_ID'
+              WHEN rn > 1 THEN 'SUPERSEDED'
+              WHEN {sql.parse_date('issue_date')} IS NULL THEN 'BAD_DATE'
+              WHEN NOT coalesce({sql.parse_int('quantity')} > 0, false) THEN 'BAD_QUANTITY'
+         END AS reason
+  FROM ranked_issues) t
+WHERE reason IS NOT NULL""")
+    return clean_issues_sql, clean_returns_sql, clean_inventory_sql, rejected_sql
+
+
+CLEAN_ISSUES_SQL, CLEAN_RETURNS_SQL, CLEAN_INVENTORY_SQL, REJECTED_ISSUE_ROWS_SQL = (
+    _reference_queries())

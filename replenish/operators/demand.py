@@ -195,3 +195,88 @@ def size_heatmap(ledger: DataFrame) -> DataFrame:
          / F.sum("total_issues").over(pair).cast("double")).alias("pct_share"),
         F.rank().over(pair.orderBy(F.desc("total_issues"))).cast("bigint").alias("rank_by_volume"),
     )
+
+
+# Reference SQL (DuckDB) of the demand marts.
+
+def _reference() -> dict[str, str]:
+    from replenish.functions import sql
+    from replenish.operators.facts import fact_ctes, ledger_ctes
+    from replenish.operators.lead_times import LEAD_QUOTES_CTE, LEAD_STATS_CTE
+    from replenish.operators.stock import CURRENT_STOCK_CTE
+
+    wk = sql.week("issue_date")
+    history = f"""history AS (
+  SELECT {wk} AS week, region_code, item_name, size_code, sum(quantity) AS weekly_demand,
+         count(DISTINCT employee_id) AS active_employees
+  FROM ledger
+  WHERE transaction_type = 'ISSUE' AND size_code <> 'UNK' AND region_code <> 'UNK_REGION'
+  GROUP BY ALL)"""
+    flows = f"""flows AS (
+  SELECT {wk} AS week, region_code, item_name, size_code,
+         sum(CASE WHEN transaction_type = 'ISSUE' THEN quantity ELSE 0 END) AS issues_qty,
+         sum(CASE WHEN transaction_type = 'RETURN' THEN -quantity ELSE 0 END) AS returns_qty
+  FROM ledger GROUP BY ALL)"""
+
+    def kpis(name: str, factor: str) -> str:
+        return f"""{name} AS (
+  SELECT week, region_code, item_name, size_code, issues_qty, returns_qty, net_demand,
+         current_stock, days_on_hand, lead_time_days,
+         CASE WHEN current_stock = 0 THEN 'STOCKOUT'
+              WHEN days_on_hand < lead_time_days THEN 'CRITICO'
+              WHEN days_on_hand < lead_time_days * 1.5 THEN 'BAJO'
+              ELSE 'OK' END AS stock_status
+  FROM (
+    SELECT f.week, f.region_code, f.item_name, f.size_code,
+           CAST(f.issues_qty AS BIGINT) AS issues_qty, CAST(f.returns_qty AS BIGINT) AS returns_qty,
+           CAST(f.issues_qty - f.returns_qty AS BIGINT) AS net_demand,
+           coalesce(s.stock_qty, 0) AS current_stock,
+           CASE WHEN f.issues_qty - f.returns_qty <> 0
+                THEN CAST(coalesce(s.stock_qty, 0) AS DOUBLE) * {factor}
+                     / CAST(f.issues_qty - f.returns_qty AS DOUBLE) END AS days_on_hand,
+           l.avg_lead_time_days AS lead_time_days
+    FROM flows f
+    LEFT JOIN current_stock s USING (region_code, item_name, size_code)
+    LEFT JOIN lead_stats l ON l.region_code = f.region_code AND l.item = f.item_name) k)"""
+
+    kpi_ctes = [*ledger_ctes(), *fact_ctes(), CURRENT_STOCK_CTE, LEAD_QUOTES_CTE, LEAD_STATS_CTE,
+                flows]
+    heatmap = """SELECT region_code, item_name, size_code, total_issues,
+       CASE WHEN n > 1 THEN sqrt(greatest(CAST(n * s2 - total_issues * total_issues AS DOUBLE), 0)
+            / (CAST(n AS DOUBLE) * (CAST(n AS DOUBLE) - 1.0))) END AS demand_stddev,
+       CAST(total_issues AS DOUBLE)
+         / CAST(sum(total_issues) OVER (PARTITION BY region_code, item_name) AS DOUBLE) AS pct_share,
+       rank() OVER (PARTITION BY region_code, item_name ORDER BY total_issues DESC) AS rank_by_volume
+FROM (SELECT region_code, item_name, size_code, sum(quantity) AS total_issues, count(*) AS n,
+             sum(quantity * quantity) AS s2
+      FROM ledger WHERE transaction_type = 'ISSUE' GROUP BY ALL) t"""
+    return {
+        "HISTORY_CTE": history,
+        "FLOWS_CTE": flows,
+        "KPIS_CTE": kpis("kpis", "1.0"),
+        "DEMAND_HISTORY_SQL": sql.with_ctes([*ledger_ctes(), history], "SELECT * FROM history"),
+        "WEEKLY_KPIS_SQL": sql.with_ctes([*kpi_ctes, kpis("kpis", "1.0")], "SELECT * FROM kpis"),
+        "WEEKLY_KPIS_CONSISTENT_UNITS_SQL": sql.with_ctes([*kpi_ctes, kpis("kpis", "7.0")],
+                                                          "SELECT * FROM kpis"),
+        "SIZE_HEATMAP_SQL": sql.with_ctes(ledger_ctes(), heatmap),
+    }
+
+
+_SQL = _reference()
+HISTORY_CTE = _SQL["HISTORY_CTE"]
+FLOWS_CTE = _SQL["FLOWS_CTE"]
+KPIS_CTE = _SQL["KPIS_CTE"]
+DEMAND_HISTORY_SQL = _SQL["DEMAND_HISTORY_SQL"]
+WEEKLY_KPIS_SQL = _SQL["WEEKLY_KPIS_SQL"]
+WEEKLY_KPIS_CONSISTENT_UNITS_SQL = _SQL["WEEKLY_KPIS_CONSISTENT_UNITS_SQL"]
+SIZE_HEATMAP_SQL = _SQL["SIZE_HEATMAP_SQL"]
+
+
+def kpi_ctes() -> list[str]:
+    """CTE fragments that define ``kpis`` (and the ledger) from the raw feed tables."""
+    from replenish.operators.facts import fact_ctes, ledger_ctes
+    from replenish.operators.lead_times import LEAD_QUOTES_CTE, LEAD_STATS_CTE
+    from replenish.operators.stock import CURRENT_STOCK_CTE
+
+    return [*ledger_ctes(), *fact_ctes(), CURRENT_STOCK_CTE, LEAD_QUOTES_CTE, LEAD_STATS_CTE,
+            FLOWS_CTE, KPIS_CTE]

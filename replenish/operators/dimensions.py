@@ -84,3 +84,38 @@ def dim_date(spark: SparkSession, start: dt.date = dt.date(2022, 1, 1),
     days = spark.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("interval 1 day"))).alias("date_day"))
     return days.select("date_day", *calendar_columns(F.col("date_day")))
+
+
+# Reference SQL (DuckDB) of the dimensions.
+
+def _reference() -> dict[str, str]:
+    from replenish.functions import sql
+    from replenish.operators.cleaning import CLEAN_ISSUES_CTE, ISSUES_CTE, RANKED_ISSUES_CTE
+
+    def blanked(table: str, cols: list[str]) -> str:
+        return "SELECT " + ", ".join(f"{sql.blank(c)} AS {c}" for c in cols) + f" FROM {table}"
+
+    regions = (f"SELECT * FROM ({blanked('regions', ['region_code', 'region_name', 'country', 'cluster'])}) r "
+               f"WHERE region_code IN ({sql.lit_list(VALID_REGIONS)})")
+    sizes = (f"SELECT size_code, size_label, {sql.parse_int('sort_order')} AS sort_order, notes "
+             f"FROM ({blanked('sizes', ['size_code', 'size_label', 'sort_order', 'notes'])}) s "
+             f"WHERE size_code IN ({sql.lit_list([*VALID_SIZES, UNKNOWN_SIZE])})")
+    items = sql.with_ctes([ISSUES_CTE, RANKED_ISSUES_CTE, CLEAN_ISSUES_CTE],
+                          f"SELECT item_name, {sql.category('item_name')} AS category "
+                          f"FROM (SELECT DISTINCT item AS item_name FROM clean_issues) i")
+    order = ", ".join(f"{c} DESC" for c in EMPLOYEE_ORDER)
+    employees = f"""SELECT employee_id, name, role, {sql.region_code('region_code')} AS region_code,
+       {sql.parse_date('hire_date')} AS hire_date, is_active = '1' AS is_active
+FROM (SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY {order}) AS rn
+      FROM ({blanked('employees', ['employee_id', 'name', 'role', 'region_code', 'hire_date', 'is_active'])}) e
+      WHERE employee_id <> '') t
+WHERE rn = 1"""
+    return {"DIM_REGION_SQL": regions, "DIM_SIZE_SQL": sizes, "DIM_ITEM_SQL": items,
+            "DIM_EMPLOYEE_SQL": employees}
+
+
+_SQL = _reference()
+DIM_REGION_SQL = _SQL["DIM_REGION_SQL"]
+DIM_SIZE_SQL = _SQL["DIM_SIZE_SQL"]
+DIM_ITEM_SQL = _SQL["DIM_ITEM_SQL"]
+DIM_EMPLOYEE_SQL = _SQL["DIM_EMPLOYEE_SQL"]

@@ -99,3 +99,56 @@ def star_ledger(ledger: DataFrame, dim_region: DataFrame, dim_size: DataFrame,
         F.when(in_calendar, F.month("issue_date").cast("bigint")).alias("month"),
         F.when(in_calendar, week_start(F.col("issue_date"))).alias("week_start"),
     )
+
+
+# Reference SQL (DuckDB) of the facts.
+
+def _reference() -> tuple[str, str, str, str]:
+    from replenish.functions import sql
+    from replenish.operators.cleaning import (
+        CLEAN_INVENTORY_CTE,
+        CLEAN_ISSUES_CTE,
+        CLEAN_RETURNS_CTE,
+        ISSUES_CTE,
+        RANKED_ISSUES_CTE,
+        RETURNS_CTE,
+        SNAPSHOTS_CTE,
+    )
+
+    ledger = """ledger AS (
+  SELECT issue_id AS transaction_id, 'ISSUE' AS transaction_type, employee_id,
+         item AS item_name, size_normalized AS size_code, region_normalized AS region_code,
+         issue_date_parsed AS issue_date, quantity_int AS quantity, is_size_dirty,
+         is_date_missing
+  FROM clean_issues
+  UNION ALL
+  SELECT return_id, 'RETURN', employee_id, item, size_normalized, region_normalized,
+         return_date_parsed, -quantity_int, false, false
+  FROM clean_returns)"""
+    fact = """inventory_fact AS (
+  SELECT snapshot_id, snapshot_date, region_normalized AS region_code, item,
+         size_normalized AS size_code, stock_qty
+  FROM clean_inventory)"""
+    ledger_ctes = [ISSUES_CTE, RANKED_ISSUES_CTE, CLEAN_ISSUES_CTE, RETURNS_CTE,
+                   CLEAN_RETURNS_CTE, ledger]
+    fact_ctes = [SNAPSHOTS_CTE, CLEAN_INVENTORY_CTE, fact]
+    return (ledger, fact, sql.with_ctes(ledger_ctes, "SELECT * FROM ledger"),
+            sql.with_ctes(fact_ctes, "SELECT * FROM inventory_fact"))
+
+
+LEDGER_CTE, INVENTORY_FACT_CTE, TRANSACTION_LEDGER_SQL, INVENTORY_FACT_SQL = _reference()
+
+
+def ledger_ctes() -> list[str]:
+    """CTE fragments that define ``ledger`` from the raw feed tables."""
+    from replenish.operators import cleaning as c
+
+    return [c.ISSUES_CTE, c.RANKED_ISSUES_CTE, c.CLEAN_ISSUES_CTE, c.RETURNS_CTE,
+            c.CLEAN_RETURNS_CTE, LEDGER_CTE]
+
+
+def fact_ctes() -> list[str]:
+    """CTE fragments that define ``inventory_fact`` from the raw feed tables."""
+    from replenish.operators import cleaning as c
+
+    return [c.SNAPSHOTS_CTE, c.CLEAN_INVENTORY_CTE, INVENTORY_FACT_CTE]

@@ -245,9 +245,9 @@ def drifting(demand: Column, conservative: Column, stress: Column,
     The comparison is exact: forecasts are one-decimal values compared as
     decimals with whole-number demand; a value on a bound does not drift.
     """
-    d = demand.cast("decimal(38,1)")
-    above = d > stress.cast("decimal(38,1)")
-    below = d < conservative.cast("decimal(38,1)") * F.lit(low_factor)
+    d = demand.cast("decimal(20,1)")
+    above = d > stress.cast("decimal(20,1)")
+    below = d < conservative.cast("decimal(20,1)") * F.lit(low_factor)
     return above, below
 
 
@@ -331,3 +331,48 @@ def rolling_forecast_backtest(history: DataFrame, origins: list[dt.date], test_d
         F.coalesce("drift_weeks", F.lit(0).cast("bigint")).alias("drift_weeks"),
     )
 
+
+
+# Reference SQL (DuckDB) of the published forecast.
+
+def forecast_cte(name: str, history: str, weeks: list[dt.date]) -> str:
+    """A CTE ``name`` with the mean forecast of ``history`` over ``weeks``.
+
+    Base and stress are kept as exact tenths (``base_t``, ``stress_t``) for
+    consumers that sum them.
+    """
+    from replenish.functions import sql
+
+    week_list = ", ".join(f"DATE '{w.isoformat()}'" for w in weeks)
+    return f"""{name} AS (
+  SELECT w.week, m.region_code, m.item_name, m.size_code,
+         CAST(m.base_t AS DOUBLE) / 10 AS demand_base,
+         CAST(m.base_t AS DOUBLE) / 10 AS demand_conservative,
+         CAST(m.stress_t AS DOUBLE) / 10 AS demand_stress,
+         m.n AS weeks_of_data,
+         {sql.round_double('m.sd', 2)} AS stddev_demand,
+         m.base_t, m.stress_t
+  FROM (
+    SELECT region_code, item_name, size_code, n,
+           {sql.round_ratio_units('s1', 'n', 1)} AS base_t,
+           {sql.round_ratio_units('6 * s1', '5 * n', 1)} AS stress_t,
+           CASE WHEN n > 1 THEN sqrt(greatest(CAST(n * s2 - s1 * s1 AS DOUBLE), 0)
+                / (CAST(n AS DOUBLE) * (CAST(n AS DOUBLE) - 1.0))) END AS sd
+    FROM (SELECT region_code, item_name, size_code, count(*) AS n, sum(weekly_demand) AS s1,
+                 sum(weekly_demand * weekly_demand) AS s2
+          FROM {history} GROUP BY ALL) g) m
+  CROSS JOIN (SELECT unnest([{week_list}]) AS week) w)"""
+
+
+def _reference() -> tuple[str, str]:
+    from replenish.config import DEFAULT_CONFIG as C
+    from replenish.functions import sql
+    from replenish.operators.demand import HISTORY_CTE
+    from replenish.operators.facts import ledger_ctes
+
+    cte = forecast_cte("fc", "history", horizon_weeks(C.horizon_start, C.horizon_end))
+    cols = ", ".join(FORECAST_COLUMNS)
+    return cte, sql.with_ctes([*ledger_ctes(), HISTORY_CTE, cte], f"SELECT {cols} FROM fc")
+
+
+FORECAST_CTE, DEMAND_FORECAST_SQL = _reference()

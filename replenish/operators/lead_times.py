@@ -77,3 +77,31 @@ def valid_quotes(lead_times: DataFrame, as_of: dt.date) -> DataFrame:
 def lead_time_valid_stats(lead_times: DataFrame, as_of: dt.date) -> DataFrame:
     """``lead_time_stats`` over the quotes valid on ``as_of`` only."""
     return lead_time_stats(valid_quotes(lead_times, as_of))
+
+
+# Reference SQL (DuckDB) of the lead-time statistics.
+
+def _reference() -> tuple[str, str, str]:
+    from replenish.functions import sql
+
+    cols = ["lt_id", "region_code", "item", "supplier", "lead_time_days", "valid_from",
+            "valid_to"]
+    quotes = ("lead_quotes AS (SELECT " + ", ".join(f"{sql.blank(c)} AS {c}" for c in cols)
+              + " FROM lead_times)")
+    x = sql.parse_decimal("lead_time_days")
+    cte = f"""lead_stats AS (
+  SELECT region_code, item, count(x) AS quotes,
+         CASE WHEN count(x) > 0 THEN CAST(sum(x) AS DOUBLE) / CAST(count(x) AS DOUBLE) END
+           AS avg_lead_time_days,
+         CASE WHEN count(x) > 1 THEN sqrt(greatest(CAST(count(x) * sum(x * x) - sum(x) * sum(x)
+           AS DOUBLE), 0) / (CAST(count(x) AS DOUBLE) * (CAST(count(x) AS DOUBLE) - 1.0))) END
+           AS stddev_lead_time_days,
+         sum(x) AS lead_sum, sum(x * x) AS lead_sum_sq
+  FROM (SELECT region_code, item, {x} AS x FROM lead_quotes WHERE lead_time_days <> '') q
+  GROUP BY region_code, item)"""
+    final = ("SELECT region_code, item, quotes, avg_lead_time_days, stddev_lead_time_days "
+             "FROM lead_stats")
+    return quotes, cte, sql.with_ctes([quotes, cte], final)
+
+
+LEAD_QUOTES_CTE, LEAD_STATS_CTE, LEAD_TIME_STATS_SQL = _reference()

@@ -93,7 +93,8 @@ def annual_demand(forecast: DataFrame) -> DataFrame:
 
 def purchase_quantity(annual: Column, safety: Column, on_hand: Column) -> Column:
     """``max(0, ceil(annual + safety - on_hand))`` computed exactly in decimals."""
-    need = F.ceil(annual + safety.cast("decimal(38,1)") - on_hand.cast("decimal(38,0)"))
+    need = F.ceil(annual.cast("decimal(20,1)") + safety.cast("decimal(20,1)")
+                  - on_hand.cast("decimal(20,0)"))
     return F.greatest(need, F.lit(0)).cast("double")
 
 
@@ -201,7 +202,7 @@ def projected_stockout_week(plan: DataFrame, forecast: DataFrame) -> DataFrame:
     demand is never negative, so the weeks of cover are the weeks whose
     cumulative demand is still within stock.
     """
-    fc = forecast.select(*SKU, "week", F.col("demand_base").cast("decimal(38,1)").alias("d"))
+    fc = forecast.select(*SKU, "week", F.col("demand_base").cast("decimal(20,1)").alias("d"))
     w = W.partitionBy(*SKU).orderBy("week").rowsBetween(W.unboundedPreceding, W.currentRow)
     stock = plan.select(*SKU, "on_hand")
     cum = fc.withColumn("cum", F.sum("d").over(w)).join(stock, SKU)
@@ -211,3 +212,95 @@ def projected_stockout_week(plan: DataFrame, forecast: DataFrame) -> DataFrame:
         F.count_if(~short).alias("weeks_of_cover"))
     return stock.join(per_sku, SKU, "left").select(
         *SKU, "on_hand", "stockout_week", F.col("weeks_of_cover").cast("bigint"))
+
+
+# Reference SQL (DuckDB) of the stock policy and the purchase plan.
+
+def _reference() -> dict[str, str]:
+    from replenish.functions import sql
+    from replenish.operators.demand import HISTORY_CTE
+    from replenish.operators.facts import fact_ctes, ledger_ctes
+    from replenish.operators.forecast import FORECAST_CTE
+    from replenish.operators.lead_times import LEAD_QUOTES_CTE, LEAD_STATS_CTE
+    from replenish.operators.stock import CURRENT_STOCK_CTE
+
+    def policy(name: str, consistent: bool) -> str:
+        inner = ("(lead_days / 7.0) * var_d + d * d * (var_l / 49.0)" if consistent
+                 else "lead_days * var_d + d * d * var_l")
+        return f"""{name} AS (
+  SELECT region_code, item_name, size_code,
+         {sql.round_ratio('s1', 'n', 2)} AS avg_demand,
+         {sql.round_double('sqrt(raw_var_d)', 2)} AS stddev_demand,
+         CASE WHEN quotes > 0 THEN {sql.round_ratio('CAST(lead_sum * 10000 AS HUGEINT)', 'quotes * 10000', 1)}
+              ELSE 14.0 END AS avg_lead_time_days,
+         round(1.645 * sqrt({inner}), 0) AS safety_stock_95,
+         round(d * lead_days / 7.0 + 1.645 * sqrt({inner}), 0) AS reorder_point
+  FROM (
+    SELECT h.*, l.quotes, l.lead_sum,
+           CAST(h.s1 AS DOUBLE) / CAST(h.n AS DOUBLE) AS d,
+           CASE WHEN h.n > 1 THEN CAST(h.n * h.s2 - h.s1 * h.s1 AS DOUBLE)
+                / (CAST(h.n AS DOUBLE) * (CAST(h.n AS DOUBLE) - 1.0)) END AS raw_var_d,
+           coalesce(CASE WHEN h.n > 1 THEN CAST(h.n * h.s2 - h.s1 * h.s1 AS DOUBLE)
+                / (CAST(h.n AS DOUBLE) * (CAST(h.n AS DOUBLE) - 1.0)) END, 0.0) AS var_d,
+           coalesce(l.avg_lead_time_days, 14.0) AS lead_days,
+           coalesce(CASE WHEN l.quotes > 1 THEN CAST(l.quotes * l.lead_sum_sq - l.lead_sum * l.lead_sum
+                AS DOUBLE) / (CAST(l.quotes AS DOUBLE) * (CAST(l.quotes AS DOUBLE) - 1.0)) END,
+                4.0) AS var_l
+    FROM (SELECT region_code, item_name, size_code, count(*) AS n, sum(weekly_demand) AS s1,
+                 sum(weekly_demand * weekly_demand) AS s2 FROM history GROUP BY ALL) h
+    LEFT JOIN lead_stats l ON l.region_code = h.region_code AND l.item = h.item_name) p)"""
+
+    plan = """plan AS (
+  SELECT region_code, item_name, size_code, on_hand, reorder_point, safety_stock_95,
+         CAST((a_t + 5) // 10 AS DOUBLE) AS annual_demand_base,
+         CAST((s_t + 5) // 10 AS DOUBLE) AS annual_demand_stress,
+         greatest(ceil(CAST(a_t + CAST(safety_stock_95 * 10 AS HUGEINT) - on_hand * 10 AS DOUBLE) / 10), 0)
+           AS qty_to_buy_base,
+         greatest(ceil(CAST(s_t + CAST(safety_stock_95 * 10 AS HUGEINT) - on_hand * 10 AS DOUBLE) / 10), 0)
+           AS qty_to_buy_stress,
+         CASE WHEN on_hand = 0 THEN 'P1 - STOCKOUT'
+              WHEN on_hand < reorder_point THEN 'P2 - CRITICO'
+              WHEN on_hand < reorder_point * 1.5 THEN 'P3 - BAJO'
+              ELSE 'P4 - OK' END AS priority,
+         rank() OVER (ORDER BY on_hand ASC, a_t DESC) AS criticality_rank
+  FROM (
+    SELECT a.region_code, a.item_name, a.size_code, a.a_t, a.s_t,
+           coalesce(s.stock_qty, 0) AS on_hand,
+           coalesce(p.reorder_point, 0.0) AS reorder_point,
+           coalesce(p.safety_stock_95, 0.0) AS safety_stock_95
+    FROM (SELECT region_code, item_name, size_code, sum(base_t) AS a_t, sum(stress_t) AS s_t
+          FROM fc GROUP BY ALL HAVING sum(base_t) > 0) a
+    LEFT JOIN current_stock s USING (region_code, item_name, size_code)
+    LEFT JOIN policy p USING (region_code, item_name, size_code)) x)"""
+    base = [*ledger_ctes(), HISTORY_CTE, LEAD_QUOTES_CTE, LEAD_STATS_CTE]
+    plan_ctes = [*base, policy("policy", False), FORECAST_CTE, *fact_ctes(), CURRENT_STOCK_CTE,
+                 plan]
+    return {
+        "POLICY_CTE": policy("policy", False),
+        "PLAN_CTE": plan,
+        "SAFETY_STOCK_POLICY_SQL": sql.with_ctes([*base, policy("policy", False)],
+                                                 "SELECT * FROM policy"),
+        "SAFETY_STOCK_CONSISTENT_UNITS_SQL": sql.with_ctes([*base, policy("policy", True)],
+                                                           "SELECT * FROM policy"),
+        "PURCHASE_PLAN_SQL": sql.with_ctes(plan_ctes, "SELECT * FROM plan"),
+    }
+
+
+_SQL = _reference()
+POLICY_CTE = _SQL["POLICY_CTE"]
+PLAN_CTE = _SQL["PLAN_CTE"]
+SAFETY_STOCK_POLICY_SQL = _SQL["SAFETY_STOCK_POLICY_SQL"]
+SAFETY_STOCK_CONSISTENT_UNITS_SQL = _SQL["SAFETY_STOCK_CONSISTENT_UNITS_SQL"]
+PURCHASE_PLAN_SQL = _SQL["PURCHASE_PLAN_SQL"]
+
+
+def plan_ctes() -> list[str]:
+    """CTE fragments that define ``plan`` from the raw feed tables."""
+    from replenish.operators.demand import HISTORY_CTE
+    from replenish.operators.facts import fact_ctes, ledger_ctes
+    from replenish.operators.forecast import FORECAST_CTE
+    from replenish.operators.lead_times import LEAD_QUOTES_CTE, LEAD_STATS_CTE
+    from replenish.operators.stock import CURRENT_STOCK_CTE
+
+    return [*ledger_ctes(), HISTORY_CTE, LEAD_QUOTES_CTE, LEAD_STATS_CTE, POLICY_CTE,
+            FORECAST_CTE, *fact_ctes(), CURRENT_STOCK_CTE, PLAN_CTE]

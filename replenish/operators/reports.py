@@ -200,3 +200,68 @@ def sku_coverage(history: DataFrame, current: DataFrame, lead_stats: DataFrame)
             .select("region_code", F.col("item").alias("item_name"), F.lit(True).alias("_lt")))
     return both.join(lead, ["region_code", "item_name"], "left").select(
         *SKU, "in_history", "in_stock", F.coalesce("_lt", F.lit(False)).alias("has_lead_time"))
+
+
+# Reference SQL (DuckDB) of reports whose result SQL states directly.
+
+def _reference() -> dict[str, str]:
+    from replenish.functions import sql
+    from replenish.operators.demand import kpi_ctes
+    from replenish.operators.facts import ledger_ctes
+    from replenish.operators.policy import plan_ctes
+
+    return {
+        "PRIORITY_SUMMARY_SQL": sql.with_ctes(plan_ctes(), """
+SELECT priority, count(*) AS skus, sum(qty_to_buy_base) AS units_base,
+       sum(qty_to_buy_stress) AS units_stress FROM plan GROUP BY priority
+UNION ALL
+SELECT 'TOTAL', count(*), sum(qty_to_buy_base), sum(qty_to_buy_stress) FROM plan"""),
+        "TOP_CRITICAL_SKUS_SQL": sql.with_ctes(plan_ctes(), """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY criticality_rank, region_code, item_name, size_code)
+           AS position, region_code, item_name, size_code, on_hand, annual_demand_base,
+         qty_to_buy_base, priority, criticality_rank FROM plan) t
+WHERE position <= 10"""),
+        "PLAN_BY_DEMAND_SQL": sql.with_ctes(plan_ctes(), """
+SELECT row_number() OVER (ORDER BY annual_demand_base DESC, region_code, item_name, size_code)
+         AS position, region_code, item_name, size_code, annual_demand_base, on_hand, priority
+FROM plan"""),
+        "TRANSFER_CANDIDATES_SQL": sql.with_ctes(plan_ctes(), """
+SELECT s.region_code, s.item_name, s.size_code, s.priority, s.on_hand,
+       d.region_code AS donor_region, d.on_hand AS donor_on_hand,
+       d.reorder_point AS donor_reorder_point
+FROM plan s JOIN plan d ON d.item_name = s.item_name AND d.size_code = s.size_code
+ AND d.region_code <> s.region_code
+WHERE s.priority IN ('P1 - STOCKOUT', 'P2 - CRITICO') AND d.priority = 'P4 - OK'"""),
+        "NET_DEMAND_BY_REGION_SQL": sql.with_ctes(kpi_ctes(), """
+SELECT row_number() OVER (ORDER BY net_demand DESC, region_code) AS position, region_code,
+       net_demand
+FROM (SELECT region_code, CAST(sum(net_demand) AS BIGINT) AS net_demand FROM kpis
+      GROUP BY region_code) t"""),
+        "RETURN_RATE_BY_SKU_SQL": sql.with_ctes(ledger_ctes(), """
+SELECT region_code, item_name, size_code, issued_units, returned_units,
+       CASE WHEN issued_units <> 0 THEN CAST(returned_units AS DOUBLE) / CAST(issued_units AS DOUBLE)
+       END AS return_rate
+FROM (SELECT region_code, item_name, size_code,
+             CAST(sum(CASE WHEN transaction_type = 'ISSUE' THEN quantity ELSE 0 END) AS BIGINT)
+               AS issued_units,
+             CAST(sum(CASE WHEN transaction_type = 'RETURN' THEN -quantity ELSE 0 END) AS BIGINT)
+               AS returned_units
+      FROM ledger GROUP BY ALL) t"""),
+        "DEMAND_PER_RECIPIENT_SQL": sql.with_ctes(ledger_ctes(), """
+SELECT region_code, year(issue_date) AS year, sum(quantity) AS units,
+       count(DISTINCT employee_id) AS recipients,
+       CAST(sum(quantity) AS DOUBLE) / CAST(count(DISTINCT employee_id) AS DOUBLE)
+         AS units_per_recipient
+FROM ledger WHERE transaction_type = 'ISSUE' GROUP BY ALL"""),
+    }
+
+
+_SQL = _reference()
+PRIORITY_SUMMARY_SQL = _SQL["PRIORITY_SUMMARY_SQL"]
+TOP_CRITICAL_SKUS_SQL = _SQL["TOP_CRITICAL_SKUS_SQL"]
+PLAN_BY_DEMAND_SQL = _SQL["PLAN_BY_DEMAND_SQL"]
+TRANSFER_CANDIDATES_SQL = _SQL["TRANSFER_CANDIDATES_SQL"]
+NET_DEMAND_BY_REGION_SQL = _SQL["NET_DEMAND_BY_REGION_SQL"]
+RETURN_RATE_BY_SKU_SQL = _SQL["RETURN_RATE_BY_SKU_SQL"]
+DEMAND_PER_RECIPIENT_SQL = _SQL["DEMAND_PER_RECIPIENT_SQL"]

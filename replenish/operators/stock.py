@@ -78,3 +78,21 @@ def replace_snapshot_date(stored: DataFrame, recount: DataFrame, day: dt.date) -
     """
     keep = stored.filter(~F.col("snapshot_date").eqNullSafe(F.lit(day)))
     return keep.unionByName(recount.filter(F.col("snapshot_date") == F.lit(day)))
+
+
+# Reference SQL (DuckDB) of the latest stock per SKU.
+
+def _reference() -> tuple[str, str]:
+    from replenish.functions import sql
+    from replenish.operators.facts import fact_ctes
+
+    cte = """current_stock AS (
+  SELECT region_code, item AS item_name, size_code, snapshot_date, stock_qty FROM (
+    SELECT *, row_number() OVER (PARTITION BY region_code, item, size_code
+      ORDER BY snapshot_date DESC NULLS LAST, snapshot_id DESC, stock_qty DESC NULLS LAST) AS rn
+    FROM inventory_fact) t
+  WHERE rn = 1)"""
+    return cte, sql.with_ctes([*fact_ctes(), cte], "SELECT * FROM current_stock")
+
+
+CURRENT_STOCK_CTE, CURRENT_STOCK_SQL = _reference()
