@@ -19,23 +19,37 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 
-def _positions(keys: DataFrame, order: list[Column], key_names: list[str],
-               weight: str | None, partitions: int) -> DataFrame:
-    """Add ``_before``: the total weight of all rows strictly before each row."""
-    ranged = (keys.repartitionByRange(partitions, *order)
-              .withColumn("_part", F.spark_partition_id()))
+def _positions(keys: DataFrame, order: list[Column], weight: str | None,
+               partitions: int) -> DataFrame:
+    """Add ``_before``: the total weight of all rows strictly before each row.
+
+    Range bounds come from sampling, so two evaluations of a range
+    partitioning can disagree. The numbered rows are therefore checkpointed
+    (a reliable checkpoint in the cluster's ``spark.checkpoint.dir``) and
+    both the per-partition totals and the final positions read that one
+    copy; a lost executor re-reads it instead of re-sampling.
+    """
     w = F.col(weight) if weight else F.lit(1).cast("bigint")
-    ranged = ranged.withColumn("_w", w)
-    per_part = ranged.groupBy("_part").agg(F.sum("_w").alias("_part_total"))
-    offsets = per_part.select(
-        "_part",
-        (F.sum("_part_total").over(W.orderBy("_part").rowsBetween(W.unboundedPreceding, -1)))
-        .alias("_offset"))
+    ranged = (keys.repartitionByRange(partitions, *order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_w", w))
     inside = F.sum("_w").over(
         W.partitionBy("_part").orderBy(*order).rowsBetween(W.unboundedPreceding, -1))
-    local = ranged.withColumn("_inside", F.coalesce(inside, F.lit(0)))
+    local = _checkpoint(ranged.withColumn("_inside", F.coalesce(inside, F.lit(0))))
+    per_part = local.groupBy("_part").agg(F.sum("_w").alias("_part_total"))
+    offsets = per_part.select(
+        "_part",
+        F.coalesce(F.sum("_part_total").over(
+            W.orderBy("_part").rowsBetween(W.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     joined = local.join(F.broadcast(offsets), "_part")
-    return joined.withColumn("_before", F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_inside"))
+    return joined.withColumn("_before", F.col("_offset") + F.col("_inside"))
+
+
+def _checkpoint(df: DataFrame) -> DataFrame:
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        raise RuntimeError("global ranking needs a checkpoint folder: set spark.checkpoint.dir")
+    return df.checkpoint(eager=True)
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -54,7 +68,7 @@ def global_rank(df: DataFrame, order: list[Column], key_names: list[str], name:
     """
     p = _partitions(df, partitions)
     keys = df.groupBy(*key_names).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = _positions(keys, order, key_names, "_n", p)
+    ranked = _positions(keys, order, "_n", p)
     renamed = [f"_key{i}" for i in range(len(key_names))]
     ranks = ranked.select(*[F.col(k).alias(r) for k, r in zip(key_names, renamed)],
                           (F.col("_before") + 1).cast("bigint").alias(name))
@@ -70,6 +84,6 @@ def global_row_number(df: DataFrame, order: list[Column], name: str,
     to be deterministic.
     """
     p = _partitions(df, partitions)
-    numbered = _positions(df, order, [], None, p)
+    numbered = _positions(df, order, None, p)
     return numbered.withColumn(name, (F.col("_before") + 1).cast("bigint")).drop(
         "_part", "_w", "_offset", "_inside", "_before")

@@ -33,9 +33,13 @@ STOCK_COLUMNS = ["region_code", "item_name", "size_code", "snapshot_date", "stoc
 
 def read_feed_stream(spark: SparkSession, source_dir: str, name: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """A raw feed as a blanked file stream with its declared schema."""
+    """A raw feed as a blanked file stream with its declared schema.
+
+    The feed's files are ``<name>.parquet`` or ``<name>-<part>.parquet`` in
+    the landing folder; each new file is picked up once.
+    """
     reader = (spark.readStream.schema(FEED_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+              .option("pathGlobFilter", f"{name}{{,-*}}.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return blank_feed(reader.parquet(source_dir))
