@@ -65,8 +65,11 @@ def global_rank(df: DataFrame, order: list[Column], key_names: list[str], name:
     ``key_names`` are the columns ``order`` sorts on; equal keys share a rank
     and the next rank skips. The offsets table has one row per range
     partition, a bound set by ``partitions``, so broadcasting it is safe.
+    ``df`` is checkpointed first, so its plan runs once even though the
+    ranking reads it several times (sampling, counting, joining back).
     """
     p = _partitions(df, partitions)
+    df = _checkpoint(df)
     keys = df.groupBy(*key_names).agg(F.count(F.lit(1)).alias("_n"))
     ranked = _positions(keys, order, "_n", p)
     renamed = [f"_key{i}" for i in range(len(key_names))]

@@ -44,6 +44,18 @@ def _publish(df: DataFrame, spark: SparkSession, source_dir: str, store: TableSt
     return _store(spark, source_dir, store).write(df, name)
 
 
+def _with_stored_ledger(m: Marts, spark: SparkSession, source_dir: str,
+                        store: TableStore | None) -> Marts:
+    """Store the ledger once and build the marts from the stored copy.
+
+    Alerts and the plan read the ledger through several marts; starting them
+    from the stored fact runs the cleaning once instead of once per mart.
+    """
+    stored = _store(spark, source_dir, store).write(m.ledger.select(*LEDGER_COLUMNS),
+                                                    "fct_transactions")
+    return m.use("ledger", stored)
+
+
 def row_counts(tables: dict[str, DataFrame], name_col: str = "table_name",
                count_col: str = "rows") -> DataFrame:
     """One row per table with its row count, computed on the executors."""
@@ -396,7 +408,8 @@ def safety_stock_consistent_units(spark: SparkSession, source_dir: str) -> DataF
 def purchase_plan(spark: SparkSession, source_dir: str,
                   store: TableStore | None = None) -> DataFrame:
     """The ranked 2027 purchase plan, stored."""
-    return _publish(Marts(spark, source_dir).plan, spark, source_dir, store, "purchase_plan")
+    m = _with_stored_ledger(Marts(spark, source_dir), spark, source_dir, store)
+    return _publish(m.plan, spark, source_dir, store, "purchase_plan")
 
 
 def plan_method_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -446,13 +459,13 @@ def executive_export(spark: SparkSession, source_dir: str,
 def daily_alerts(spark: SparkSession, source_dir: str, store: TableStore | None = None,
                  config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """The day's alert feed, stored (replacing the previous run)."""
-    return _publish(Marts(spark, source_dir, config).alerts(), spark, source_dir, store,
-                    "alerts_daily")
+    m = _with_stored_ledger(Marts(spark, source_dir, config), spark, source_dir, store)
+    return _publish(m.alerts(), spark, source_dir, store, "alerts_daily")
 
 
 def scorecards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Executive scorecards: units to buy, SKUs at risk, P1 alerts."""
-    m = Marts(spark, source_dir)
+    m = _with_stored_ledger(Marts(spark, source_dir), spark, source_dir, None)
     return reports.scorecards(m.plan, m.alerts())
 
 

@@ -49,6 +49,15 @@ class Marts:
         self.config = config
         self._feeds = dict(feeds or {})
 
+    def use(self, name: str, df: DataFrame) -> "Marts":
+        """Replace a table of the pipeline, e.g. by its stored copy.
+
+        Tables built later read the given DataFrame instead of recomputing
+        it, which cuts the lineage when several marts share an input.
+        """
+        self.__dict__[name] = df
+        return self
+
     def feed(self, name: str) -> DataFrame:
         """A blanked raw feed (or a feed given explicitly, e.g. a stored one)."""
         if name not in self._feeds:
