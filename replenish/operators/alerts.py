@@ -227,3 +227,42 @@ _SQL = _reference()
 DAILY_ALERTS_SQL = _SQL["DAILY_ALERTS_SQL"]
 DRIFT_WEEKS_SQL = _SQL["DRIFT_WEEKS_SQL"]
 WEEKLY_UNKNOWN_SIZE_RATE_SQL = _SQL["WEEKLY_UNKNOWN_SIZE_RATE_SQL"]
+
+
+def _stream_reference() -> dict[str, str]:
+    from replenish.config import SIZE_ALIASES_ISSUES, SIZE_ALIASES_RETURNS
+    from replenish.functions import sql
+    from replenish.operators.cleaning import ISSUES_CTE, RETURNS_CTE
+
+    stockout_only = (f"SELECT * FROM ({DAILY_ALERTS_SQL.split(chr(10) + 'UNION ALL')[0]}) a")
+    ws = sql.week("d")
+
+    def rows(kind: str, id_col: str, date_col: str, aliases: dict, src: str) -> str:
+        reason = "reason" if kind == "RETURN" else "CAST(NULL AS VARCHAR)"
+        return f"""SELECT DISTINCT '{kind}' AS t, {id_col} AS id, employee_id, item, size, region_code,
+       {date_col} AS raw_date, quantity AS raw_q, {reason} AS reason, loaded_at,
+       {sql.size_code('size', aliases)} AS size_code, {sql.region_code('region_code')} AS region,
+       {sql.parse_date(date_col)} AS d, {sql.parse_int('quantity')} AS q
+FROM {src}
+WHERE {id_col} <> '' AND {sql.parse_date(date_col)} IS NOT NULL AND {sql.parse_int('quantity')} > 0"""
+
+    flows = sql.with_ctes([ISSUES_CTE, RETURNS_CTE], f"""
+SELECT week, region AS region_code, item AS item_name, size_code,
+       CAST(sum(CASE WHEN on_time AND t = 'ISSUE' THEN q ELSE 0 END) AS BIGINT) AS issues_qty,
+       CAST(sum(CASE WHEN on_time AND t = 'RETURN' THEN q ELSE 0 END) AS BIGINT) AS returns_qty,
+       CAST(sum(CASE WHEN on_time THEN (CASE WHEN t = 'ISSUE' THEN q ELSE -q END) ELSE 0 END)
+            AS BIGINT) AS net_demand,
+       count(*) FILTER (WHERE NOT on_time) AS late_rows
+FROM (SELECT *, {ws} AS week,
+             loaded_at < CAST({ws} + INTERVAL 35 DAY AS TIMESTAMP) AS on_time
+      FROM ({rows('ISSUE', 'issue_id', 'issue_date', SIZE_ALIASES_ISSUES, 'issues')}
+            UNION ALL
+            {rows('RETURN', 'return_id', 'return_date', SIZE_ALIASES_RETURNS, 'returns')}) r) w
+GROUP BY week, region, item, size_code
+HAVING count(*) FILTER (WHERE on_time) > 0""")
+    return {"STREAM_STOCKOUT_ALERTS_SQL": stockout_only, "WEEKLY_FLOWS_WATERMARKED_SQL": flows}
+
+
+_STREAM_SQL = _stream_reference()
+STREAM_STOCKOUT_ALERTS_SQL = _STREAM_SQL["STREAM_STOCKOUT_ALERTS_SQL"]
+WEEKLY_FLOWS_WATERMARKED_SQL = _STREAM_SQL["WEEKLY_FLOWS_WATERMARKED_SQL"]

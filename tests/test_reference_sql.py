@@ -61,6 +61,10 @@ CASES = {
     "stream_clean_issues": (stream_jobs.stream_clean_issues, cleaning.CLEAN_ISSUES_SQL),
     "stream_latest_stock": (stream_jobs.stream_latest_stock, stock.CURRENT_STOCK_SQL),
     "stream_weekly_demand": (stream_jobs.stream_weekly_demand, demand.DEMAND_HISTORY_SQL),
+    "stream_stockout_alerts": (stream_jobs.stream_stockout_alerts,
+                               alerts.STREAM_STOCKOUT_ALERTS_SQL),
+    "stream_weekly_flows_watermarked": (stream_jobs.stream_weekly_flows_watermarked,
+                                        alerts.WEEKLY_FLOWS_WATERMARKED_SQL),
 }
 
 
