@@ -1,9 +1,9 @@
 """SQL text for the same column rules, in DuckDB's dialect.
 
-The reference queries that test the jobs are written in SQL over the raw
-feed tables; these helpers spell the shared rules (blanking, trimming,
-parsing, code maps, exact rounding) once so that every reference query
-uses the same definitions.
+The SQL checks of the jobs are written in SQL over the raw feed tables and
+run by DuckDB; these helpers spell the shared rules (blanking, trimming,
+parsing, code maps, exact rounding) once so that every check uses the same
+definitions.
 """
 
 from __future__ import annotations

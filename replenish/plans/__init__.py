@@ -2,7 +2,7 @@
 
 ``Marts`` declares every table of the pipeline lazily from one source
 folder; the job functions in ``jobs`` pick the table they publish, store
-it where the job's contract asks for it and return the result.
+it when the job publishes a table and return the result.
 """
 
 from replenish.plans.marts import Marts
