@@ -175,9 +175,9 @@ def weekly_unknown_size_rate(ledger: DataFrame, limit: float = 0.10) -> DataFram
         over_limit(F.col("unknown"), F.col("movements"), limit).alias("over_limit"))
 
 
-# Reference SQL (DuckDB) of the alert feed and its companions.
+# SQL check (DuckDB) of the alert feed and its companions.
 
-def _reference() -> dict[str, str]:
+def _checks_sql() -> dict[str, str]:
     from replenish.config import DEFAULT_CONFIG as C
     from replenish.functions import sql
     from replenish.operators.demand import HISTORY_CTE, kpi_ctes
@@ -223,13 +223,13 @@ FROM (SELECT region_code, {sql.week('issue_date')} AS week, count(*) AS movement
             "WEEKLY_UNKNOWN_SIZE_RATE_SQL": unknown_rate}
 
 
-_SQL = _reference()
+_SQL = _checks_sql()
 DAILY_ALERTS_SQL = _SQL["DAILY_ALERTS_SQL"]
 DRIFT_WEEKS_SQL = _SQL["DRIFT_WEEKS_SQL"]
 WEEKLY_UNKNOWN_SIZE_RATE_SQL = _SQL["WEEKLY_UNKNOWN_SIZE_RATE_SQL"]
 
 
-def _stream_reference() -> dict[str, str]:
+def _stream_checks() -> dict[str, str]:
     from replenish.config import SIZE_ALIASES_ISSUES, SIZE_ALIASES_RETURNS
     from replenish.functions import sql
     from replenish.operators.cleaning import ISSUES_CTE, RETURNS_CTE
@@ -263,6 +263,6 @@ HAVING count(*) FILTER (WHERE on_time) > 0""")
     return {"STREAM_STOCKOUT_ALERTS_SQL": stockout_only, "WEEKLY_FLOWS_WATERMARKED_SQL": flows}
 
 
-_STREAM_SQL = _stream_reference()
+_STREAM_SQL = _stream_checks()
 STREAM_STOCKOUT_ALERTS_SQL = _STREAM_SQL["STREAM_STOCKOUT_ALERTS_SQL"]
 WEEKLY_FLOWS_WATERMARKED_SQL = _STREAM_SQL["WEEKLY_FLOWS_WATERMARKED_SQL"]

@@ -153,7 +153,7 @@ def clean_inventory(snapshots: DataFrame, keep=()) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over the raw feed tables) of the cleaning rules.
+# SQL check (DuckDB, over the raw feed tables) of the cleaning rules.
 
 def _blanked_cte(name: str, table: str, columns: list[str], landed: bool = True) -> str:
     from replenish.functions import sql
@@ -223,7 +223,7 @@ def _clean_other_sql() -> tuple[str, str]:
 CLEAN_RETURNS_CTE, CLEAN_INVENTORY_CTE = _clean_other_sql()
 
 
-def _reference_queries() -> tuple[str, str, str, str]:
+def _check_queries() -> tuple[str, str, str, str]:
     from replenish.functions import sql
 
     clean_issues_sql = sql.with_ctes([ISSUES_CTE, RANKED_ISSUES_CTE, CLEAN_ISSUES_CTE],
@@ -247,4 +247,4 @@ WHERE reason IS NOT NULL""")
 
 
 CLEAN_ISSUES_SQL, CLEAN_RETURNS_SQL, CLEAN_INVENTORY_SQL, REJECTED_ISSUE_ROWS_SQL = (
-    _reference_queries())
+    _check_queries())

@@ -197,9 +197,9 @@ def size_heatmap(ledger: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the demand marts.
+# SQL check (DuckDB) of the demand marts.
 
-def _reference() -> dict[str, str]:
+def _checks_sql() -> dict[str, str]:
     from replenish.functions import sql
     from replenish.operators.facts import fact_ctes, ledger_ctes
     from replenish.operators.lead_times import LEAD_QUOTES_CTE, LEAD_STATS_CTE
@@ -262,7 +262,7 @@ FROM (SELECT region_code, item_name, size_code, sum(quantity) AS total_issues, c
     }
 
 
-_SQL = _reference()
+_SQL = _checks_sql()
 HISTORY_CTE = _SQL["HISTORY_CTE"]
 FLOWS_CTE = _SQL["FLOWS_CTE"]
 KPIS_CTE = _SQL["KPIS_CTE"]

@@ -86,9 +86,9 @@ def dim_date(spark: SparkSession, start: dt.date = dt.date(2022, 1, 1),
     return days.select("date_day", *calendar_columns(F.col("date_day")))
 
 
-# Reference SQL (DuckDB) of the dimensions.
+# SQL check (DuckDB) of the dimensions.
 
-def _reference() -> dict[str, str]:
+def _checks_sql() -> dict[str, str]:
     from replenish.functions import sql
     from replenish.operators.cleaning import CLEAN_ISSUES_CTE, ISSUES_CTE, RANKED_ISSUES_CTE
 
@@ -114,7 +114,7 @@ WHERE rn = 1"""
             "DIM_EMPLOYEE_SQL": employees}
 
 
-_SQL = _reference()
+_SQL = _checks_sql()
 DIM_REGION_SQL = _SQL["DIM_REGION_SQL"]
 DIM_SIZE_SQL = _SQL["DIM_SIZE_SQL"]
 DIM_ITEM_SQL = _SQL["DIM_ITEM_SQL"]

@@ -101,9 +101,9 @@ def star_ledger(ledger: DataFrame, dim_region: DataFrame, dim_size: DataFrame,
     )
 
 
-# Reference SQL (DuckDB) of the facts.
+# SQL check (DuckDB) of the facts.
 
-def _reference() -> tuple[str, str, str, str]:
+def _checks_sql() -> tuple[str, str, str, str]:
     from replenish.functions import sql
     from replenish.operators.cleaning import (
         CLEAN_INVENTORY_CTE,
@@ -136,7 +136,7 @@ def _reference() -> tuple[str, str, str, str]:
             sql.with_ctes(fact_ctes, "SELECT * FROM inventory_fact"))
 
 
-LEDGER_CTE, INVENTORY_FACT_CTE, TRANSACTION_LEDGER_SQL, INVENTORY_FACT_SQL = _reference()
+LEDGER_CTE, INVENTORY_FACT_CTE, TRANSACTION_LEDGER_SQL, INVENTORY_FACT_SQL = _checks_sql()
 
 
 def ledger_ctes() -> list[str]:

@@ -333,7 +333,7 @@ def rolling_forecast_backtest(history: DataFrame, origins: list[dt.date], test_d
 
 
 
-# Reference SQL (DuckDB) of the published forecast.
+# SQL check (DuckDB) of the published forecast.
 
 def forecast_cte(name: str, history: str, weeks: list[dt.date]) -> str:
     """A CTE ``name`` with the mean forecast of ``history`` over ``weeks``.
@@ -364,7 +364,7 @@ def forecast_cte(name: str, history: str, weeks: list[dt.date]) -> str:
   CROSS JOIN (SELECT unnest([{week_list}]) AS week) w)"""
 
 
-def _reference() -> tuple[str, str]:
+def _checks_sql() -> tuple[str, str]:
     from replenish.config import DEFAULT_CONFIG as C
     from replenish.functions import sql
     from replenish.operators.demand import HISTORY_CTE
@@ -375,4 +375,4 @@ def _reference() -> tuple[str, str]:
     return cte, sql.with_ctes([*ledger_ctes(), HISTORY_CTE, cte], f"SELECT {cols} FROM fc")
 
 
-FORECAST_CTE, DEMAND_FORECAST_SQL = _reference()
+FORECAST_CTE, DEMAND_FORECAST_SQL = _checks_sql()

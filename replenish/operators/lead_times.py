@@ -79,9 +79,9 @@ def lead_time_valid_stats(lead_times: DataFrame, as_of: dt.date) -> DataFrame:
     return lead_time_stats(valid_quotes(lead_times, as_of))
 
 
-# Reference SQL (DuckDB) of the lead-time statistics.
+# SQL check (DuckDB) of the lead-time statistics.
 
-def _reference() -> tuple[str, str, str]:
+def _checks_sql() -> tuple[str, str, str]:
     from replenish.functions import sql
 
     cols = ["lt_id", "region_code", "item", "supplier", "lead_time_days", "valid_from",
@@ -104,4 +104,4 @@ def _reference() -> tuple[str, str, str]:
     return quotes, cte, sql.with_ctes([quotes, cte], final)
 
 
-LEAD_QUOTES_CTE, LEAD_STATS_CTE, LEAD_TIME_STATS_SQL = _reference()
+LEAD_QUOTES_CTE, LEAD_STATS_CTE, LEAD_TIME_STATS_SQL = _checks_sql()

@@ -214,9 +214,9 @@ def projected_stockout_week(plan: DataFrame, forecast: DataFrame) -> DataFrame:
         *SKU, "on_hand", "stockout_week", F.col("weeks_of_cover").cast("bigint"))
 
 
-# Reference SQL (DuckDB) of the stock policy and the purchase plan.
+# SQL check (DuckDB) of the stock policy and the purchase plan.
 
-def _reference() -> dict[str, str]:
+def _checks_sql() -> dict[str, str]:
     from replenish.functions import sql
     from replenish.operators.demand import HISTORY_CTE
     from replenish.operators.facts import fact_ctes, ledger_ctes
@@ -286,7 +286,7 @@ def _reference() -> dict[str, str]:
     }
 
 
-_SQL = _reference()
+_SQL = _checks_sql()
 POLICY_CTE = _SQL["POLICY_CTE"]
 PLAN_CTE = _SQL["PLAN_CTE"]
 SAFETY_STOCK_POLICY_SQL = _SQL["SAFETY_STOCK_POLICY_SQL"]

@@ -202,9 +202,9 @@ def sku_coverage(history: DataFrame, current: DataFrame, lead_stats: DataFrame)
         *SKU, "in_history", "in_stock", F.coalesce("_lt", F.lit(False)).alias("has_lead_time"))
 
 
-# Reference SQL (DuckDB) of reports whose result SQL states directly.
+# SQL check (DuckDB) of reports whose result SQL states directly.
 
-def _reference() -> dict[str, str]:
+def _checks_sql() -> dict[str, str]:
     from replenish.functions import sql
     from replenish.operators.demand import kpi_ctes
     from replenish.operators.facts import ledger_ctes
@@ -257,7 +257,7 @@ FROM ledger WHERE transaction_type = 'ISSUE' GROUP BY ALL"""),
     }
 
 
-_SQL = _reference()
+_SQL = _checks_sql()
 PRIORITY_SUMMARY_SQL = _SQL["PRIORITY_SUMMARY_SQL"]
 TOP_CRITICAL_SKUS_SQL = _SQL["TOP_CRITICAL_SKUS_SQL"]
 PLAN_BY_DEMAND_SQL = _SQL["PLAN_BY_DEMAND_SQL"]

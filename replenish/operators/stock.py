@@ -80,9 +80,9 @@ def replace_snapshot_date(stored: DataFrame, recount: DataFrame, day: dt.date) -
     return keep.unionByName(recount.filter(F.col("snapshot_date") == F.lit(day)))
 
 
-# Reference SQL (DuckDB) of the latest stock per SKU.
+# SQL check (DuckDB) of the latest stock per SKU.
 
-def _reference() -> tuple[str, str]:
+def _checks_sql() -> tuple[str, str]:
     from replenish.functions import sql
     from replenish.operators.facts import fact_ctes
 
@@ -95,4 +95,4 @@ def _reference() -> tuple[str, str]:
     return cte, sql.with_ctes([*fact_ctes(), cte], "SELECT * FROM current_stock")
 
 
-CURRENT_STOCK_CTE, CURRENT_STOCK_SQL = _reference()
+CURRENT_STOCK_CTE, CURRENT_STOCK_SQL = _checks_sql()

@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with a DuckDB reference result.
+"""Comparison of a Spark result with the result of its SQL check in DuckDB.
 
 Rows are compared as multisets. Doubles are compared after rounding to 9
 significant digits, which absorbs the last-bit differences of independent
@@ -57,5 +57,5 @@ def diff(spark_rows, ref_rows, limit: int = 5) -> str:
         return ""
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
-    return (f"spark rows={sum(a.values())} reference rows={sum(b.values())}\n"
-            f"only in spark: {only_a}\nonly in reference: {only_b}")
+    return (f"spark rows={sum(a.values())} sql check rows={sum(b.values())}\n"
+            f"only in spark: {only_a}\nonly in sql check: {only_b}")

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same raw tables.
+"""Each job against its SQL check, run by DuckDB over the same raw tables.
 
 Run on the smallest sample and on the odd-rows folder (nulls, repeated rows
 and repeated keys).
@@ -70,7 +70,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_dir, folder, name):
+def test_job_matches_sql_check(spark, data_dir, folder, name):
     source = f"{data_dir}/{folder}"
     job, sql = CASES[name]
     got = [tuple(r) for r in job(spark, source).collect()]
