@@ -7,10 +7,13 @@ document or conversation.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replenish.llm import chat_format, mixing, quality_rules
+from replenish.llm import bpe, chat_format, mixing, quality_rules, simhash, token_counts, wavelet
 from replenish.llm.common import evaluated, read_table
 
 
@@ -44,3 +47,37 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.sha2(said, 256).alias("turns_sha256"), F.length("trained").cast("long").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"),
         "valid")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Byte-level BPE ids of every document and the bytes that they decode to, as digests."""
+    encode, decode = bpe.codec(spark, f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    encoded = read_table(spark, folder, "documents").select("doc_id", encode(F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+
+
+def token_counts_of_documents(spark: SparkSession, folder: str, tokenizers: str | None = None,
+                              limit: int = 4096) -> DataFrame:
+    """Exact token counts of every document, and which exceed a context of ``limit`` tokens."""
+    count = token_counts.counter(spark, f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    counted = read_table(spark, folder, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        count(F.col("text")).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents as token-id shards to the shared folder, and read them back as checksums."""
+    path = f"{spark.sparkContext.getCheckpointDir()}/token-ids-{uuid.uuid4().hex}"
+    wavelet.write_shards(read_table(spark, folder, "documents"),
+                         f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", path)
+    return wavelet.read_documents(spark, path).select(
+        "doc_id", "start", F.col("n_ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
