@@ -18,8 +18,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from replenish.llm.pretokens import PATTERN, PieceEncoder
@@ -83,7 +84,7 @@ class ByteBPE:
         for slot, key in zip(self.number(list(ranks)), ranks):
             self.keys[slot] = key
         self.tokens = {i: t for t, i in ranks.items()}
-        self.encode_texts = PieceEncoder(self._encode_pieces, pattern)
+        self.encode_texts = PieceEncoder(self._encode_pieces, np.int32, pattern)
 
     def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
         raw = [p.encode("utf-8", "replace") for p in pieces]
@@ -131,16 +132,17 @@ def codec(spark: SparkSession, path: str, pattern: str = PATTERN):
     """
     vocabulary = spark.sparkContext.broadcast(ByteBPE(read_ranks(path), pattern))
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.frombuffer(ids, np.int32) for ids in vocabulary.value.encode_texts(texts)], dtype=object)
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        done = list(vocabulary.value.encode_texts(texts))
+        if not done:
+            return pa.array([], pa.list_(pa.int32()))
+        ids, lengths = (np.concatenate(x) for x in zip(*done))
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(ids))
 
     @F.pandas_udf("binary")
     def decode(ids: pd.Series) -> pd.Series:
         token = vocabulary.value.tokens.__getitem__
         return pd.Series([b"".join(map(token, x.tolist())) for x in ids], dtype=object)
 
-    def encoded(text: Column) -> Column:
-        return encode(F.coalesce(text, F.lit("")))
-
-    return encoded, decode
+    return encode, decode

@@ -1,46 +1,87 @@
-"""Encode texts by their pre-tokens, so that each distinct one is encoded once.
+"""Encode texts by their words, so that each distinct one is encoded once.
 
 Byte-level BPE splits a text by a pattern and merges within the pieces only,
-so a text's ids are the ids of its pieces in order.
+so a text's ids are the ids of its pieces in order. No piece goes on past a
+space, except in a run of white space: a text can thus be cut before its
+spaces first, and the pattern has to run over new words only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 #: The split pattern of the public byte-level BPE vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces remembered at most; beyond it the memory starts anew, which costs time only.
-REMEMBERED = 500_000
-#: Characters of text that are split together.
-BATCH_CHARS = 2_000_000
+#: A space inside or at the end of white space, which may belong to a longer piece.
+_WHITE = r"[\s\x0B\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+INNER_SPACE = f"{_WHITE} (?:{_WHITE}|$)"
+
+#: Words remembered at most; beyond it the memory starts anew, which costs time only.
+REMEMBERED = 1_000_000
+#: Bytes of text that are encoded together.
+BATCH_BYTES = 4_000_000
 
 
 class PieceEncoder:
-    """Texts to ids as bytes; ``encode_new`` turns unseen pieces into the bytes of their ids."""
-
-    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]], pattern: str = PATTERN):
-        self.encode_new, self.split, self.seen = encode_new, regex.compile(pattern).findall, {}
-
-    def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text in turn; a null text has none."""
-        batch, chars = [], 0
-        for text in texts:
-            batch.append(text or "")
-            chars += len(batch[-1])
-            if chars >= BATCH_CHARS:
-                yield from self._encode(batch)
-                batch, chars = [], 0
-        yield from self._encode(batch)
-
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        pieces = [self.split(t) for t in texts]
+    """Texts to arrays of ids; ``encode_new`` gives the ids of distinct pieces as bytes of ``kind``.
+
+    ``pattern`` must treat spaces as PATTERN does.
+    """
+
+    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]], kind: type, pattern: str = PATTERN):
+        self.encode_new, self.kind, self.split = encode_new, np.dtype(kind), regex.compile(pattern).findall
+        self.seen: dict[str, bytes] = {}  # by word, without the space before it
+
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of texts, in order: their ids one after another, and how many each has. Null is empty."""
+        texts = pc.fill_null(texts, "")
+        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+        begin = 0
+        while begin < len(texts):
+            before = sizes[begin - 1] if begin else 0
+            end = max(begin + 1, int(np.searchsorted(sizes, before + BATCH_BYTES, side="right")))
+            yield self._encode(texts[begin:end])
+            begin = end
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        whole = pc.match_substring_regex(texts, INNER_SPACE)
+        cut = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        offsets = cut.offsets.to_numpy().astype(np.int64) - cut.offsets[0].as_py()
+        coded = cut.flatten().dictionary_encode()
+        words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
+        # No space stands before the start of a text; texts with inner spaces are all start.
+        starts = [words[c] for c in codes[offsets[:-1]]]
+        for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
+            starts[i] = texts[i].as_py()
+        codes[offsets[:-1]] = len(words) + np.arange(len(texts))
+
+        parts = self._parts(words, starts)
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // self.kind.itemsize
+        known = np.frombuffer(b"".join(parts), self.kind)
+        of_word = lengths[codes]
+        ends = np.cumsum(of_word)
+        at = np.repeat((np.cumsum(lengths) - lengths)[codes] - (ends - of_word), of_word)
+        at += np.arange(len(at))
+        return known[at], np.diff(ends[offsets[1:] - 1], prepend=0)
+
+    def _parts(self, words: list[str], starts: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it, then of each start."""
         if len(self.seen) > REMEMBERED:
             self.seen = {}
-        new = list(set().union(*pieces) - self.seen.keys())
-        self.seen.update(zip(new, self.encode_new(new)))
-        for p in pieces:
-            yield b"".join(map(self.seen.__getitem__, p))
+        seen = self.seen
+        new = [w for w in words if w not in seen]
+        pieces = [(" " + w,) if w.isalpha() else self.split(" " + w) for w in new]  # letters are one piece
+        pieces_of_starts = [self.split(s) for s in starts]
+        distinct = set().union(*pieces, *pieces_of_starts)
+        known = {p: seen[p[1:]] for p in distinct if p[0] == " " and p[1:] in seen}
+        unknown = list(distinct - known.keys())
+        known.update(zip(unknown, self.encode_new(unknown)))
+        ids = known.__getitem__
+        seen.update((w, b"".join(map(ids, p))) for w, p in zip(new, pieces))
+        return [seen[w] for w in words] + [b"".join(map(ids, p)) for p in pieces_of_starts]

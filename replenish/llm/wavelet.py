@@ -13,10 +13,14 @@ size. Spark commits the files, so a lost executor only repeats its own tasks.
 
 from __future__ import annotations
 
+import re
+from array import array
+from codecs import charmap_decode
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -148,22 +152,27 @@ class LibraryEncoder:
         self.kind = np.uint16 if self.bits <= 16 else np.uint32
         # Byte-level vocabularies write printable Latin-1 bytes as themselves, others from U+0100 on.
         plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-        self.letters = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in plain)}
-        self.by_piece = PieceEncoder(self._encode_pieces)
+        other = iter(range(0x100, 0x200))
+        self.letters = "".join(chr(b if b in plain else next(other)) for b in range(256))
+        self.by_piece = PieceEncoder(self._encode_pieces, self.kind)
 
     def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        tokenize = self.tokenizer.model.tokenize
+        tokenize, letters = self.tokenizer.model.tokenize, self.letters
+        kind = "H" if self.bits <= 16 else "I"
         for p in pieces:
-            letters = p.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
-            yield np.array([t.id for t in tokenize(letters)], self.kind).tobytes()
-
-    def __call__(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        whole = {i for i, t in enumerate(texts) if t and any(s in t for s in self.special)}
-        for i, ids in enumerate(self.by_piece("" if i in whole else t for i, t in enumerate(texts))):
-            if i in whole:
-                yield np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, self.kind)
-            else:
-                yield np.frombuffer(ids, self.kind)
+            word, _ = charmap_decode(p.encode("utf-8", "replace"), "strict", letters)
+            yield array(kind, [t.id for t in tokenize(word)]).tobytes()
+
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text in turn."""
+        whole = pc.fill_null(pc.match_substring_regex(texts, "|".join(map(re.escape, self.special)) or "$^"), False)
+        i = 0
+        for ids, lengths in self.by_piece(pc.if_else(whole, "", texts)):
+            for part in np.split(ids, np.cumsum(lengths)[:-1]):
+                if whole[i].as_py():
+                    part = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, self.kind)
+                yield part
+                i += 1
 
 
 SHARD_FIELDS = pa.schema([
@@ -195,7 +204,7 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0,
                 [pa.array([v], f.type) for v, f in zip(row, SHARD_FIELDS)], schema=SHARD_FIELDS)
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
                 doc_ids.append(doc_id)
                 parts.append(ids)
                 size += len(ids) + 1
