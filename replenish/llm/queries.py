@@ -13,7 +13,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replenish.llm import bpe, chat_format, mixing, quality_rules, simhash, token_counts, wavelet
+from replenish.llm import (
+    bpe,
+    chat_format,
+    mixing,
+    quality_rules,
+    secret_scan,
+    simhash,
+    token_counts,
+    wavelet,
+)
 from replenish.llm.common import evaluated, read_table
 
 
@@ -81,3 +90,9 @@ def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None)
                          f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", path)
     return wavelet.read_documents(spark, path).select(
         "doc_id", "start", F.col("n_ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every long token in the documents and whether the forest takes it for a secret."""
+    found = secret_scan.findings(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "place", "candidate", *secret_scan.FEATURES, "secret")
