@@ -23,9 +23,9 @@ _WHITE = r"[\s\x0B\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2
 INNER_SPACE = f"{_WHITE} (?:{_WHITE}|$)"
 
 #: Words remembered at most; beyond it the memory starts anew, which costs time only.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
 #: Bytes of text that are encoded together.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 8_000_000
 
 
 class PieceEncoder:
@@ -66,8 +66,8 @@ class PieceEncoder:
         known = np.frombuffer(b"".join(parts), self.kind)
         of_word = lengths[codes]
         ends = np.cumsum(of_word)
-        at = np.repeat((np.cumsum(lengths) - lengths)[codes] - (ends - of_word), of_word)
-        at += np.arange(len(at))
+        at = np.repeat(((np.cumsum(lengths) - lengths)[codes] - (ends - of_word)).astype(np.int32), of_word)
+        at += np.arange(len(at), dtype=np.int32)
         return known[at], np.diff(ends[offsets[1:] - 1], prepend=0)
 
     def _parts(self, words: list[str], starts: list[str]) -> list[bytes]:
@@ -84,4 +84,4 @@ class PieceEncoder:
         known.update(zip(unknown, self.encode_new(unknown)))
         ids = known.__getitem__
         seen.update((w, b"".join(map(ids, p))) for w, p in zip(new, pieces))
-        return [seen[w] for w in words] + [b"".join(map(ids, p)) for p in pieces_of_starts]
+        return [*map(seen.__getitem__, words)] + [b"".join(map(ids, p)) for p in pieces_of_starts]

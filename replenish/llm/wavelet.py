@@ -6,7 +6,7 @@ ones it answers, without unpacking the sequence, which id stands at a
 position, how often an id occurs, and where its k-th occurrence is.
 
 ``write_shards`` range-sorts the documents by id, encodes them and writes one
-Parquet file per shard. A shard holds segments of about SEGMENT_IDS ids, each
+Parquet file per shard; there are as many as shuffle partitions. A shard holds segments of about SEGMENT_IDS ids, each
 with whole documents; this bounds the memory of a task, whatever a shard's
 size. Spark commits the files, so a lost executor only repeats its own tasks.
 """
@@ -31,8 +31,6 @@ from replenish.llm.common import lookup
 from replenish.llm.pretokens import PieceEncoder
 
 SEGMENT_IDS = 4_000_000
-#: Text bytes of a shard, about.
-SHARD_BYTES = 64 << 20
 BLOCK = 512  # bits between two running counts
 
 
@@ -53,7 +51,7 @@ class WaveletMatrix:
             per_block = np.bitwise_count(packed.view(np.uint64)).reshape(-1, BLOCK // 64).sum(axis=1)
             planes.append(packed)
             ones.append(np.concatenate([[0], np.cumsum(per_block)]).astype(np.uint32))
-            ids = np.concatenate([ids[~bit], ids[bit]])
+            ids = np.concatenate([np.compress(~bit, ids), np.compress(bit, ids)])
         return cls(len(ids), planes, ones)
 
     def to_bytes(self) -> bytes:
@@ -197,7 +195,8 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0,
         size = 0
 
         def packed() -> pa.RecordBatch:
-            ids = np.concatenate([x for p in parts for x in (p, [end_id])]).astype(encode.kind)
+            end = np.array([end_id], encode.kind)
+            ids = np.concatenate([x for p in parts for x in (p, end)])
             matrix = WaveletMatrix.build(ids, encode.bits).to_bytes()
             row = [shard, segment, len(ids), doc_ids, [len(p) + 1 for p in parts], matrix]
             return pa.RecordBatch.from_arrays(
@@ -215,11 +214,10 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0,
             yield packed()
 
     chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    size = chosen.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (chosen.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
      .mapInArrow(shards, "shard int, segment int, n_ids long, doc_ids array<long>, lengths array<long>, matrix binary")
-     .write.option("compression", "zstd").parquet(path))
+     .write.option("compression", "lz4_raw").parquet(path))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
