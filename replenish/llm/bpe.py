@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replenish.llm.pretokens import PATTERN, PieceEncoder
@@ -146,3 +146,27 @@ def codec(spark: SparkSession, path: str, pattern: str = PATTERN):
         return pd.Series([b"".join(map(token, x.tolist())) for x in ids], dtype=object)
 
     return encode, decode
+
+
+def round_trips(docs: DataFrame, path: str, pattern: str = PATTERN) -> DataFrame:
+    """``doc_id``, ``ids`` and ``decoded`` (bytes) of every row of ``docs`` (``doc_id``, ``text``).
+
+    Encodes and decodes in the same task, a few megabytes of text at a time.
+    """
+    vocabulary = docs.sparkSession.sparkContext.broadcast(ByteBPE(read_ranks(path), pattern))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token = vocabulary.value.tokens.__getitem__
+        for batch in batches:
+            done = 0
+            for ids, lengths in vocabulary.value.encode_texts(batch.column(1)):
+                ends = np.cumsum(lengths)
+                decoded = [b"".join(map(token, x.tolist())) for x in np.split(ids, ends[:-1])]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0)[done:done + len(lengths)],
+                    pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids)),
+                    pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
+                done += len(lengths)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        rows, "doc_id long, ids array<int>, decoded binary")

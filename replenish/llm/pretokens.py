@@ -23,9 +23,9 @@ _WHITE = r"[\s\x0B\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2
 INNER_SPACE = f"{_WHITE} (?:{_WHITE}|$)"
 
 #: Words remembered at most; beyond it the memory starts anew, which costs time only.
-REMEMBERED = 1_500_000
+REMEMBERED = 400_000
 #: Bytes of text that are encoded together.
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 4_000_000
 
 
 class PieceEncoder:
@@ -34,8 +34,10 @@ class PieceEncoder:
     ``pattern`` must treat spaces as PATTERN does.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]], kind: type, pattern: str = PATTERN):
+    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]], kind: type, pattern: str = PATTERN,
+                 remembered: int = REMEMBERED):
         self.encode_new, self.kind, self.split = encode_new, np.dtype(kind), regex.compile(pattern).findall
+        self.remembered = remembered
         self.seen: dict[str, bytes] = {}  # by word, without the space before it
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -72,7 +74,7 @@ class PieceEncoder:
 
     def _parts(self, words: list[str], starts: list[str]) -> list[bytes]:
         """The ids of each word with a space before it, then of each start."""
-        if len(self.seen) > REMEMBERED:
+        if len(self.seen) > self.remembered:
             self.seen = {}
         seen = self.seen
         new = [w for w in words if w not in seen]

@@ -65,12 +65,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Byte-level BPE ids of every document and the bytes that they decode to, as digests."""
-    encode, decode = bpe.codec(spark, f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
-    encoded = read_table(spark, folder, "documents").select("doc_id", encode(F.col("text")).alias("ids"))
-    return encoded.select(
+    done = bpe.round_trips(read_table(spark, folder, "documents"),
+                           f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    return done.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def token_counts_of_documents(spark: SparkSession, folder: str, tokenizers: str | None = None,

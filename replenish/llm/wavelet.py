@@ -130,8 +130,8 @@ class WaveletMatrix:
         for k, level in enumerate(range(len(self.planes) - 1, -1, -1)):
             bit = np.unpackbits(self.planes[level], count=self.n).view(bool)
             above = np.empty_like(out)
-            above[~bit] = out[:self.zeros[level]]
-            above[bit] = out[self.zeros[level]:] | kind(1 << k)
+            above[np.flatnonzero(~bit)] = out[:self.zeros[level]]
+            above[np.flatnonzero(bit)] = out[self.zeros[level]:] | kind(1 << k)
             out = above
         return out
 
@@ -152,7 +152,7 @@ class LibraryEncoder:
         plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         other = iter(range(0x100, 0x200))
         self.letters = "".join(chr(b if b in plain else next(other)) for b in range(256))
-        self.by_piece = PieceEncoder(self._encode_pieces, self.kind)
+        self.by_piece = PieceEncoder(self._encode_pieces, self.kind, remembered=1_200_000)
 
     def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
         tokenize, letters = self.tokenizer.model.tokenize, self.letters
