@@ -54,6 +54,11 @@ def sample_stddev(n: Column, s1: Column, s2: Column) -> Column:
     ``n*s2 - s1^2`` is computed exactly in decimals before the single
     floating-point division and square root; NULL with fewer than two values.
     """
-    num = n.cast("decimal(20,0)") * s2 - s1 * s1
+    num = n.cast("decimal(20,0)") * s2 - squared(s1)
     den = n.cast("double") * (n.cast("double") - F.lit(1.0))
     return F.when(n > 1, F.sqrt(F.greatest(num.cast("double"), F.lit(0.0)) / den))
+
+
+def squared(col: Column) -> Column:
+    """The exact square of whole units, which can exceed a BIGINT."""
+    return col.cast("decimal(19,0)") * col.cast("decimal(19,0)")

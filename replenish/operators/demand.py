@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from replenish.functions.numbers import squared
 from replenish.config import (
     STATUS_CRITICAL,
     STATUS_LOW,
@@ -186,7 +187,7 @@ def size_heatmap(ledger: DataFrame) -> DataFrame:
     per_sku = issues.groupBy(*SKU).agg(
         F.sum(q).alias("total_issues"),
         F.count(q).alias("_n"),
-        F.sum(q * q).alias("_s2"))
+        F.sum(squared(q)).alias("_s2"))
     pair = W.partitionBy("region_code", "item_name")
     return per_sku.select(
         *SKU, "total_issues",

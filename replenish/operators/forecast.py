@@ -19,6 +19,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from replenish.functions.numbers import squared
 from replenish.functions import round_ratio, sample_stddev
 from replenish.operators.demand import sunday_on_or_before
 from replenish.operators.facts import SKU
@@ -44,7 +45,7 @@ def demand_moments(history: DataFrame, value: str = "weekly_demand") -> DataFram
     """Per SKU: number of weeks, sum and sum of squares of weekly demand."""
     x = F.col(value)
     return history.groupBy(*SKU).agg(
-        F.count(x).alias("n"), F.sum(x).alias("s1"), F.sum(x * x).alias("s2"))
+        F.count(x).alias("n"), F.sum(x).alias("s1"), F.sum(squared(x)).alias("s2"))
 
 
 def fraction(value: Decimal) -> tuple[int, int]:
@@ -113,7 +114,7 @@ def percentile_scenarios(history: DataFrame, uplift: Decimal,
     """
     x = F.col("weekly_demand")
     per_sku = history.groupBy(*SKU).agg(
-        F.count(x).alias("n"), F.sum(x).alias("s1"), F.sum(x * x).alias("s2"),
+        F.count(x).alias("n"), F.sum(x).alias("s1"), F.sum(squared(x)).alias("s2"),
         F.sort_array(F.collect_list(x)).alias("xs"))
     lo_num, lo_den = _percentile_parts(F.col("xs"), F.col("n"), low_q)
     hi_num, hi_den = _percentile_parts(F.col("xs"), F.col("n"), high_q)
@@ -144,7 +145,7 @@ def approx_percentile_scenarios(history: DataFrame, uplift: Decimal,
     """
     x = F.col("weekly_demand")
     per_sku = history.groupBy(*SKU).agg(
-        F.count(x).alias("n"), F.sum(x).alias("s1"), F.sum(x * x).alias("s2"),
+        F.count(x).alias("n"), F.sum(x).alias("s1"), F.sum(squared(x)).alias("s2"),
         F.percentile_approx(x, [0.25, 0.9], accuracy).alias("p"))
     p25 = F.col("p")[0].cast("decimal(38,0)")
     p90 = F.col("p")[1].cast("decimal(38,0)")
@@ -180,7 +181,7 @@ def zero_filled_forecast(history: DataFrame, span_start: dt.date, span_end: dt.d
     inside = F.col("week").between(F.lit(first), F.lit(last))
     moments = history.groupBy(*SKU).agg(
         F.coalesce(F.sum(F.when(inside, x)), F.lit(0).cast("bigint")).alias("s1"),
-        F.coalesce(F.sum(F.when(inside, x * x)), F.lit(0).cast("bigint")).alias("s2"),
+        F.coalesce(F.sum(F.when(inside, squared(x))), F.lit(0)).alias("s2"),
     ).withColumn("n", F.lit(weeks_in_span).cast("bigint"))
     scen = mean_scenarios(moments, uplift)
     return expand_horizon(scen, horizon_weeks(start, end)).select(*FORECAST_COLUMNS)
@@ -306,7 +307,7 @@ def rolling_forecast_backtest(history: DataFrame, origins: list[dt.date], test_d
         F.explode(F.filter(origin_list, lambda o: week < o)).alias("origin"))
     moments = train.groupBy("origin", *SKU).agg(
         F.count("weekly_demand").alias("n"), F.sum("weekly_demand").alias("s1"),
-        F.sum(F.col("weekly_demand") * F.col("weekly_demand")).alias("s2"))
+        F.sum(squared(F.col("weekly_demand"))).alias("s2"))
     scen = mean_scenarios(moments, uplift, ("origin",))
     test = history.select(
         *SKU, "weekly_demand",

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from replenish.functions.numbers import squared
 from replenish.config import (
     PRIORITY_CRITICAL,
     PRIORITY_LOW,
@@ -53,7 +54,7 @@ def safety_stock_policy(history: DataFrame, lead_stats: DataFrame, z: float = 1.
     j = m.join(lead, ["region_code", "item_name"], "left")
     n, s1, s2 = F.col("n"), F.col("s1"), F.col("s2")
     d = s1.cast("double") / n.cast("double")
-    var_d = F.when(n > 1, (n.cast("decimal(20,0)") * s2 - s1 * s1).cast("double")
+    var_d = F.when(n > 1, (n.cast("decimal(20,0)") * s2 - squared(s1)).cast("double")
                    / (n.cast("double") * (n.cast("double") - 1.0)))
     q = F.col("quotes")
     var_l = F.when(q > 1, (q.cast("decimal(20,0)") * F.col("lead_sum_sq")

@@ -35,7 +35,7 @@ def _positions(keys: DataFrame, order: list[Column], weight: str | None,
               .withColumn("_w", w))
     inside = F.sum("_w").over(
         W.partitionBy("_part").orderBy(*order).rowsBetween(W.unboundedPreceding, -1))
-    local = _checkpoint(ranged.withColumn("_inside", F.coalesce(inside, F.lit(0))))
+    local = checkpoint(ranged.withColumn("_inside", F.coalesce(inside, F.lit(0))))
     per_part = local.groupBy("_part").agg(F.sum("_w").alias("_part_total"))
     offsets = per_part.select(
         "_part",
@@ -45,10 +45,11 @@ def _positions(keys: DataFrame, order: list[Column], weight: str | None,
     return joined.withColumn("_before", F.col("_offset") + F.col("_inside"))
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the cluster's shared checkpoint folder."""
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
-        raise RuntimeError("global ranking needs a checkpoint folder: set spark.checkpoint.dir")
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
     return df.checkpoint(eager=True)
 
 
@@ -69,7 +70,7 @@ def global_rank(df: DataFrame, order: list[Column], key_names: list[str], name:
     ranking reads it several times (sampling, counting, joining back).
     """
     p = _partitions(df, partitions)
-    df = _checkpoint(df)
+    df = checkpoint(df)
     keys = df.groupBy(*key_names).agg(F.count(F.lit(1)).alias("_n"))
     ranked = _positions(keys, order, "_n", p)
     renamed = [f"_key{i}" for i in range(len(key_names))]

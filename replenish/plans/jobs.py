@@ -31,6 +31,7 @@ from replenish.operators import (
 )
 from replenish.operators.facts import LEDGER_COLUMNS
 from replenish.operators.lead_times import LEAD_TIME_COLUMNS
+from replenish.operators.ranking import checkpoint
 from replenish.plans.marts import Marts
 from replenish.sources import FEED_NAMES, TableStore
 
@@ -44,16 +45,14 @@ def _publish(df: DataFrame, spark: SparkSession, source_dir: str, store: TableSt
     return _store(spark, source_dir, store).write(df, name)
 
 
-def _with_stored_ledger(m: Marts, spark: SparkSession, source_dir: str,
-                        store: TableStore | None) -> Marts:
-    """Store the ledger once and build the marts from the stored copy.
+def _with_stored_ledger(m: Marts) -> Marts:
+    """Checkpoint the ledger once and build the marts from that copy.
 
     Alerts and the plan read the ledger through several marts; starting them
-    from the stored fact runs the cleaning once instead of once per mart.
+    from the copy runs the cleaning once instead of once per mart. The copy is
+    this run's own, so other runs can replace the published ledger meanwhile.
     """
-    stored = _store(spark, source_dir, store).write(m.ledger.select(*LEDGER_COLUMNS),
-                                                    "fct_transactions")
-    return m.use("ledger", stored)
+    return m.use("ledger", checkpoint(m.ledger.select(*LEDGER_COLUMNS)))
 
 
 def row_counts(tables: dict[str, DataFrame], name_col: str = "table_name",
@@ -408,7 +407,7 @@ def safety_stock_consistent_units(spark: SparkSession, source_dir: str) -> DataF
 def purchase_plan(spark: SparkSession, source_dir: str,
                   store: TableStore | None = None) -> DataFrame:
     """The ranked 2027 purchase plan, stored."""
-    m = _with_stored_ledger(Marts(spark, source_dir), spark, source_dir, store)
+    m = _with_stored_ledger(Marts(spark, source_dir))
     return _publish(m.plan, spark, source_dir, store, "purchase_plan")
 
 
@@ -459,13 +458,13 @@ def executive_export(spark: SparkSession, source_dir: str,
 def daily_alerts(spark: SparkSession, source_dir: str, store: TableStore | None = None,
                  config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """The day's alert feed, stored (replacing the previous run)."""
-    m = _with_stored_ledger(Marts(spark, source_dir, config), spark, source_dir, store)
+    m = _with_stored_ledger(Marts(spark, source_dir, config))
     return _publish(m.alerts(), spark, source_dir, store, "alerts_daily")
 
 
 def scorecards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Executive scorecards: units to buy, SKUs at risk, P1 alerts."""
-    m = _with_stored_ledger(Marts(spark, source_dir), spark, source_dir, None)
+    m = _with_stored_ledger(Marts(spark, source_dir))
     return reports.scorecards(m.plan, m.alerts())
 
 

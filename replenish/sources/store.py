@@ -100,5 +100,7 @@ class TableStore:
         sorted when its parts are read in name order.
         """
         path = self.path(name)
-        df.write.mode("overwrite").option("header", True).csv(path)
+        (df.write.mode("overwrite").option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(path))
         return path

@@ -35,14 +35,13 @@ def read_feed_stream(spark: SparkSession, source_dir: str, name: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """A raw feed as a blanked file stream with its declared schema.
 
-    The feed's files are ``<name>.parquet`` or ``<name>-<part>.parquet`` in
-    the landing folder; each new file is picked up once.
+    The feed is ``<name>.parquet`` or ``<name>-<part>.parquet`` in the landing
+    folder, each a file or a folder of files; each new file is picked up once.
     """
-    reader = (spark.readStream.schema(FEED_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}{{,-*}}.parquet"))
+    reader = spark.readStream.schema(FEED_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return blank_feed(reader.parquet(source_dir))
+    return blank_feed(reader.parquet(f"{source_dir.rstrip('/')}/{name}*.parquet"))
 
 
 def _stream_store(spark: SparkSession, source_dir: str, store: TableStore | None,
@@ -276,8 +275,8 @@ def stream_weekly_flows_watermarked(spark: SparkSession, source_dir: str,
 
     A row counts when it lands before its week's end plus ``lateness_days``
     (``week + 7 + lateness_days`` at midnight); later rows are counted as
-    late instead. Exact duplicate rows are dropped by a watermarked
-    de-duplication whose state expires as arrival time moves on. A week is
+    late instead. Exact duplicate rows are dropped whenever they land: one feed may
+    arrive long after the other, so no row is too old to be looked at. A week is
     emitted once the arrival time seen so far passes its closing time.
     """
     st = _stream_store(spark, source_dir, store, "stream_weekly_flows_watermarked")
@@ -287,8 +286,7 @@ def stream_weekly_flows_watermarked(spark: SparkSession, source_dir: str,
     rows = _movement_rows(read_feed_stream(spark, source_dir, "uniform_issues"), ISSUE) \
         .unionByName(_movement_rows(read_feed_stream(spark, source_dir, "uniform_returns"),
                                     RETURN))
-    unique = rows.withWatermark("loaded_at", "0 seconds").dropDuplicates(
-        [c for c in rows.columns])
+    unique = rows.dropDuplicates()
     close_days = 7 + lateness_days
 
     def sink(batch: DataFrame, batch_id: int) -> None:

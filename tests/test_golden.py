@@ -168,3 +168,16 @@ def test_drift_on_overlapping_horizon(marts):
     fc = forecast.demand_forecast(marts.history, dt.date(2024, 1, 1), dt.date(2024, 12, 31))
     drift = alerts.drift_alerts(marts.history, fc, dt.date(2026, 1, 1)).collect()
     assert [(r["region_code"], r["item_name"], r["size_code"]) for r in drift] == [A]
+
+
+def test_huge_quantities_do_not_overflow(spark):
+    """Squares of weekly units beyond 3 billion exceed a BIGINT but stay exact."""
+    import datetime as dt
+
+    from replenish.operators.forecast import demand_moments
+
+    history = spark.createDataFrame(
+        [("SCL", "Camisa", "M", dt.date(2024, 1, 7), 4_000_000_000), ("SCL", "Camisa", "M", dt.date(2024, 1, 14), 2)],
+        "region_code string, item_name string, size_code string, week date, weekly_demand bigint")
+    row = demand_moments(history).first()
+    assert (row.n, row.s1, int(row.s2)) == (2, 4_000_000_002, 16 * 10**18 + 4)
