@@ -11,7 +11,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from replenish.llm import bpe, mixing, quality_rules, secret_scan, simhash
 from replenish.llm.common import checkpoint, lookup, read_table
@@ -40,9 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    encode, _ = bpe.codec(spark, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
-    return docs.select("doc_id", "source", encode("text").alias("ids"))
+    """Token ids of every document, and the bytes that they decode to."""
+    return bpe.round_trips(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
 
 
 STAGES = [
