@@ -60,8 +60,8 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         lambda a, b: F.when(b - a < n, F.when(a - a % n == b - b % n, F.array(a % n, b % n))))
     found = evaluated(ranked, ["row", "plain"],
                       starts=F.array_distinct(F.flatten(F.array_compact(pairs))))
-    covered = F.array_distinct(F.concat("starts", *[
-        F.transform("starts", lambda i, k=k: i + k) for k in (1, 2)]))
+    covered = F.array_distinct(F.concat(
+        "starts", F.transform("starts", lambda i: i + 1), F.transform("starts", lambda i: i + 2)))
     return evaluated(found, ["row"], stats=F.struct(
         "plain.*", F.size(covered).cast("long").alias("n_repeat_words")))
 
