@@ -14,6 +14,7 @@ dates exploded per SKU, bounded by the horizon length.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -88,18 +89,17 @@ def demand_forecast(history: DataFrame, start: dt.date, end: dt.date,
     return expand_horizon(scen, horizon_weeks(start, end)).select(*FORECAST_COLUMNS)
 
 
-def _percentile_parts(sorted_values: Column, n: Column, q: Decimal):
-    """Exact continuous percentile q of a sorted array as ``(numerator, denominator)``.
+def _percentile_parts(value_at: Callable[[Column], Column], n: Column, q: Decimal):
+    """Continuous percentile q of n values as ``(numerator, denominator)``.
 
-    With position ``q (n - 1) = i + r / b`` the value is
+    ``value_at`` gives the i-th smallest value, counted from 0. With position ``q (n - 1) = i + r / b`` the value is
     ``(b x[i] + r (x[i+1] - x[i])) / b``: whole numbers only.
     """
     a, b = fraction(q)
     pos = (n - 1) * F.lit(a)
     i = F.floor(pos / F.lit(b)).cast("int")
     r = pos - i * F.lit(b)
-    lo = F.try_element_at(sorted_values, i + 1)
-    hi = F.coalesce(F.try_element_at(sorted_values, i + 2), lo)
+    lo, hi = value_at(i), value_at(F.least(i + 1, n.cast("int") - 1))
     return lo * F.lit(b) + r * (hi - lo), F.lit(b)
 
 
@@ -116,8 +116,9 @@ def percentile_scenarios(history: DataFrame, uplift: Decimal,
     per_sku = history.groupBy(*SKU).agg(
         F.count(x).alias("n"), F.sum(x).alias("s1"), F.sum(squared(x)).alias("s2"),
         F.sort_array(F.collect_list(x)).alias("xs"))
-    lo_num, lo_den = _percentile_parts(F.col("xs"), F.col("n"), low_q)
-    hi_num, hi_den = _percentile_parts(F.col("xs"), F.col("n"), high_q)
+    value_at = lambda i: F.try_element_at(F.col("xs"), i + 1)
+    lo_num, lo_den = _percentile_parts(value_at, F.col("n"), low_q)
+    hi_num, hi_den = _percentile_parts(value_at, F.col("n"), high_q)
     return per_sku.select(
         *SKU,
         round_ratio(F.col("s1"), F.col("n"), 1).cast("double").alias("demand_base"),
@@ -136,24 +137,30 @@ def percentile_forecast(history: DataFrame, start: dt.date, end: dt.date,
 
 
 def approx_percentile_scenarios(history: DataFrame, uplift: Decimal,
-                                accuracy: int = 10_000) -> DataFrame:
-    """As ``percentile_scenarios`` with ``percentile_approx`` for P25 and P90.
-
-    A quantile sketch per SKU has a fixed size however long the history, for
-    histories too large to sort per SKU. Its rank error is about
-    1/``accuracy``, well inside one percentile point.
+                                low_q: Decimal = Decimal("0.25"),
+                                high_q: Decimal = Decimal("0.9"), steps: int = 400) -> DataFrame:
+    """As ``percentile_scenarios`` with a quantile sketch per SKU for the percentiles.
+
+    A sketch stays small however long the history, for histories too large to
+    sort per SKU. It is asked for ``steps`` evenly spaced quantiles, which
+    include every value of a history of up to ``steps`` weeks; beyond, ranks
+    are off by at most half a step. As in the exact percentile, values between
+    two neighbours are interpolated.
     """
     x = F.col("weekly_demand")
     per_sku = history.groupBy(*SKU).agg(
         F.count(x).alias("n"), F.sum(x).alias("s1"), F.sum(squared(x)).alias("s2"),
-        F.percentile_approx(x, [0.25, 0.9], accuracy).alias("p"))
-    p25 = F.col("p")[0].cast("decimal(38,0)")
-    p90 = F.col("p")[1].cast("decimal(38,0)")
+        F.percentile_approx(x, [(j + 0.5) / steps for j in range(steps)]).alias("quantiles"))
+    # The i-th of n values covers the ranks from i / n to (i + 1) / n; take the step at the middle.
+    value_at = lambda i: F.try_element_at(
+        "quantiles", F.floor((2 * i + 1) * F.lit(steps) / (2 * F.col("n"))).cast("int") + 1)
+    lo_num, lo_den = _percentile_parts(value_at, F.col("n"), low_q)
+    hi_num, hi_den = _percentile_parts(value_at, F.col("n"), high_q)
     return per_sku.select(
         *SKU,
         round_ratio(F.col("s1"), F.col("n"), 1).cast("double").alias("demand_base"),
-        round_ratio(p25, F.lit(1), 1).cast("double").alias("demand_conservative"),
-        scaled_round(p90, F.lit(1), uplift).alias("demand_stress"),
+        round_ratio(lo_num, lo_den, 1).cast("double").alias("demand_conservative"),
+        scaled_round(hi_num, hi_den, uplift).alias("demand_stress"),
         F.col("n").cast("bigint").alias("weeks_of_data"),
         F.round(sample_stddev(F.col("n"), F.col("s1"), F.col("s2")), 2).alias("stddev_demand"),
     )

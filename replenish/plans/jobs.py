@@ -177,7 +177,7 @@ def partitioned_ledger_write(spark: SparkSession, source_dir: str,
     m = Marts(spark, source_dir)
     ledger = m.ledger.select(*LEDGER_COLUMNS)
     st.write(m.inventory_fact.hint("rebalance", "snapshot_date"), "fct_inventory_by_date",
-             ["snapshot_date"], read_back=False)
+             ["snapshot_date"])
     stored = st.write(ledger.hint("rebalance", "issue_date"), "fct_transactions_by_date",
                       ["issue_date"])
     return stored.select(*LEDGER_COLUMNS)

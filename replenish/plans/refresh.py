@@ -30,6 +30,16 @@ from replenish.operators.policy import PLAN_COLUMNS
 from replenish.sources import FEED_NAMES, TableStore, blanked_feed
 
 
+#: Jobs whose table is stored under another name.
+STORED_AS = {
+    **{name: f"raw/{name}" for name in FEED_NAMES},
+    "transaction_ledger": "fct_transactions",
+    "inventory_fact": "fct_inventory",
+    "safety_stock_policy": "stock_policy",
+    "daily_alerts": "alerts_daily",
+}
+
+
 class RefreshFailed(RuntimeError):
     """A step of a full refresh failed; later steps did not run."""
 
@@ -47,16 +57,17 @@ def refresh_all_marts(spark: SparkSession, source_dir: str, store: TableStore |
                       config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rebuild every stored table from the raw feeds, in dependency order.
 
-    Returns one row per stored table with its row count. The first failing
-    step stops the run with ``RefreshFailed`` naming it.
+    Replaces the tables that the single jobs publish and returns one row per
+    table, named as its job, with its row count. The first failing step stops
+    the run with ``RefreshFailed`` naming it.
     """
-    st = (store or TableStore.for_source(spark, source_dir)).child("marts")
+    st = store or TableStore.for_source(spark, source_dir)
     c = config
     stored: dict[str, DataFrame] = {}
 
     def step(name: str, build):
         try:
-            stored[name] = st.write(build(), name)
+            stored[name] = st.write(build(), STORED_AS.get(name, name))
         except Exception as exc:
             raise RefreshFailed(name, exc) from exc
         return stored[name]
@@ -95,19 +106,19 @@ def refresh_all_marts(spark: SparkSession, source_dir: str, store: TableStore |
 ALERT_HISTORY = "alert_history"
 
 
-def append_alert_run(store: TableStore, run: DataFrame, as_of: dt.date) -> DataFrame:
+def append_alert_run(store: TableStore, run: DataFrame, as_of: dt.date) -> None:
     """Store one day's alert run in the history, replacing that day's rows.
 
-    The history is partitioned by ``alert_date`` and written with dynamic
-    partition overwrite: only ``as_of``'s partition is replaced, other days
-    stay, and re-running a day writes the same partition again.
+    Each day is a table of its own below the history, so re-running a day
+    replaces exactly its rows, also when the new run has no alerts.
     """
     day = run.filter(F.col("alert_date") == F.lit(as_of)).select(*ALERT_COLUMNS)
-    return store.replace_partitions(day, ALERT_HISTORY, ["alert_date"]).select(*ALERT_COLUMNS)
+    store.write(day, f"{ALERT_HISTORY}/{as_of}")
 
 
 def alert_history(store: TableStore) -> DataFrame:
-    return store.read(ALERT_HISTORY).select(*ALERT_COLUMNS)
+    """All stored alert runs; at least one must have been stored."""
+    return store.read_all(ALERT_HISTORY).select(*ALERT_COLUMNS)
 
 
 # Snapshot recounts.
@@ -120,18 +131,36 @@ SNAPSHOT_COLUMNS = ["snapshot_id", "snapshot_date", "region_code", "item", "size
 def store_snapshot_fact(store: TableStore, fact: DataFrame) -> None:
     """Store the snapshot fact partitioned by ``snapshot_date`` (NULL dates included)."""
     store.write(fact.select(*SNAPSHOT_COLUMNS).hint("rebalance", "snapshot_date"),
-                SNAPSHOT_FACT, ["snapshot_date"], read_back=False)
+                SNAPSHOT_FACT, ["snapshot_date"])
+
+
+def _recounts(store: TableStore) -> str:
+    """Folder of the recounts made since the snapshot fact was last stored."""
+    return f"{SNAPSHOT_FACT}_recounts/{store.newest(SNAPSHOT_FACT).rsplit('/', 1)[1]}"
+
+
+def snapshot_fact(store: TableStore) -> DataFrame:
+    """The stored snapshot fact, with recounted days as their last recount has them."""
+    folder = _recounts(store)
+    fact = store.read(SNAPSHOT_FACT).select(*SNAPSHOT_COLUMNS)
+    days = [dt.date.fromisoformat(day) for day in store.names(folder) if store.exists(f"{folder}/{day}")]
+    if not days:
+        return fact
+    kept = fact.filter(F.col("snapshot_date").isNull() | ~F.col("snapshot_date").isin(days))
+    return kept.unionByName(store.read_all(folder))
 
 
 def replace_snapshot(store: TableStore, recount: DataFrame, day: dt.date) -> DataFrame:
     """Replace ``day``'s counts in the stored snapshot fact with ``recount``.
 
-    Only the partition of ``day`` is overwritten; other dates and undated
-    rows are untouched, and applying the same recount again changes nothing.
+    The recount is stored beside the fact and hides the day's partition, so
+    its cost doesn't grow with the history. Other dates and undated rows are
+    untouched, an empty recount leaves the day empty, and applying the same
+    recount again changes nothing.
     """
     rows = recount.filter(F.col("snapshot_date") == F.lit(day)).select(*SNAPSHOT_COLUMNS)
-    return store.replace_partitions(rows, SNAPSHOT_FACT, ["snapshot_date"]).select(
-        *SNAPSHOT_COLUMNS)
+    store.write(rows, f"{_recounts(store)}/{day}")
+    return snapshot_fact(store)
 
 
 # Incremental refresh of the plan.
@@ -168,12 +197,11 @@ class IncrementalPlan:
             if previous is not None:
                 merged = cleaning.winning_issue_rows(
                     st.read(self._winners(previous)).unionByName(merged))
-            st.write(merged, self._winners(batch), read_back=False)
+            st.write(merged, self._winners(batch))
         if not st.exists(f"returns/batch={batch}"):
-            st.write(cleaning.clean_returns(returns), f"returns/batch={batch}", read_back=False)
+            st.write(cleaning.clean_returns(returns), f"returns/batch={batch}")
         if not st.exists(f"snapshots/batch={batch}"):
-            st.write(cleaning.clean_inventory(snapshots), f"snapshots/batch={batch}",
-                     read_back=False)
+            st.write(cleaning.clean_inventory(snapshots), f"snapshots/batch={batch}")
 
     def plan(self, batches: list[str], lead_quotes: DataFrame) -> DataFrame:
         """The purchase plan over the state after the last of ``batches``."""

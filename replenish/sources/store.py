@@ -6,14 +6,18 @@ on a cluster both point at shared storage. Tables built from one source
 folder live in their own namespace below the root so that runs over
 different sources never replace each other's tables.
 
-Every write replaces a table whole (or, for partitioned tables, exactly the
-partitions present in the new data), so a rerun after a failure rebuilds
-the same table and never appends twice.
+Every write goes to a new version folder below the table's name, and readers
+take the newest complete version. So a table is replaced whole, a reader that
+began before a write keeps its files, a failed write changes nothing, and of two
+writers at once the one that started last wins. No version is ever deleted here:
+remove old ones by a rule of the storage once no reader can need them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,59 +52,63 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
-    def _fs_path(self, name: str):
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs, hadoop_path
+    def _new_version(self, name: str) -> str:
+        return f"{self.path(name)}/version-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+    def _fs_path(self, path: str):
+        context = self.spark.sparkContext
+        hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
+
+    def names(self, folder: str) -> list[str]:
+        """Names of the folders directly below ``folder``, sorted; none if it doesn't exist."""
+        fs, path = self._fs_path(self.path(folder))
+        if not fs.exists(path):
+            return []
+        return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
+
+    def newest(self, name: str) -> str | None:
+        """Path of the newest complete version of table ``name``, None before the first."""
+        for version in reversed(self.names(name)):
+            fs, marker = self._fs_path(f"{self.path(name)}/{version}/_SUCCESS")
+            if version.startswith("version-") and fs.exists(marker):
+                return f"{self.path(name)}/{version}"
+        return None
 
     def exists(self, name: str) -> bool:
-        """True when table ``name`` was written completely (has a success marker)."""
-        fs, path = self._fs_path(name)
-        return fs.exists(path.suffix("/_SUCCESS"))
-
-    def has_path(self, name: str) -> bool:
-        """True when anything is stored under ``name`` (e.g. a partitioned table)."""
-        fs, path = self._fs_path(name)
-        return fs.exists(path)
-
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-              read_back: bool = True) -> DataFrame | None:
-        """Replace table ``name`` with ``df`` and return the stored table.
-
-        Reading the stored table back cuts the lineage, so later jobs start
-        from the files instead of recomputing the whole chain. ``df`` must not
-        be a plan that reads the same table.
-        """
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name) if read_back else None
+        """True when table ``name`` was written completely."""
+        return self.newest(name) is not None
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
-        """Overwrite only the partitions present in ``df``; other partitions stay.
-
-        Re-applying the same ``df`` writes the same files again, so the
-        operation is idempotent.
+    def read(self, name: str) -> DataFrame:
+        path = self.newest(name)
+        if path is None:
+            raise FileNotFoundError(f"no complete version of {self.path(name)}")
+        return self.spark.read.parquet(path)
+
+    def read_all(self, folder: str) -> DataFrame | None:
+        """The rows of all tables directly below ``folder``, which share one schema; None without any."""
+        paths = [p for n in self.names(folder) if (p := self.newest(f"{folder}/{n}"))]
+        # Each path is the root of its own table, so folder names give no columns.
+        return self.spark.read.option("recursiveFileLookup", True).parquet(*paths) if paths else None
+
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Replace table ``name`` with ``df`` and return the stored version.
+
+        Reading the stored version cuts the lineage, so later jobs start from
+        the files instead of recomputing the whole chain.
         """
-        (df.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by)
-         .parquet(self.path(name)))
-        return self.read(name)
+        path = self._new_version(name)
+        df.write.partitionBy(*partition_by or []).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def write_csv(self, df: DataFrame, name: str) -> str:
-        """Write a delimited text table with a header, replacing the previous one.
+        """Write a new version of a delimited text table with a header; returns its folder.
 
         Part files are numbered in partition order, so a sorted ``df`` stays
         sorted when its parts are read in name order.
         """
-        path = self.path(name)
-        (df.write.mode("overwrite").option("header", True).option("escape", '"')
+        path = self._new_version(name)
+        (df.write.option("header", True).option("escape", '"')
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(path))
         return path

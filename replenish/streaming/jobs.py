@@ -110,7 +110,7 @@ def _returns_stream(spark: SparkSession, source_dir: str, st: TableStore,
     cleaned = cleaning.clean_returns(src)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        st.write(batch, f"clean_returns/batch={batch_id:012d}", read_back=False)
+        st.write(batch, f"clean_returns/batch={batch_id:012d}")
         if on_batch is not None:
             on_batch(batch, batch_id)
 
@@ -119,7 +119,7 @@ def _returns_stream(spark: SparkSession, source_dir: str, st: TableStore,
 
 
 def _stored_returns(st: TableStore, name: str) -> DataFrame:
-    return st.read(name).drop("batch")
+    return st.read_all(name)
 
 
 def stream_transaction_ledger(spark: SparkSession, source_dir: str,
@@ -128,7 +128,7 @@ def stream_transaction_ledger(spark: SparkSession, source_dir: str,
 
     Issue rows are upserted by issue id through the winners table; return
     rows are appended once each, a micro-batch writing its own folder so a
-    replayed batch overwrites rather than duplicates.
+    replayed batch replaces its rows rather than doubling them.
     """
     st = _stream_store(spark, source_dir, store, "stream_transaction_ledger")
     winners = _issue_winners(spark, source_dir, st)
@@ -198,7 +198,7 @@ def stream_weekly_demand(spark: SparkSession, source_dir: str,
         old = history.latest(before=batch_id)
         kept = None if old is None else old.join(touched, ["week", *SKU], "left_anti")
         new = rows if kept is None else kept.unionByName(rows)
-        st.write(new.select(*HISTORY_COLUMNS), history._path(batch_id), read_back=False)
+        st.write(new.select(*HISTORY_COLUMNS), history._path(batch_id))
 
     winners_table = VersionedTable(st, "issue_winners", ["issue_id"])
     _issue_winners(spark, source_dir, st, on_batch=on_batch)
@@ -230,14 +230,14 @@ def stream_stockout_alerts(spark: SparkSession, source_dir: str, store: TableSto
     def refresh(*_args) -> None:
         winners = state["winners"].latest()
         current = state["stock"].latest()
-        if winners is None or current is None or not st.has_path("clean_returns"):
+        if winners is None or current is None or not st.names("clean_returns"):
             return
         ledger = facts.transaction_ledger(_clean_from_winners(winners),
                                           _stored_returns(st, "clean_returns"))
         kpis = demand.weekly_kpis(ledger, current, lead, config.consistent_units,
                                   config.low_stock_factor)
         st.write(alerts.stockout_alerts(kpis, config.as_of).select(*ALERT_COLUMNS),
-                 "stockout_alerts", read_back=False)
+                 "stockout_alerts")
 
     _issue_winners(spark, source_dir, st, on_batch=refresh)
     _returns_stream(spark, source_dir, st, on_batch=refresh)

@@ -16,7 +16,7 @@ class VersionedTable:
     ``upsert`` replaces the rows of the keys present in the update;
     ``accumulate`` adds numeric deltas per key. Both read the latest
     complete version older than the batch, so replaying a batch id gives
-    the same version. Only versions with a success marker count.
+    the same version. Only completely written versions count.
     """
 
     def __init__(self, store: TableStore, name: str, keys: list[str]):
@@ -25,18 +25,8 @@ class VersionedTable:
         self.keys = keys
 
     def _versions(self) -> list[int]:
-        spark = self.store.spark
-        jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.store.path(self.name))
-        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith(_PREFIX) and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[len(_PREFIX):]))
-        return sorted(out)
+        found = [n for n in self.store.names(self.name) if self.store.exists(f"{self.name}/{n}")]
+        return [int(n.removeprefix(_PREFIX)) for n in found]
 
     def _path(self, version: int) -> str:
         return f"{self.name}/{_PREFIX}{version:012d}"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from replenish.operators.ranking import global_rank, global_row_number
 from replenish.plans.marts import Marts
-from replenish.plans.refresh import append_alert_run
+from replenish.plans.refresh import alert_history, append_alert_run
 from replenish.sources import TableStore
 
 
@@ -75,9 +75,9 @@ def test_alert_history_replaces_a_day(spark, data_dir, tmp_path):
     run1, run2 = m.alerts(day1), m.alerts(day2)
     append_alert_run(store, run1, day1)
     append_alert_run(store, run2, day2)
-    once = sorted(tuple(r) for r in store.read("alert_history").collect())
+    once = sorted(tuple(r) for r in alert_history(store).collect())
     append_alert_run(store, run2, day2)
-    twice = sorted(tuple(r) for r in store.read("alert_history").collect())
+    twice = sorted(tuple(r) for r in alert_history(store).collect())
     assert once == twice
     assert len(once) == run1.count() + run2.count()
 
