@@ -197,7 +197,7 @@ def _pruned(held_out: DataFrame, rule: list[Condition], plain: dict[str, Column]
 
 
 def training_examples(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
-                      limit: int = TRAINING_DOCUMENTS) -> DataFrame:
+                      limit: int = TRAINING_DOCUMENTS, text: str = "text") -> DataFrame:
     """``row``, ``stats`` and ``quality`` of at most ``limit`` labelled documents.
 
     The ids are chosen by their hash, so reruns use the same documents; their
@@ -208,13 +208,13 @@ def training_examples(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id"
               .orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(limit))
     rows = docs.select(F.struct("*").alias("row")).join(
         F.broadcast(chosen), F.col(f"row.{doc_id}") == F.col("labelled_id"))
-    return with_statistics(rows.select("row.*", F.col("quality").alias("label of quality"))).select(
+    return with_statistics(rows.select("row.*", F.col("quality").alias("label of quality")), text).select(
         "stats", F.col("row")["label of quality"].alias("quality"))
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
     """``row``, ``stats``, ``base_failed``, ``rule`` (the one that rejects, or null) and ``kept``."""
-    learned = learn_rules(training_examples(docs, labels).filter(~base_failed()), features(),
+    learned = learn_rules(training_examples(docs, labels, text=text).filter(~base_failed()), features(),
                           F.col("quality") == 0)
     return (with_statistics(docs, text)
             .withColumn("base_failed", base_failed())
