@@ -91,15 +91,17 @@ class TableStore:
         # Each path is the root of its own table, so folder names give no columns.
         return self.spark.read.option("recursiveFileLookup", True).parquet(*paths) if paths else None
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
+              read_back: bool = True) -> DataFrame | None:
         """Replace table ``name`` with ``df`` and return the stored version.
 
         Reading the stored version cuts the lineage, so later jobs start from
-        the files instead of recomputing the whole chain.
+        the files instead of recomputing the whole chain. Without ``read_back``
+        the files of the new version aren't listed and nothing is returned.
         """
         path = self._new_version(name)
         df.write.partitionBy(*partition_by or []).parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path) if read_back else None
 
     def write_csv(self, df: DataFrame, name: str) -> str:
         """Write a new version of a delimited text table with a header; returns its folder.
