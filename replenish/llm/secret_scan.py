@@ -98,14 +98,18 @@ def starter_findings(spark: SparkSession, n: int = 6000) -> DataFrame:
                                    (F.pmod(F.xxhash64("id", F.lit(8)), F.lit(4)) + 1).cast("int")), quote)
     syllables = F.concat(*[pick(10 + k, ["tion", "ver", "ment", "the", "lich", "ando", "re", "ing", "ou", "sch"])
                            for k in range(8)])
+    word = F.left(syllables, pick(19, [16, 17, 18, 20, 24]))
     number = F.lpad(F.abs(F.xxhash64("id")).cast("string"), 19, "4")
     harmless = F.element_at(F.array(
-        F.concat(syllables, pick(20, ["", ",", "."])), F.concat(F.initcap(syllables), F.lit("_"), syllables),
+        F.concat(word, pick(20, ["", ",", "."])), F.concat(F.initcap(syllables), F.lit("_"), syllables),
         F.left(number, F.lit(16)), number,
         F.concat(pick(21, ["commit ", "sha256 ", "md5: ", "etag = ", "build ", "checksum: "]), h(1), F.left(h(2), F.lit(8))),
         F.concat(pick(22, ["https://example.com/", "/usr/share/", "./src/"]), syllables, F.lit("/"), syllables, F.lit(".html")),
-        F.concat(pick(23, ["order ", "uuid ", "invoice: "]), F.left(h(1), F.lit(8)), F.lit("-"), F.left(h(2), F.lit(12)))),
-        (F.pmod(F.xxhash64("id", F.lit(9)), F.lit(7)) + 1).cast("int"))
+        F.concat(pick(23, ["order ", "uuid ", "invoice: "]), F.left(h(1), F.lit(8)), F.lit("-"), F.left(h(2), F.lit(12))),
+        F.concat(F.upper(word), pick(24, ["", "!", "."])), F.concat(F.initcap(word), pick(24, ["", "!", "."]))),
+        (F.pmod(F.xxhash64("id", F.lit(9)), F.lit(9)) + 1).cast("int"))
+    # Plain text speaks of passwords too, and other tokens can stand behind a real key.
+    harmless = F.concat(pick(25, ["", "", "", "the password of ", "a token and ", "secret\" "]), harmless)
     rows = spark.range(n).withColumn("secret", F.pmod(F.xxhash64("id", F.lit(0)), F.lit(2)).cast("int"))
     return rows.select("secret", F.concat_ws(
         " ", fill, F.when(F.col("secret") == 1, secret).otherwise(harmless), F.lit("and so on")).alias("text"))

@@ -47,13 +47,14 @@ def test_secrets_are_taken_out_and_plain_text_stays(spark):
     # Made-up credentials.
     key = "".join(random.Random(3).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=40))
     texts = [f"the api_key = {key} is set", "see docs/internationalization/configuration for an ordinary explanation",
-             None, "", f"password: {key}\npassword: {key}"]
+             None, "", f"password: {key}\npassword: {key}", "STOP THE UNBELIEVABLETHINGS!! NOW. Verschlechterungen come",
+             "the password is in 4785380592391139 as agreed"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     got = {x.doc_id: x.text for x in secret_scan.redact(docs).collect()}
     assert len(got) == len(texts)
     assert key not in got[0] and got[0].startswith("the api_key") and got[0].endswith("is set")
     assert key not in got[4]
-    assert [got[i] for i in (1, 2, 3)] == texts[1:4]
+    assert [got[i] for i in (1, 2, 3, 5, 6)] == [*texts[1:4], *texts[5:]]
 
 
 def test_warc_records_refer_to_their_response(spark):
