@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replenish.functions.numbers import squared
-from replenish.functions import round_ratio, sample_stddev
+from replenish.functions import parse_whole_number, round_ratio, sample_stddev
 from replenish.operators.demand import sunday_on_or_before
 from replenish.operators.facts import SKU
 
@@ -220,6 +220,26 @@ def adjusted_forecast(forecast: DataFrame, regions_under_alert: DataFrame,
         scaled("demand_base"), scaled("demand_conservative"), scaled("demand_stress"))
 
 
+def headcount_adjusted_forecast(forecast: DataFrame, headcount: DataFrame) -> DataFrame:
+    """Scale each region's forecast by its planned over its current headcount.
+
+    ``headcount`` has one row per region. A region without a plan, or with a
+    figure that is no whole number above 0, keeps its forecast; ``factor`` is
+    then 1. Products are rounded to 1 place from exact figures.
+    """
+    now, planned = (parse_whole_number(F.col(c)) for c in ("current_employees", "planned_employees"))
+    change = headcount.select("region_code", now.alias("now"), planned.alias("planned")).filter("now > 0 and planned > 0")
+    now, planned = (F.coalesce(c, F.lit(1).cast("bigint")) for c in ("now", "planned"))
+
+    def scaled(c: str) -> Column:
+        tenths = (F.col(c).cast("decimal(18,1)") * 10).cast("decimal(18,0)")
+        return round_ratio(tenths * planned, now * 10, 1).cast("double").alias(c)
+
+    return forecast.join(change, "region_code", "left").select(
+        "week", *SKU, (planned / now).alias("factor"),
+        scaled("demand_base"), scaled("demand_conservative"), scaled("demand_stress"))
+
+
 def scenario_totals(forecast: DataFrame) -> DataFrame:
     """Total forecast units of each scenario per horizon week and per month.
 

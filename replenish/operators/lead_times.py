@@ -21,8 +21,8 @@ _LEAD_DECIMAL = "decimal(24,4)"
 _LEAD_SCALE = 10_000
 
 
-def lead_time_moments(lead_times: DataFrame) -> DataFrame:
-    """Count, sum and sum of squares of the usable quotes per pair.
+def lead_time_moments(lead_times: DataFrame, keys: list[str] = LEAD_KEY) -> DataFrame:
+    """Count, sum and sum of squares of the usable quotes per ``keys``.
 
     ``sum_scaled`` is the sum times 10^4 as a whole number, for exact
     rounding of the mean.
@@ -30,13 +30,13 @@ def lead_time_moments(lead_times: DataFrame) -> DataFrame:
     x = parse_plain_decimal(F.col("lead_time_days"), _LEAD_DECIMAL)
     return (lead_times.filter(F.col("lead_time_days") != "")
             .withColumn("x", x)
-            .groupBy(*LEAD_KEY)
+            .groupBy(*keys)
             .agg(F.count("x").alias("quotes"),
                  F.sum("x").alias("lead_sum"),
                  F.sum(F.col("x") * F.col("x")).alias("lead_sum_sq")))
 
 
-def lead_time_summary(moments: DataFrame) -> DataFrame:
+def lead_time_summary(moments: DataFrame, keys: list[str] = LEAD_KEY) -> DataFrame:
     """Mean and sample deviation of quoted days from the moments.
 
     The moments stay on the result for consumers that need exact figures
@@ -45,7 +45,7 @@ def lead_time_summary(moments: DataFrame) -> DataFrame:
     n = F.col("quotes")
     mean = F.when(n > 0, F.col("lead_sum").cast("double") / n.cast("double"))
     return moments.select(
-        *LEAD_KEY, "quotes",
+        *keys, "quotes",
         mean.alias("avg_lead_time_days"),
         sample_stddev(n, F.col("lead_sum"), F.col("lead_sum_sq")).alias("stddev_lead_time_days"),
         "lead_sum", "lead_sum_sq",
@@ -62,6 +62,12 @@ def lead_time_stats(lead_times: DataFrame) -> DataFrame:
     return lead_time_summary(lead_time_moments(lead_times))
 
 
+def lead_time_by_supplier(lead_times: DataFrame) -> DataFrame:
+    """``lead_time_stats`` for each supplier of a region and item."""
+    keys = ["supplier", *LEAD_KEY]
+    return lead_time_summary(lead_time_moments(lead_times, keys), keys).select("supplier", *LEAD_TIME_COLUMNS)
+
+
 def valid_quotes(lead_times: DataFrame, as_of: dt.date) -> DataFrame:
     """Quotes whose validity window contains ``as_of``.
 

@@ -120,16 +120,10 @@ def plan_inputs(forecast: DataFrame, current: DataFrame, policy: DataFrame) -> D
         F.coalesce(F.col("safety_stock_95"), F.lit(0.0)).alias("safety_stock_95"))
 
 
-def purchase_plan(forecast: DataFrame, current: DataFrame, policy: DataFrame,
+def unranked_plan(forecast: DataFrame, current: DataFrame, policy: DataFrame,
                   low_factor: float = 1.5) -> DataFrame:
-    """Purchase quantities, priority and global criticality rank per SKU.
-
-    The rank orders by stock on hand ascending, then unrounded annual base
-    demand descending; ties share a rank. It is computed by range
-    partitioning (``global_rank``), never on a single partition.
-    """
-    base = plan_inputs(forecast, current, policy)
-    plan = base.select(
+    """Purchase quantities and priority per SKU, for reports that don't read the rank."""
+    return plan_inputs(forecast, current, policy).select(
         *SKU, "on_hand", "reorder_point", "safety_stock_95",
         F.round("annual_base", 0).cast("double").alias("annual_demand_base"),
         F.round("annual_stress", 0).cast("double").alias("annual_demand_stress"),
@@ -140,6 +134,17 @@ def purchase_plan(forecast: DataFrame, current: DataFrame, policy: DataFrame,
         purchase_priority(F.col("on_hand"), F.col("reorder_point"), low_factor).alias("priority"),
         "annual_base",
     )
+
+
+def purchase_plan(forecast: DataFrame, current: DataFrame, policy: DataFrame,
+                  low_factor: float = 1.5) -> DataFrame:
+    """Purchase quantities, priority and global criticality rank per SKU.
+
+    The rank orders by stock on hand ascending, then unrounded annual base
+    demand descending; ties share a rank. It is computed by range
+    partitioning (``global_rank``), never on a single partition.
+    """
+    plan = unranked_plan(forecast, current, policy, low_factor)
     ranked = global_rank(plan, [F.col("on_hand").asc(), F.col("annual_base").desc()],
                          ["on_hand", "annual_base"], "criticality_rank")
     return ranked.select(*PLAN_COLUMNS)

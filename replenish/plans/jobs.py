@@ -24,7 +24,9 @@ from replenish.operators import (
     dimensions,
     forecast,
     lead_times,
+    movements,
     policy,
+    purchasing,
     quality,
     reports,
     stock,
@@ -34,6 +36,7 @@ from replenish.operators.lead_times import LEAD_TIME_COLUMNS
 from replenish.operators.ranking import checkpoint
 from replenish.plans.marts import Marts
 from replenish.sources import FEED_NAMES, TableStore
+from replenish.sources.feeds import blank_feed, read_feed_csv
 
 
 def _store(spark: SparkSession, source_dir: str, store: TableStore | None) -> TableStore:
@@ -73,6 +76,18 @@ def load_raw_feeds(spark: SparkSession, source_dir: str, store: TableStore | Non
     return row_counts(stored, "table_name", "rows_loaded")
 
 
+def load_csv_feeds(spark: SparkSession, paths: dict[str, str], store: TableStore) -> DataFrame:
+    """Load delimited feed files, blank missing values and replace each loaded table.
+
+    ``paths`` gives the file or folder of each feed. Returns every loaded row as
+    ``table_name`` and ``fields``, its values in column order.
+    """
+    loaded = {name: store.write(blank_feed(read_feed_csv(spark, path, name)), f"delivered/{name}")
+              for name, path in paths.items()}
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("table_name"), F.array(*df.columns).alias("fields")) for name, df in loaded.items()])
+
+
 # Cleaning.
 
 def clean_issues(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -219,6 +234,28 @@ def lead_time_valid_stats(spark: SparkSession, source_dir: str,
     return lead_times.lead_time_valid_stats(quotes, config.as_of).select(*LEAD_TIME_COLUMNS)
 
 
+def lead_time_by_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lead-time statistics per supplier, region and item."""
+    return lead_times.lead_time_by_supplier(Marts(spark, source_dir).lead_time_quotes)
+
+
+def inventory_weekly_position(spark: SparkSession, source_dir: str, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Opening stock per SKU and week from counts and movements, and its drift at recounts."""
+    m = Marts(spark, source_dir)
+    return movements.inventory_weekly_position(m.inventory_fact, m.ledger, config.history_start, config.history_end)
+
+
+def size_exchanges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which sizes are returned and which are issued next."""
+    return movements.size_exchanges(Marts(spark, source_dir).ledger)
+
+
+def item_spelling_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item spellings of the feeds, the garment they mean, and the units issued under each."""
+    m = Marts(spark, source_dir)
+    return movements.item_spelling_map(m.issues, m.returns, m.snapshots, m.clean_issues)
+
+
 # Demand and KPIs.
 
 def demand_history(spark: SparkSession, source_dir: str,
@@ -365,6 +402,12 @@ def adjusted_forecast(spark: SparkSession, source_dir: str,
     return forecast.adjusted_forecast(m.forecast, flagged, config.quality_margin)
 
 
+def headcount_adjusted_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast scaled by each region's planned change in headcount."""
+    m = Marts(spark, source_dir)
+    return forecast.headcount_adjusted_forecast(m.forecast, m.feed("headcount_plan"))
+
+
 def scenario_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scenario units per horizon week and month."""
     return forecast.scenario_totals(Marts(spark, source_dir).forecast)
@@ -414,13 +457,13 @@ def purchase_plan(spark: SparkSession, source_dir: str,
 def plan_method_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purchase quantities per SKU under the mean, percentile and zero-filled forecasts."""
     m = Marts(spark, source_dir)
-    return policy.plan_method_comparison(m.plan, m.forecast, m.percentile_forecast,
+    return policy.plan_method_comparison(m.unranked_plan, m.forecast, m.percentile_forecast,
                                          m.zero_filled_forecast)
 
 
 def priority_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """SKUs and units to buy per priority band with a total."""
-    return reports.priority_summary(Marts(spark, source_dir).plan)
+    return reports.priority_summary(Marts(spark, source_dir).unranked_plan)
 
 
 def top_critical_skus(spark: SparkSession, source_dir: str,
@@ -436,13 +479,13 @@ def plan_by_demand(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def transfer_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Healthy regions that could transfer stock to short SKUs."""
-    return policy.transfer_candidates(Marts(spark, source_dir).plan)
+    return policy.transfer_candidates(Marts(spark, source_dir).unranked_plan)
 
 
 def projected_stockout_week(spark: SparkSession, source_dir: str) -> DataFrame:
     """First horizon week in which forecast demand exhausts stock on hand."""
     m = Marts(spark, source_dir)
-    return policy.projected_stockout_week(m.plan, m.forecast)
+    return policy.projected_stockout_week(m.unranked_plan, m.forecast)
 
 
 def executive_export(spark: SparkSession, source_dir: str,
@@ -453,6 +496,25 @@ def executive_export(spark: SparkSession, source_dir: str,
     return df
 
 
+def purchase_schedule(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Units that must arrive per SKU and week of the plan and when to order them, stored."""
+    m = _with_stored_ledger(Marts(spark, source_dir))
+    return _publish(purchasing.purchase_schedule(m.unranked_plan, m.forecast, m.policy), spark, source_dir, store,
+                    "purchase_schedule")
+
+
+def purchase_spend(spark: SparkSession, source_dir: str, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Spend of the plan per region and item in both scenarios, with a total."""
+    m = Marts(spark, source_dir, config)
+    return purchasing.purchase_spend(m.unranked_plan, m.feed("unit_costs"), config.as_of)
+
+
+def transfer_plan(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Units that regions with surplus stock send to short regions, stored."""
+    m = _with_stored_ledger(Marts(spark, source_dir))
+    return _publish(purchasing.transfer_plan(m.plan), spark, source_dir, store, "transfer_plan")
+
+
 # Alerts.
 
 def daily_alerts(spark: SparkSession, source_dir: str, store: TableStore | None = None,
@@ -465,7 +527,7 @@ def daily_alerts(spark: SparkSession, source_dir: str, store: TableStore | None
 def scorecards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Executive scorecards: units to buy, SKUs at risk, P1 alerts."""
     m = _with_stored_ledger(Marts(spark, source_dir))
-    return reports.scorecards(m.plan, m.alerts())
+    return reports.scorecards(m.unranked_plan, m.alerts())
 
 
 def drift_weeks(spark: SparkSession, source_dir: str, config: PlanConfig = DEFAULT_CONFIG,

@@ -194,6 +194,12 @@ class Marts:
         return policy.purchase_plan(self.forecast, self.current_stock, self.policy,
                                     self.config.low_stock_factor)
 
+    @cached_property
+    def unranked_plan(self) -> DataFrame:
+        """The plan without its rank, which takes a sort of all SKUs."""
+        return policy.unranked_plan(self.forecast, self.current_stock, self.policy,
+                                    self.config.low_stock_factor)
+
     # Alerts.
     def alerts(self, as_of: dt.date | None = None) -> DataFrame:
         c = self.config

@@ -41,6 +41,12 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
 }
 FEED_NAMES = tuple(FEED_SCHEMAS)
 
+#: Tables that planners keep by hand; they are read where a job needs them.
+PLANNING_SCHEMAS: dict[str, T.StructType] = {
+    "unit_costs": _schema(["cost_id", "item", "size", "unit_cost", "valid_from"], False),
+    "headcount_plan": _schema(["region_code", "current_employees", "planned_employees"], False),
+}
+
 
 def feed_path(source_dir: str, name: str) -> str:
     """Location of a feed's Parquet table inside a source folder."""
@@ -49,7 +55,7 @@ def feed_path(source_dir: str, name: str) -> str:
 
 def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw feed from Parquet with its declared schema."""
-    schema = FEED_SCHEMAS[name]
+    schema = (FEED_SCHEMAS | PLANNING_SCHEMAS)[name]
     df = spark.read.schema(schema).parquet(feed_path(source_dir, name))
     return df.select(*schema.fieldNames())
 
@@ -57,13 +63,15 @@ def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def read_feed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one raw feed from delimited text with a header, as declared strings.
 
-    Quoted fields may contain the delimiter; an empty field reads as NULL
-    and is blanked later like any other missing value.
+    Such files carry no ``loaded_at``. Quoted fields may contain delimiters,
+    doubled quotes and line breaks; an empty field reads as NULL and is blanked
+    later like any other missing value.
     """
-    schema = FEED_SCHEMAS[name]
-    return (spark.read.schema(schema)
+    columns = [f for f in FEED_SCHEMAS[name].fields if f.name != "loaded_at"]
+    return (spark.read.schema(T.StructType(columns))
             .option("header", True).option("escape", '"').option("enforceSchema", False)
-            .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+            .option("multiLine", True).option("lineSep", "\n")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
 
