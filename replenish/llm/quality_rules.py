@@ -6,8 +6,8 @@ conjunction of thresholds that covers bad documents, prunes it on held-out
 examples, removes what it covers and goes on with the rest. The result is an
 ordered list of readable rules and becomes one conditional column expression.
 
-Training reads histograms only: each step is one Spark aggregation that
-returns at most (features x bins x 2) counts, whatever the number of examples.
+Training runs in Spark: each step counts the examples per value of each measure
+and returns only the best threshold, whatever the number of examples.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from replenish.llm.common import checkpoint, evaluated, words
@@ -128,7 +129,7 @@ def _all(rule: tuple[Condition, ...] | list[Condition], columns: dict[str, Colum
 
 
 def learn_rules(examples: DataFrame, columns: dict[str, Column], bad: Column, max_rules: int = 8,
-                max_conditions: int = 3, bins: int = 24, min_precision: float = 0.8) -> DecisionList:
+                max_conditions: int = 3, min_precision: float = 0.8) -> DecisionList:
     """Learn which documents to reject from ``examples``, where ``bad`` marks them.
 
     Two thirds of the examples grow the rules and one third prunes them. A
@@ -141,17 +142,13 @@ def learn_rules(examples: DataFrame, columns: dict[str, Column], bad: Column, ma
         bad.cast("boolean").alias("bad"), *[c.alias(n) for n, c in columns.items()])
         .filter("bad is not null")
         .withColumn("growing", F.pmod(F.xxhash64(*names), F.lit(3)) > 0))
-    quantiles = [i / bins for i in range(1, bins)]
-    cuts = dict(zip(names, (sorted(set(q)) for q in rows.approxQuantile(names, quantiles, 0.001))))
     plain = {n: F.col(n) for n in names}
-    bin_of = F.array(*[sum((F.col(n) > t).cast("int") for t in cuts[n]) + F.lit(0) for n in names])
-    rows = rows.withColumn("bins", bin_of)
 
     left, rules = rows, []
     while len(rules) < max_rules:
         rule: list[Condition] = []
         while len(rule) < max_conditions:
-            best = _best_condition(left.filter("growing").filter(_all(rule, plain)), names, cuts)
+            best = _best_condition(left.filter("growing").filter(_all(rule, plain)), names)
             if best is None:
                 break
             rule.append(best)
@@ -163,23 +160,29 @@ def learn_rules(examples: DataFrame, columns: dict[str, Column], bad: Column, ma
     return DecisionList(tuple(rules))
 
 
-def _best_condition(rows: DataFrame, names: list[str], cuts: dict[str, list[float]]) -> Condition | None:
-    """The threshold with the largest information gain over the bad rows that it keeps."""
-    counts = {(r["f"], r["bin"], r["bad"]): r["n"] for r in (
-        rows.select("bad", F.posexplode("bins").alias("f", "bin"))
-        .groupBy("f", "bin", "bad").agg(F.count("*").alias("n")).collect())}
-    total = [sum(n for (f, _, b), n in counts.items() if f == 0 and b is bad) for bad in (True, False)]
-    if not total[0] or not total[1]:
+def _best_condition(rows: DataFrame, names: list[str]) -> Condition | None:
+    """The threshold with the largest information gain over the bad rows that it keeps.
+
+    Thresholds lie halfway between neighbouring values of the rows, so that
+    a text between the good and the bad ones is judged like the nearer.
+    """
+    bad, good = rows.agg(F.count_if("bad"), F.count_if(~F.col("bad"))).first()
+    if not bad or not good:
         return None
-    before, best, gain = math.log2(total[0] / sum(total)), None, 1e-9
-    for f, name in enumerate(names):
-        low = [0, 0]
-        for k, cut in enumerate(cuts[name]):
-            low = [low[0] + counts.get((f, k, True), 0), low[1] + counts.get((f, k, False), 0)]
-            for above, (p, n) in ((False, low), (True, [total[0] - low[0], total[1] - low[1]])):
-                if p and (g := p * (math.log2(p / (p + n)) - before)) > gain:
-                    best, gain = Condition(name, above, cut), g
-    return best
+    values = (rows.select("bad", F.posexplode(F.array(*names)).alias("f", "value")).groupBy("f", "value")
+              .agg(F.count_if("bad").alias("p"), F.count_if(~F.col("bad")).alias("n")))
+    order = W.partitionBy("f").orderBy("value")
+    up_to = order.rowsBetween(W.unboundedPreceding, 0)
+    cuts = values.select("f", "value", F.lead("value").over(order).alias("next"),
+                         F.sum("p").over(up_to).alias("p"), F.sum("n").over(up_to).alias("n")).filter("next is not null")
+    half = (F.col("value") + F.col("next")) / 2
+    sides = cuts.select("f", F.when(half < F.col("next"), half).otherwise(F.col("value")).alias("cut"), F.inline(F.array(
+        F.struct(F.lit(False).alias("above"), "p", "n"),
+        F.struct(F.lit(True).alias("above"), (bad - F.col("p")).alias("p"), (good - F.col("n")).alias("n")))))
+    gain = F.col("p") * (F.log2(F.col("p") / (F.col("p") + F.col("n"))) - math.log2(bad / (bad + good)))
+    best = (sides.filter("p > 0").withColumn("gain", gain).filter("gain > 1e-9")
+            .orderBy(F.desc("gain"), "f", "cut", "above").first())
+    return Condition(names[best["f"]], best["above"], best["cut"]) if best else None
 
 
 def _pruned(held_out: DataFrame, rule: list[Condition], plain: dict[str, Column],

@@ -88,3 +88,15 @@ def test_rules_learned_from_labels_judge_held_out_texts(spark):
     judged = quality_rules.quality_verdicts(docs, labels, "body").selectExpr("row.*", "kept").filter("doc_id >= 400").collect()
     assert len(judged) == 400
     assert sum(x.good == x.kept for x in judged) >= 380
+
+
+def test_one_symbol_in_a_long_clean_text_is_no_reason_to_reject(spark):
+    r = random.Random(6)
+    word = lambda: "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=r.randrange(2, 9)))
+    texts = [(i, " ".join(word() if i % 10 or k % 3 else "#" for k in range(90)), int(i % 10 > 0)) for i in range(600)]
+    clean = " ".join(word() for _ in range(200))
+    docs = spark.createDataFrame([t[:2] for t in texts] + [(600, clean + " R&D"), (601, clean + " 50%")],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, ok) for i, _, ok in texts], "doc_id long, quality int")
+    kept = {x.doc_id: x.kept for x in quality_rules.quality_verdicts(docs, labels).select("row.doc_id", "kept").collect()}
+    assert kept == {i: bool(ok) for i, _, ok in texts} | {600: True, 601: True}
