@@ -1,7 +1,9 @@
-"""Secret scan: find long tokens, and let a random forest remove the false positives.
+"""Secret scan: find what may be a secret, and let a random forest remove the false positives.
 
-Candidates are runs of 16 or more characters that keys are made of. Most are
-harmless: long words, checksums, order numbers, paths. A random forest, trained
+Candidates are runs of 16 or more characters that keys are made of, values of
+any length and characters behind a word that announces a secret, and passwords
+inside URLs. Most are harmless: long words, checksums, order numbers, paths,
+words that tell about a password. A random forest, trained
 on labelled findings, decides by the candidate's length and mix of characters,
 by how much of it consists of dictionary words, and by the path and words around
 it.
@@ -21,6 +23,10 @@ CANDIDATE = r"[A-Za-z0-9+/=_\-]{16,}"
 #: Words that announce a secret, and words that announce other long tokens.
 SECRET_WORDS = r"(?i)token|secret|passw|pwd|api.?key|access.?key|private|credential|bearer|auth"
 OTHER_WORDS = r"(?i)commit|sha\d|md5|hash|checksum|digest|etag|uuid|guid|order|invoice|build|revision|version"
+#: A value behind an announcing word with = or :, up to a quote or blank, in the last word of a text.
+ASSIGNED = (rf"""(?:{SECRET_WORDS})[\w.\-]*["'\])]*\s*[=:][=:>]*\s*["']?"""
+            r"""([^\s"']*[^\s"',;.)\]}])(?!\S*\s)""")
+URL_PASSWORD = r"://[^\s:/?#@]*:([^\s/?#]+)@"
 #: Documents in which a word must occur to count as a dictionary word.
 DICTIONARY_DOCUMENTS = 3
 FEATURES = ["length", "transitions", "digits", "upper", "distinct_chars", "dictionary", "in_path",
@@ -30,15 +36,28 @@ MARK = "[secret removed]"
 
 def candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     """One row per candidate: ``row`` (all columns of ``docs``), ``place`` (its word's number), ``candidate``,
-    ``word`` (the word it stands in) and ``before`` (the three words before)."""
+    ``word`` (the word it stands in), ``before`` (the three words before) and ``context`` (what leads to it)."""
     split = evaluated(docs.select(F.struct("*").alias("row")), ["row"], w=words(F.col("row")[text]))
+    # An = or : is in the word itself or ends the word before.
+    sign = lambda x: x.contains("=") | x.contains(":")
     found = F.filter(F.transform("w", lambda x, i: F.when(
-        (F.length(x) >= 16) & x.rlike(CANDIDATE), i)), lambda i: i.isNotNull())
+        ((F.length(x) >= 16) & x.rlike(CANDIDATE)) | sign(x) | sign(F.coalesce(F.get("w", i - 1), F.lit(""))), i)),
+        lambda i: i.isNotNull())
     at = split.select("row", "w", F.explode(found).alias("place"))
     near = evaluated(at, ["row", "place"], word=F.get("w", F.col("place")), before=F.array_join(F.slice(
         "w", F.greatest(F.col("place") - 2, F.lit(1)), F.least(F.col("place"), F.lit(3))), " "))
-    return near.select("row", "place", "word", "before",
-                       F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))).alias("candidate"))
+    every = lambda c, pattern, group: F.regexp_extract_all(c, F.lit(pattern), F.lit(group))
+    said = F.concat_ws(" ", "before", "word")
+    # The whole match ends with the value (and in a URL with @), so what is before the value leads to it.
+    led = lambda c, pattern, end: F.zip_with(every(c, pattern, 0), every(c, pattern, 1), lambda m, v: F.struct(
+        v.alias("candidate"), F.concat_ws(" ", "before", F.left(m, F.length(m) - F.length(v) - end)).alias("context")))
+    long = evaluated(near, ["row", "place", "word", "before"], long=every(F.col("word"), CANDIDATE, 0),
+                     led=F.concat(led(said, ASSIGNED, 0), led(F.col("word"), URL_PASSWORD, 1)))
+    both = F.concat(
+        F.transform("long", lambda c: F.struct(c.alias("candidate"), F.concat_ws(
+            " ", "before", F.split_part("word", c, F.lit(1))).alias("context"))),
+        F.filter("led", lambda x: ~F.array_contains("long", x["candidate"])))
+    return long.select("row", "place", "word", "before", F.inline(both))
 
 
 def _parts(candidate: Column) -> Column:
@@ -60,7 +79,7 @@ def with_features(found: DataFrame, known_words: DataFrame) -> DataFrame:
     covered = (found.select("candidate").distinct().withColumn("word", F.explode(_parts(c)))
                .join(known_words, "word").groupBy("candidate").agg(F.sum(F.length("word")).alias("covered")))
     share = lambda pattern: F.regexp_count(c, F.lit(pattern)) / F.length(c)
-    context = F.concat_ws(" ", "before", F.split_part(F.col("word"), c, F.lit(1)))
+    context = F.col("context")
     return found.join(covered, "candidate", "left").select(
         found["*"], F.length(c).cast("double").alias("length"),
         share(r"[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|\d(?=\D)").alias("transitions"),
@@ -80,11 +99,12 @@ def train(labelled: DataFrame, seed: int = 7) -> PipelineModel:
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows)
 
 
-def starter_findings(spark: SparkSession, n: int = 6000) -> DataFrame:
+def starter_findings(spark: SparkSession, n: int = 9000) -> DataFrame:
     """Labelled findings to start with, until a team has reviewed its own: ``text`` and ``secret``.
 
     All are made up from hashes of row numbers: keys of common shapes behind
-    words that announce them or none, and harmless tokens of several kinds.
+    words that announce them or none, harmless tokens of several kinds, and in
+    every third row a password or a harmless word behind an announcing word or in a URL.
     """
     h = lambda k: F.md5(F.concat_ws("-", "id", F.lit(k)))
     pick = lambda k, options: F.element_at(F.array(*map(F.lit, options)), (
@@ -110,6 +130,24 @@ def starter_findings(spark: SparkSession, n: int = 6000) -> DataFrame:
         (F.pmod(F.xxhash64("id", F.lit(9)), F.lit(9)) + 1).cast("int"))
     # Plain text speaks of passwords too, and other tokens can stand behind a real key.
     harmless = F.concat(pick(25, ["", "", "", "the password of ", "a token and ", "secret\" "]), harmless)
+    # Passwords: a word with digits, with signs too, or random characters; else words and blanks to be filled in.
+    name = pick(30, ["hunter", "Summer", "dragon", "Tr0ub4dor", "s3cret", "monkey", "adm1n", "Pa55w0rd", "blue", "qwerty"])
+    digits = F.pmod(F.xxhash64("id", F.lit(31)), F.lit(10_000)).cast("string")
+    password = F.element_at(F.array(
+        F.concat(name, digits), F.concat(name, pick(32, ["&", "!", "#", "_", "$", "%"]), digits),
+        F.concat(F.left(base64, pick(33, [6, 8, 10, 12])), digits), F.concat(F.left(h(1), F.lit(7)), pick(34, ["!", "x", "?", "*"]))),
+        (F.pmod(F.xxhash64("id", F.lit(35)), F.lit(4)) + 1).cast("int"))
+    plain = pick(36, ["required", "the", "string", "None", "null", "a", "see", "your", "is", "please", "changed", "Optional",
+                      "****", "${PASSWORD}", "<password>", "it", "forgotten", "must", "and", "for", "str", "true", "password"])
+    announced = F.concat(pick(37, ["password", "pwd", "passwd", "Password", "token", "secret", "db_password", "auth"]),
+                         pick(38, [": ", "=", " = ", ":"]))
+    url = F.concat(pick(39, ["postgres", "https", "mysql", "ftp", "redis", "amqp"]), F.lit("://"), pick(40, ["app", "root", "user", ""]), F.lit(":"))
+    in_url = F.pmod(F.xxhash64("id", F.lit(41)), F.lit(3)) == 0
+    short = lambda value, blank: F.when(in_url, F.concat(url, blank, F.lit("@db.example.com/x"))).otherwise(
+        F.concat(announced, quote, value, quote))
+    third = F.pmod("id", F.lit(3)) == 0
+    secret = F.when(third, short(password, password)).otherwise(secret)
+    harmless = F.when(third, short(plain, pick(42, ["****", "${PASSWORD}", "<password>", "password", "$PASS", "{}"]))).otherwise(harmless)
     rows = spark.range(n).withColumn("secret", F.pmod(F.xxhash64("id", F.lit(0)), F.lit(2)).cast("int"))
     return rows.select("secret", F.concat_ws(
         " ", fill, F.when(F.col("secret") == 1, secret).otherwise(harmless), F.lit("and so on")).alias("text"))
@@ -124,24 +162,40 @@ def findings(docs: DataFrame, labelled: DataFrame | None = None, text: str = "te
     """
     spark = docs.sparkSession
     found = checkpoint(candidates(docs, text))
-    known = checkpoint(dictionary(docs, found, text))
     examples = candidates(starter_findings(spark) if labelled is None else labelled)
+    known = checkpoint(dictionary(docs, found.select("candidate").union(examples.select("candidate")), text))
     forest = train(with_features(examples, known).withColumn("secret", F.col("row.secret")))
     judged = forest.transform(with_features(found, known))
     return judged.select(*found.columns, *FEATURES, (F.col("prediction") == 1).alias("secret"))
 
 
+def _pattern(secret: Column) -> Column:
+    """A regular expression for the places where a secret is taken out.
+
+    Long ones are taken out everywhere, and short ones with letters and digits
+    wherever they stand alone. Others may also be plain words or numbers of
+    the text and are taken out only behind = or :.
+    """
+    quoted = F.concat(F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    end = F.lit(r"(?![\p{L}\p{N}])")
+    return (F.when(F.length(secret) >= 16, quoted)
+            .when(secret.rlike(r"\p{L}") & secret.rlike(r"\d"), F.concat(F.lit(r"(?<![\p{L}\p{N}])"), quoted, end))
+            .otherwise(F.concat(quoted, F.lit(r"""(?<=[=:>]\s{0,99}["']?"""), quoted, F.lit(")"), end)))
+
+
 def redact(docs: DataFrame, labelled: DataFrame | None = None, text: str = "text") -> DataFrame:
     """``docs`` with MARK in place of every secret; ``n_chars``, if there, follows the text.
 
     Findings are matched by a hash of the text, so ids may be null or repeated.
     """
     key = F.xxhash64(F.col("row")[text])
+    longest_first = F.reverse(F.array_sort(F.collect_set(F.struct(F.length("candidate").alias("n"), "candidate"))))
     secrets = checkpoint(findings(docs.select(text), labelled, text).filter("secret").groupBy(
-        key.alias("text_hash")).agg(F.sort_array(F.collect_set("candidate"), asc=False).alias("secrets")))
+        key.alias("text_hash")).agg(longest_first.alias("secrets")))
     marked = docs.select(F.struct("*").alias("row")).join(lookup(secrets), key == F.col("text_hash"), "left")
-    clean = F.aggregate(F.coalesce("secrets", F.array().cast("array<string>")), F.col("row")[text],
-                        lambda t, s: F.replace(t, s, F.lit(MARK)))
+    any_secret = F.array_join(F.transform("secrets", lambda s: _pattern(s["candidate"])), "|")
+    clean = F.when(F.col("secrets").isNull(), F.col("row")[text]).otherwise(
+        F.regexp_replace(F.col("row")[text], any_secret, F.lit(MARK)))
     out = evaluated(marked, ["row"], clean=clean)
     new = {text: F.col("clean"), "n_chars": F.length("clean").cast("long")}
     return out.select(*[F.when(F.col("clean").isNotNull(), new[c]).otherwise(F.col("row")[c]).alias(c) if c in new

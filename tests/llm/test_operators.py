@@ -57,6 +57,21 @@ def test_secrets_are_taken_out_and_plain_text_stays(spark):
     assert [got[i] for i in (1, 2, 3, 5, 6)] == [*texts[1:4], *texts[5:]]
 
 
+def test_short_passwords_are_taken_out(spark):
+    # Made-up credentials.
+    texts = ["password: hunter2 is what hunter23 and hunter2 use", "set pwd = Tr0ub4dor&3 first", "at postgres://app:s3cret@db/x now",
+             """{"user": "x", "db_password":"k9!fLq2", "n": 1}""", "the password: required, the token: a string",
+             "see http://host:8080/path and note: nothing else", "password:\n  Summer2019! and more",
+             "password = abcdefgh12345678&ijkl!mnop9 here"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {x.doc_id: x.text for x in secret_scan.redact(docs).collect()}
+    m = secret_scan.MARK
+    assert got == dict(enumerate([
+        f"password: {m} is what hunter23 and {m} use", f"set pwd = {m} first", f"at postgres://app:{m}@db/x now",
+        f"""{{"user": "x", "db_password":"{m}", "n": 1}}""", texts[4], texts[5], f"password:\n  {m} and more",
+        f"password = {m} here"]))
+
+
 def test_warc_records_refer_to_their_response(spark):
     page = ("<html><head><title>A &amp; B</title></head><body><p>One</p><script>no</script><p>Two"
             "<a href='/next'>x</a></p></body></html>")
