@@ -11,6 +11,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from replenish.llm import bpe, mixing, quality_rules, secret_scan, simhash
 from replenish.llm.common import checkpoint, lookup, read_table
@@ -23,9 +24,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and those without an id."""
-    copies = checkpoint(simhash.near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(lookup(copies), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each near-duplicate group: that with the smallest id, or any if none has one.
+
+    Rows are told apart by a number that is stored with them, so ids may be null or repeated.
+    """
+    rows = checkpoint(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
+    order = F.struct(F.col("row.doc_id").isNull().alias("without_id"), "row.doc_id", "number")
+    grouped = simhash.near_duplicates(rows.select(order.alias("doc_id"), "row.text"))
+    copies = checkpoint(grouped.filter("doc_id.number <> component_id.number").select("doc_id.number"))
+    return rows.join(lookup(copies), "number", "left_anti").select("row.*")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
