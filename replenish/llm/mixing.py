@@ -32,7 +32,7 @@ def _source_key(source: Column) -> Column:
 
 
 def _place(doc_id: Column, text: Column, seed: int) -> Column:
-    """A document's place in its source's shuffled queue; repeated rows share theirs."""
+    """A document's place in its source's shuffled queue; repeated rows have the same."""
     return F.xxhash64(F.lit(seed), doc_id, text)
 
 
@@ -94,33 +94,46 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, share: float = 1.5, m
     ``row`` holds all columns of ``docs``; ``size`` is the text's words (0 if
     null); ``uses`` is 0 to ``most_uses``. ``weights`` has ``source_key``
     and ``weight``; without it the sources weigh 3, 1, 2 in turn. A null source
-    is a source of its own, the last. Rows that repeat both id and text share a
-    place in the queue and are used alike. Reruns over the same rows agree.
+    is a source of its own, the last. Rows that repeat both id and text stand
+    one behind the other in the queue, and the mix may end between them. Reruns
+    over the same rows agree.
     """
     r = F.col("row")
     sized = docs.select(F.struct("*").alias("row")).select(
         "row", _source_key(r[source]).alias("source_key"),
         _place(r[doc_id], r[text], seed).alias("place"), _size(r[text]).alias("size"))
-    places = checkpoint(sized.groupBy("source_key", "place").agg(F.sum("size").alias("size")))
+    places = checkpoint(sized.groupBy("source_key", "place").agg(F.max("size").alias("size"), F.count("*").alias("n"))
+                        .select("source_key", "place", "size", F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("copy")))
     sources = checkpoint(places.groupBy("source_key").agg(F.sum("size").alias("source_size")))
     targets = checkpoint(source_targets(
         sources, rotating_weights(sources) if weights is None else weights, share, most_uses))
     n_sources = targets.count()
 
-    queued = running_totals(places, ["source_key"], ["place"], "size").join(
+    queued = running_totals(places, ["source_key"], ["place", "copy"], "size").join(
         lookup(targets, n_sources), "source_key").filter("target > 0")
     finish = (F.col("total") + F.col("turn") * F.col("source_size")) / F.col("target")
     entries = (queued.withColumn("turn", F.explode(F.array(*map(F.lit, range(most_uses)))))
-               .select(finish.alias("finish"), "source_key", "turn", "place", "size"))
+               .select(finish.alias("finish"), "source_key", "turn", "place", "copy", "size"))
     budget = targets.agg(F.sum("target")).first()[0] or 0.0
-    taken = running_totals(entries, [], ["finish", "source_key", "turn", "place"], "size").filter(
+    taken = running_totals(entries, [], ["finish", "source_key", "turn", "place", "copy"], "size").filter(
         F.col("total") <= budget)
-    last = checkpoint(taken.groupBy("source_key").agg(F.max(F.struct("turn", "place")).alias("last")))
-    limits = targets.join(last, "source_key", "left")
+    last = checkpoint(taken.groupBy("source_key").agg(F.max(F.struct("turn", "place", "copy")).alias("last")))
+    limits = checkpoint(targets.join(last, "source_key", "left"))
     uses = F.when(F.col("last").isNull() | (F.col("target") <= 0), 0).otherwise(
         F.col("last.turn") + (F.col("place") <= F.col("last.place")).cast("int"))
-    return sized.join(lookup(limits, n_sources), "source_key").select(
-        "row", "size", "source_size", "target", uses.alias("uses"))
+    limited = sized.join(lookup(limits, n_sources), "source_key")
+    columns = ["row", "size", "source_size", "target"]
+    ends = places.join(lookup(limits, n_sources), "source_key").filter("place = last.place and copy > last.copy")
+    if ends.isEmpty():
+        return limited.select(*columns, uses.alias("uses"))
+    # The mix ends between equal rows: number these, and use the later ones once less.
+    at_end = F.coalesce(F.col("place") == F.col("last.place"), F.lit(False))
+    equal = checkpoint(limited.filter(at_end).select(
+        *columns, "source_key", "last", uses.alias("uses"), F.xxhash64(F.to_json("row")).alias("hash"),
+        F.monotonically_increasing_id().alias("number"), F.lit(1).alias("one")))
+    numbered = running_totals(equal, ["source_key"], ["hash", "number"], "one")
+    return limited.filter(~at_end).select(*columns, uses.alias("uses")).union(numbered.select(
+        *columns, (F.col("uses") - (F.col("total") > F.col("last.copy")).cast("int")).alias("uses")))
 
 
 def repeated(mixed: DataFrame) -> DataFrame:

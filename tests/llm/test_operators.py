@@ -30,6 +30,20 @@ def test_mix_meets_targets_without_overuse(spark):
     assert mixing.mix(rows.limit(0)).count() == 0
 
 
+def test_mix_can_end_between_equal_rows(spark):
+    docs = [(7, "a", "one two three four")] * 500 + [(i, "a", "w " * 5) for i in range(100, 140)]
+    docs += [(i, "b", "w " * 6) for i in range(200, 500)] + [(None, "c", "no id here")] * 400
+    got = mixing.mix(spark.createDataFrame(docs, "doc_id long, source string, text string"), share=0.7)
+    by_source = defaultdict(list)
+    for x in got.selectExpr("row.source", "size", "source_size", "target", "uses").collect():
+        assert 0 <= x.uses <= 2
+        by_source[x.source].append(x)
+    assert {k: len(v) for k, v in by_source.items()} == {"a": 540, "b": 300, "c": 400}
+    for group in by_source.values():
+        assert group[0].source_size == sum(x.size for x in group)
+        assert abs(sum(x.size * x.uses for x in group) - group[0].target) <= 6  # one document's words
+
+
 def test_fingerprints_ignore_order_and_repeats(spark):
     r = random.Random(2)
     texts = [" ".join(r.choice("abcdefghijklmnop") * 3 for _ in range(12)) for _ in range(60)]
