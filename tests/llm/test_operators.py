@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from replenish.llm import fingerprints, mixing, quality_rules, secret_scan, warc
 
@@ -57,6 +58,19 @@ def test_fingerprints_ignore_order_and_repeats(spark):
     assert len({tuple(h) for h in got.values()}) > 30
 
 
+def test_edited_texts_of_a_rare_language_look_alike(spark):
+    r = random.Random(8)
+    made = lambda letters, n: ["".join(r.choices(letters, k=6)) for _ in range(n)]
+    common, rare = made("abcdefgh", 300), made("stuvwxyz", 80)
+    texts = [" ".join(r.sample(common, 20)) for _ in range(3000)] + [" ".join(r.sample(rare, 40)) for _ in range(12)]
+    texts += [t.rsplit(" ", 2)[0] for t in texts[3000:]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = fingerprints.with_fingerprint(docs, fingerprints.lexicon(docs)).filter("doc_id >= 3000")
+    pairs = found.alias("a").join(found.alias("b"), F.expr("a.doc_id + 12 = b.doc_id"))
+    near = [x[0] for x in pairs.select(fingerprints.likeness(F.col("a.hashes"), F.col("b.hashes"))).collect()]
+    assert len(near) == 12 and min(near) > 0.4
+
+
 def test_secrets_are_taken_out_and_plain_text_stays(spark):
     # Made-up credentials.
     key = "".join(random.Random(3).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=40))
