@@ -1,8 +1,8 @@
 """The corpus operators applied to a folder of corpus tables.
 
 Each function takes the session and the folder that holds ``documents``,
-``labels`` and ``conversations`` as ``<name>.parquet`` and returns one row per
-document or conversation.
+``labels``, ``benchmark`` and ``embeddings`` as ``<name>.parquet`` and returns
+one row per document, vector or finding.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from replenish.llm import (
     bpe,
     chat_format,
+    importance,
     mixing,
     quality_rules,
     secret_scan,
@@ -96,3 +97,9 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every long token in the documents and whether the forest takes it for a secret."""
     found = secret_scan.findings(read_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", "place", "candidate", *secret_scan.FEATURES, "secret")
+
+
+def importance_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark texts, and draw a twentieth of those with enough words."""
+    drawn = importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
