@@ -22,6 +22,7 @@ from replenish.llm import (
     secret_scan,
     simhash,
     token_counts,
+    vector_codes,
     wavelet,
 )
 from replenish.llm.common import evaluated, read_table
@@ -103,3 +104,13 @@ def importance_draw(spark: SparkSession, folder: str) -> DataFrame:
     """Weigh every document by its likeness to the benchmark texts, and draw a twentieth of those with enough words."""
     drawn = importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding as a code of four bytes, with its squared error and that of its label."""
+    coded, books = vector_codes.compress(read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    errors = coded.select(
+        "row.vec_id", "row.label", vector_codes.code_text(F.col("codes")).alias("code"),
+        F.aggregate("distances", F.lit(0).cast("long"), lambda total, d: total + d).alias("error"))
+    return vector_codes.with_group_total(errors, "label", "error", "label_error").select(
+        "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
