@@ -17,6 +17,7 @@ from replenish.llm import (
     bpe,
     chat_format,
     importance,
+    log_bilinear,
     mixing,
     quality_rules,
     secret_scan,
@@ -114,3 +115,11 @@ def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
         F.aggregate("distances", F.lit(0).cast("long"), lambda total, d: total + d).alias("error"))
     return vector_codes.with_group_total(errors, "label", "error", "label_error").select(
         "vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document by a language model that learned from six of seven, and by word counts."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = log_bilinear.score(read_table(spark, folder, "documents"), ~held_out)
+    return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out").select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
