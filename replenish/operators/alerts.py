@@ -10,7 +10,7 @@ import datetime as dt
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from replenish.config import (
     STATUS_STOCKOUT,
     UNKNOWN_SIZE,
 )
-from replenish.functions import plain_number, round_ratio
+from replenish.functions import plain_number, round_ratio, week_start
 from replenish.operators.facts import SKU, with_week
 from replenish.operators.forecast import drifting
 
@@ -34,7 +34,7 @@ ALERT_COLUMNS = [
 ]
 
 
-def _stamp(df: DataFrame, kind: tuple[str, str, str], as_of: dt.date) -> DataFrame:
+def _stamp(df: DataFrame, kind: tuple[str, str, str], as_of: dt.date | Column) -> DataFrame:
     alert_type, severity, owner = kind
     return df.select(
         F.lit(as_of).alias("alert_date"), *SKU,
@@ -42,23 +42,23 @@ def _stamp(df: DataFrame, kind: tuple[str, str, str], as_of: dt.date) -> DataFra
         F.lit(owner).alias("owner"), "detail")
 
 
-def latest_week_rows(kpis: DataFrame) -> DataFrame:
-    """KPI rows of the single latest week of the whole table.
+def latest_week_rows(kpis: DataFrame, ledger: DataFrame) -> DataFrame:
+    """KPI rows of the single latest week with a movement.
 
-    The latest week is an uncorrelated scalar subquery, evaluated once and
-    used as a literal in the filter.
+    The latest week is an uncorrelated scalar subquery over the ledger's
+    dates, evaluated once and used as a literal in the filter.
     """
-    latest = kpis.agg(F.max("week")).scalar()
+    latest = ledger.agg(week_start(F.max("issue_date"))).scalar()
     return kpis.filter(F.col("week") == latest)
 
 
-def stockout_alerts(kpis: DataFrame, as_of: dt.date) -> DataFrame:
-    """STOCKOUT or CRITICO SKUs of the latest KPI week.
+def stockout_alerts(kpis: DataFrame, as_of: dt.date | Column) -> DataFrame:
+    """STOCKOUT or CRITICO SKUs among the KPI rows of a latest week.
 
     Detail: ``DoH=<cover, 1 place> dias < LT=<lead time, 0 places> dias``;
     NULL when either figure is NULL.
     """
-    rows = latest_week_rows(kpis).filter(
+    rows = kpis.filter(
         F.col("stock_status").isin(STATUS_STOCKOUT, STATUS_CRITICAL))
     cover = F.round(F.col("days_on_hand"), 1).cast("decimal(38,1)")
     lead = F.round(F.col("lead_time_days"), 0).cast("decimal(38,0)")
@@ -95,12 +95,12 @@ def regions_over_unknown_limit(ledger: DataFrame, limit: float = 0.10) -> DataFr
     return rates.filter(over_limit(F.col("unknown"), F.col("movements"), limit))
 
 
-def size_quality_alerts(ledger: DataFrame, as_of: dt.date, limit: float = 0.10) -> DataFrame:
-    """One DATA_QUALITY_SIZE alert per region over the unknown-size limit."""
-    rates = regions_over_unknown_limit(ledger, limit)
+def size_quality_alerts(rates: DataFrame, as_of: dt.date | Column, limit: float = 0.10) -> DataFrame:
+    """One DATA_QUALITY_SIZE alert per row of ``rates`` over the unknown-size limit."""
+    rates = rates.filter(over_limit(F.col("unknown"), F.col("movements"), limit))
     pct = round_ratio(F.col("unknown") * F.lit(100), F.col("movements"), 1)
     rows = rates.select(
-        "region_code",
+        "*",
         F.lit(ALERT_NOT_APPLICABLE).alias("item_name"),
         F.lit(ALERT_NOT_APPLICABLE).alias("size_code"),
         F.concat(plain_number(pct), F.lit("% tallas UNK en region")).alias("detail"))
@@ -137,8 +137,8 @@ def daily_alerts(kpis: DataFrame, ledger: DataFrame, history: DataFrame, forecas
                  low_factor: Decimal = Decimal("0.5")) -> DataFrame:
     """The day's alert feed: the three rules stacked, duplicates kept."""
     feeds = [
-        stockout_alerts(kpis, as_of),
-        size_quality_alerts(ledger, as_of, limit),
+        stockout_alerts(latest_week_rows(kpis, ledger), as_of),
+        size_quality_alerts(unknown_size_rates(ledger, ["region_code"]), as_of, limit),
         drift_alerts(history, forecast, as_of, low_factor),
     ]
     return reduce(DataFrame.unionByName, feeds).select(*ALERT_COLUMNS)

@@ -52,9 +52,9 @@ def winning_issue_rows(issues: DataFrame) -> DataFrame:
             .select("issue_id", *[F.col(f"w.{c}").alias(c) for c in ISSUE_ORDER]))
 
 
-def issue_row_checks(df: DataFrame, aliases=SIZE_ALIASES_ISSUES) -> DataFrame:
-    """Typed and normalised columns of raw issue rows (no filtering)."""
-    return df.select(
+def issue_row_checks(df: DataFrame, aliases=SIZE_ALIASES_ISSUES, keep=()) -> DataFrame:
+    """Typed and normalised columns of raw issue rows (no filtering), and the columns in ``keep``."""
+    return df.select(*keep,
         "issue_id", "employee_id", "item",
         normalize_size(F.col("size"), aliases).alias("size_normalized"),
         F.col("size").alias("size_original"),

@@ -87,12 +87,12 @@ def zero_filled_history(history: DataFrame, start: dt.date, end: dt.date) -> Dat
     )
 
 
-def weekly_flows(ledger: DataFrame) -> DataFrame:
-    """Issued, returned (absolute) and net units per week and SKU; unknowns kept."""
+def weekly_flows(ledger: DataFrame, keep=()) -> DataFrame:
+    """Issued, returned (absolute) and net units per week and SKU, and per ``keep``; unknowns kept."""
     q = F.col("quantity")
     is_issue = F.col("transaction_type") == ISSUE
     is_return = F.col("transaction_type") == RETURN
-    flows = (with_week(ledger).groupBy("week", *SKU)
+    flows = (with_week(ledger).groupBy(*keep, "week", *SKU)
              .agg(F.sum(F.when(is_issue, q).otherwise(F.lit(0))).alias("issues_qty"),
                   F.sum(F.when(is_return, -q).otherwise(F.lit(0))).alias("returns_qty")))
     return flows.withColumn("net_demand", F.col("issues_qty") - F.col("returns_qty"))
@@ -109,9 +109,9 @@ def stock_status(stock, cover, lead, low_factor: float = 1.5):
             .otherwise(F.lit(STATUS_OK)))
 
 
-def _kpis(flows: DataFrame, stock: DataFrame, lead_stats: DataFrame,
-          consistent_units: bool, low_factor: float) -> DataFrame:
-    """Attach stock and lead time to weekly flows and derive cover and status.
+def kpis_of_flows(flows: DataFrame, stock: DataFrame, lead_stats: DataFrame,
+                  consistent_units: bool = False, low_factor: float = 1.5, keep=()) -> DataFrame:
+    """Attach stock and lead time to weekly flows and derive cover and status; ``keep`` stays on the rows.
 
     ``stock`` has one row per SKU (and week, for as-of stock); ``lead_stats``
     one row per raw region and item pair.
@@ -129,7 +129,7 @@ def _kpis(flows: DataFrame, stock: DataFrame, lead_stats: DataFrame,
     return out.withColumn(
         "stock_status",
         stock_status(F.col("current_stock"), F.col("days_on_hand"), F.col("lead_time_days"),
-                     low_factor)).select(*KPI_COLUMNS)
+                     low_factor)).select(*keep, *KPI_COLUMNS)
 
 
 def weekly_kpis(ledger: DataFrame, current: DataFrame, lead_stats: DataFrame,
@@ -141,7 +141,7 @@ def weekly_kpis(ledger: DataFrame, current: DataFrame, lead_stats: DataFrame,
     as published; ``consistent_units`` multiplies cover by 7 so both are days.
     """
     stock = current.select(*SKU, F.col("stock_qty").alias("current_stock"))
-    return _kpis(weekly_flows(ledger), stock, lead_stats, consistent_units, low_factor)
+    return kpis_of_flows(weekly_flows(ledger), stock, lead_stats, consistent_units, low_factor)
 
 
 def stock_at_week_end(flows: DataFrame, fact: DataFrame) -> DataFrame:
@@ -173,7 +173,7 @@ def weekly_kpis_asof_stock(ledger: DataFrame, fact: DataFrame, lead_stats: DataF
     """Weekly KPIs where each week sees the stock known at that week's end."""
     flows = weekly_flows(ledger)
     stock = stock_at_week_end(flows, fact)
-    return _kpis(flows, stock, lead_stats, False, low_factor)
+    return kpis_of_flows(flows, stock, lead_stats, False, low_factor)
 
 
 def size_heatmap(ledger: DataFrame) -> DataFrame:

@@ -18,13 +18,13 @@ ISSUE, RETURN = "ISSUE", "RETURN"
 SKU = ["region_code", "item_name", "size_code"]
 
 
-def transaction_ledger(clean_issues: DataFrame, clean_returns: DataFrame) -> DataFrame:
+def transaction_ledger(clean_issues: DataFrame, clean_returns: DataFrame, keep=()) -> DataFrame:
     """Issues as positive and returns as negative quantities in one fact.
 
-    Returns carry both quality flags as false and their return date in
+    ``keep`` names columns of both inputs to carry along. Returns carry both quality flags as false and their return date in
     ``issue_date``. The sum of ``quantity`` is issued minus returned units.
     """
-    issues = clean_issues.select(
+    issues = clean_issues.select(*keep,
         F.col("issue_id").alias("transaction_id"),
         F.lit(ISSUE).alias("transaction_type"),
         "employee_id",
@@ -35,7 +35,7 @@ def transaction_ledger(clean_issues: DataFrame, clean_returns: DataFrame) -> Dat
         F.col("quantity_int").alias("quantity"),
         "is_size_dirty", "is_date_missing",
     )
-    returns = clean_returns.select(
+    returns = clean_returns.select(*keep,
         F.col("return_id").alias("transaction_id"),
         F.lit(RETURN).alias("transaction_type"),
         "employee_id",
@@ -55,9 +55,9 @@ def with_week(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("week", week_start(F.col("issue_date")))
 
 
-def inventory_fact(clean_inventory: DataFrame) -> DataFrame:
-    """Cleaned stock counts under the warehouse's column names; nothing filled in."""
-    return clean_inventory.select(
+def inventory_fact(clean_inventory: DataFrame, keep=()) -> DataFrame:
+    """Cleaned stock counts under the warehouse's column names, and ``keep``; nothing filled in."""
+    return clean_inventory.select(*keep,
         "snapshot_id", "snapshot_date",
         F.col("region_normalized").alias("region_code"),
         "item",

@@ -33,10 +33,10 @@ from replenish.operators import (
 )
 from replenish.operators.facts import LEDGER_COLUMNS
 from replenish.operators.lead_times import LEAD_TIME_COLUMNS
-from replenish.operators.ranking import checkpoint
 from replenish.plans.marts import Marts
 from replenish.sources import FEED_NAMES, TableStore
 from replenish.sources.feeds import blank_feed, read_feed_csv
+from replenish.sources.store import run_copy
 
 
 def _store(spark: SparkSession, source_dir: str, store: TableStore | None) -> TableStore:
@@ -49,13 +49,13 @@ def _publish(df: DataFrame, spark: SparkSession, source_dir: str, store: TableSt
 
 
 def _with_stored_ledger(m: Marts) -> Marts:
-    """Checkpoint the ledger once and build the marts from that copy.
+    """Copy the ledger once and build the marts from that copy.
 
     Alerts and the plan read the ledger through several marts; starting them
     from the copy runs the cleaning once instead of once per mart. The copy is
     this run's own, so other runs can replace the published ledger meanwhile.
     """
-    return m.use("ledger", checkpoint(m.ledger.select(*LEDGER_COLUMNS)))
+    return m.use("ledger", run_copy(m.ledger.select(*LEDGER_COLUMNS)))
 
 
 def row_counts(tables: dict[str, DataFrame], name_col: str = "table_name",

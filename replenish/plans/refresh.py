@@ -9,6 +9,7 @@ rebuilds everything from the raw feeds with the same result.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,15 @@ from replenish.operators import (
     forecast,
     lead_times,
     policy,
+    replay,
     stock,
 )
 from replenish.operators.alerts import ALERT_COLUMNS
+from replenish.operators.facts import SKU
 from replenish.operators.policy import PLAN_COLUMNS
+from replenish.plans.marts import Marts
 from replenish.sources import FEED_NAMES, TableStore, blanked_feed
+from replenish.sources.store import run_copy
 
 
 #: Jobs whose table is stored under another name.
@@ -116,6 +121,28 @@ def append_alert_run(store: TableStore, run: DataFrame, as_of: dt.date) -> None:
     store.write(day, f"{ALERT_HISTORY}/{as_of}")
 
 
+#: The Saturdays of 2025, when the weeks that began in 2025 ended.
+BACKFILL_DATES = [dt.date(2025, 1, 4) + dt.timedelta(weeks=i) for i in range(52)]
+
+
+def alert_backfill(spark: SparkSession, source_dir: str, store: TableStore | None = None,
+                   run_dates: list[dt.date] = BACKFILL_DATES, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Store the alerts of past run dates in the history, each from what was known then, and return them.
+
+    Replaces what the history holds for these dates and leaves other dates as
+    they are, so running it again changes nothing.
+    """
+    st = store or TableStore.for_source(spark, source_dir)
+    m, days = Marts(spark, source_dir, config), sorted(set(run_dates))
+    known = run_copy(replay.known_movements(m.issues, m.returns, days).select(
+        "start", "until", "transaction_type", *SKU, "issue_date", "quantity"))
+    found = run_copy(replay.replayed_alerts(
+        known, replay.known_stock(m.snapshots, days), m.lead_stats, days, config).coalesce(1))
+    with ThreadPoolExecutor(8) as pool:  # small writes, which mostly wait
+        list(pool.map(lambda day: append_alert_run(st, found, day), days))
+    return alert_history(st).filter(F.col("alert_date").isin(days))
+
+
 def alert_history(store: TableStore) -> DataFrame:
     """All stored alert runs; at least one must have been stored."""
     return store.read_all(ALERT_HISTORY).select(*ALERT_COLUMNS)

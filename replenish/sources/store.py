@@ -31,6 +31,19 @@ def _default_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/replenish"
 
 
+def run_copy(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a new Parquet folder of this run, in the cluster's shared checkpoint folder.
+
+    Later steps start from that copy and read only the columns they need.
+    """
+    folder = df.sparkSession.sparkContext.getCheckpointDir()
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+    path = f"{folder}/copy-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class TableStore:
     """Named Parquet tables under a root folder."""
 

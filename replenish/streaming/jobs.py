@@ -236,7 +236,7 @@ def stream_stockout_alerts(spark: SparkSession, source_dir: str, store: TableSto
                                           _stored_returns(st, "clean_returns"))
         kpis = demand.weekly_kpis(ledger, current, lead, config.consistent_units,
                                   config.low_stock_factor)
-        st.write(alerts.stockout_alerts(kpis, config.as_of).select(*ALERT_COLUMNS),
+        st.write(alerts.stockout_alerts(alerts.latest_week_rows(kpis, ledger), config.as_of).select(*ALERT_COLUMNS),
                  "stockout_alerts")
 
     _issue_winners(spark, source_dir, st, on_batch=refresh)
