@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import base64
 import heapq
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -86,11 +86,13 @@ class ByteBPE:
         self.tokens = {i: t for t, i in ranks.items()}
         self.encode_texts = PieceEncoder(self._encode_pieces, np.int32, pattern)
 
-    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         raw = [p.encode("utf-8", "replace") for p in pieces]
+        out = []
         for piece, slot in zip(raw, self.number(raw).tolist() if self.keys else ()):
             key = self.keys[slot]
-            yield array("i", [self.ranks[key]] if key == piece else self.merge(piece)).tobytes()
+            out.append((self.ranks[key],) if key == piece else self.merge(piece))
+        return np.fromiter(chain.from_iterable(out), np.int32), np.fromiter(map(len, out), np.int64)
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of a piece that is no token: merge the lowest-ranked pair, leftmost first, until none is left."""

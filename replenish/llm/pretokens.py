@@ -8,7 +8,9 @@ spaces first, and the pattern has to run over new words only.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +30,52 @@ REMEMBERED = 400_000
 BATCH_BYTES = 4_000_000
 
 
+class Store:
+    """Sequences of ids one after another; each is known by its place."""
+
+    def __init__(self, kind: np.dtype):
+        self.ids, self.used = np.empty(1 << 16, kind), 0
+        self.begins, self.lengths, self.n = np.empty(1 << 14, np.int64), np.empty(1 << 14, np.int64), 0
+
+    def add(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Append sequences and return their places."""
+        grown = lambda old, size: old if size <= len(old) else np.concatenate([old[:size], np.empty(size, old.dtype)])
+        self.ids = grown(self.ids, self.used + len(ids))
+        self.begins, self.lengths = (grown(x, self.n + len(lengths)) for x in (self.begins, self.lengths))
+        places = np.arange(self.n, self.n + len(lengths))
+        self.ids[self.used:self.used + len(ids)] = ids
+        self.begins[places] = self.used + np.cumsum(lengths) - lengths
+        self.lengths[places] = lengths
+        self.used, self.n = self.used + len(ids), self.n + len(lengths)
+        return places
+
+    def gather(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``places`` in turn, and how many each has."""
+        lengths = self.lengths[places]
+        at = np.repeat((self.begins[places] - np.cumsum(lengths) + lengths).astype(np.int32), lengths)
+        at += np.arange(len(at), dtype=np.int32)
+        return self.ids[at], lengths
+
+
+def _sums(amounts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sum of the next ``counts[0]`` amounts, of the next ``counts[1]`` and so on."""
+    total = np.concatenate([[0], np.cumsum(amounts)])
+    ends = np.cumsum(counts)
+    return total[ends] - total[ends - counts]
+
+
 class PieceEncoder:
-    """Texts to arrays of ids; ``encode_new`` gives the ids of distinct pieces as bytes of ``kind``.
+    """Texts to arrays of ids; ``encode_new`` gives the ids of distinct pieces, joined, and how many each has.
 
     ``pattern`` must treat spaces as PATTERN does.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], Iterable[bytes]], kind: type, pattern: str = PATTERN,
-                 remembered: int = REMEMBERED):
+    def __init__(self, encode_new: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], kind: type,
+                 pattern: str = PATTERN, remembered: int = REMEMBERED, batch_bytes: int = BATCH_BYTES):
         self.encode_new, self.kind, self.split = encode_new, np.dtype(kind), regex.compile(pattern).findall
-        self.remembered = remembered
-        self.seen: dict[str, bytes] = {}  # by word, without the space before it
+        self.remembered, self.batch_bytes = remembered, batch_bytes
+        self.places: dict[str, int] = {}  # by word, without the space before it
+        self.store = Store(self.kind)
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of texts, in order: their ids one after another, and how many each has. Null is empty."""
@@ -47,43 +84,61 @@ class PieceEncoder:
         begin = 0
         while begin < len(texts):
             before = sizes[begin - 1] if begin else 0
-            end = max(begin + 1, int(np.searchsorted(sizes, before + BATCH_BYTES, side="right")))
+            end = max(begin + 1, int(np.searchsorted(sizes, before + self.batch_bytes, side="right")))
             yield self._encode(texts[begin:end])
             begin = end
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.places) > self.remembered:
+            self.places, self.store = {}, Store(self.kind)
         whole = pc.match_substring_regex(texts, INNER_SPACE)
         cut = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         offsets = cut.offsets.to_numpy().astype(np.int64) - cut.offsets[0].as_py()
         coded = cut.flatten().dictionary_encode()
-        words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
+        words, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         # No space stands before the start of a text; texts with inner spaces are all start.
         starts = [words[c] for c in codes[offsets[:-1]]]
         for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
             starts[i] = texts[i].as_py()
-        codes[offsets[:-1]] = len(words) + np.arange(len(texts))
-
-        parts = self._parts(words, starts)
-        lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // self.kind.itemsize
-        known = np.frombuffer(b"".join(parts), self.kind)
-        of_word = lengths[codes]
-        ends = np.cumsum(of_word)
-        at = np.repeat(((np.cumsum(lengths) - lengths)[codes] - (ends - of_word)).astype(np.int32), of_word)
-        at += np.arange(len(at), dtype=np.int32)
-        return known[at], np.diff(ends[offsets[1:] - 1], prepend=0)
-
-    def _parts(self, words: list[str], starts: list[str]) -> list[bytes]:
-        """The ids of each word with a space before it, then of each start."""
-        if len(self.seen) > self.remembered:
-            self.seen = {}
-        seen = self.seen
-        new = [w for w in words if w not in seen]
-        pieces = [(" " + w,) if w.isalpha() else self.split(" " + w) for w in new]  # letters are one piece
-        pieces_of_starts = [self.split(s) for s in starts]
-        distinct = set().union(*pieces, *pieces_of_starts)
-        known = {p: seen[p[1:]] for p in distinct if p[0] == " " and p[1:] in seen}
-        unknown = list(distinct - known.keys())
-        known.update(zip(unknown, self.encode_new(unknown)))
-        ids = known.__getitem__
-        seen.update((w, b"".join(map(ids, p))) for w, p in zip(new, pieces))
-        return [*map(seen.__getitem__, words)] + [b"".join(map(ids, p)) for p in pieces_of_starts]
+        places = self._places(words)[codes]
+        places[offsets[:-1]] = self._joined(starts)
+        ids, lengths = self.store.gather(places)
+        return ids, _sums(lengths, np.diff(offsets))
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """Where the ids of each word with a space before it are stored."""
+        found = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(found < 0)
+        if len(new):
+            missing = [words[i] for i in new]
+            found[new] = self._joined(" " + w for w in missing)
+            self.places.update(zip(missing, found[new].tolist()))
+        return found
+
+    def _joined(self, texts: Iterable[str]) -> np.ndarray:
+        """Where the ids of each text are stored; those of a single piece are stored once."""
+        flat: list[str] = []
+        counts = array("q")
+        for text in texts:
+            if text[1:].isalpha() and text[0] == " ":  # letters are one piece
+                flat.append(text)
+                counts.append(1)
+            else:
+                pieces = self.split(text)
+                flat += pieces
+                counts.append(len(pieces))
+        counts = np.array(counts)
+        distinct = dict.fromkeys(flat)
+        known = self.places.get
+        for p in distinct:
+            distinct[p] = known(p[1:], -1) if p[0] == " " else -1
+        unknown = [p for p, place in distinct.items() if place < 0]
+        distinct.update(zip(unknown, self.store.add(*self.encode_new(unknown)).tolist()))
+        places = np.fromiter(map(distinct.__getitem__, flat), np.int64, len(flat))
+        several = counts != 1
+        out = np.empty(len(counts), np.int64)
+        of_single = np.repeat(~several, counts)
+        out[~several] = places[of_single]
+        ids, lengths = self.store.gather(places[~of_single])
+        out[several] = self.store.add(ids, _sums(lengths, counts[several]))
+        return out

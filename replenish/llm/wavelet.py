@@ -17,6 +17,7 @@ import re
 from array import array
 from codecs import charmap_decode
 from collections.abc import Iterable, Iterator
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -152,14 +153,17 @@ class LibraryEncoder:
         plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         other = iter(range(0x100, 0x200))
         self.letters = "".join(chr(b if b in plain else next(other)) for b in range(256))
-        self.by_piece = PieceEncoder(self._encode_pieces, self.kind, remembered=1_200_000)
-
-    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        tokenize, letters = self.tokenizer.model.tokenize, self.letters
-        kind = "H" if self.bits <= 16 else "I"
-        for p in pieces:
-            word, _ = charmap_decode(p.encode("utf-8", "replace"), "strict", letters)
-            yield array(kind, [t.id for t in tokenize(word)]).tobytes()
+        self.by_piece = PieceEncoder(self._encode_pieces, self.kind, remembered=2_000_000, batch_bytes=8_000_000)
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # No UTF-8 text holds the byte FF, so all pieces can be turned into letters at once.
+        raw = b"\xff".join([p.encode("utf-8", "replace") for p in pieces])
+        words = charmap_decode(raw, "strict", self.letters)[0].split(self.letters[255]) if pieces else []
+        ids, lengths, number = array("I"), array("q"), attrgetter("id")
+        for found in map(self.tokenizer.model.tokenize, words):
+            ids.extend(map(number, found))
+            lengths.append(len(found))
+        return np.array(ids, self.kind), np.array(lengths, np.int64)
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn."""
@@ -220,6 +224,61 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0,
      .write.option("compression", "lz4_raw").parquet(path))
 
 
+def _segment_starts(stored: DataFrame) -> DataFrame:
+    """``segment_start``, the ids of all segments before, per ``shard`` and ``segment``."""
+    before = lambda *order: W.orderBy(*order).rowsBetween(W.unboundedPreceding, -1)
+    sizes = stored.select("shard", "segment", "n_ids")
+    shards = sizes.groupBy("shard").agg(F.sum("n_ids").alias("n")).select(  # one row per shard
+        "shard", F.coalesce(F.sum("n").over(before("shard")), F.lit(0)).alias("shard_start"))
+    return lookup(sizes.join(shards, "shard").select("shard", "segment", (F.col("shard_start") + F.coalesce(
+        F.sum("n_ids").over(before("segment").partitionBy("shard")), F.lit(0))).alias("segment_start")), sizes.count())
+
+
+def ids_at(spark: SparkSession, path: str, positions: list[int]) -> DataFrame:
+    """``position`` and ``id`` at each of the stated positions of the corpus that a folder of shards holds.
+
+    Only the segments with a stated position are read, and none is unpacked.
+    Positions beyond the end have no row.
+    """
+    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for matrix, start, wanted in zip(*(c.to_pylist() for c in batch.columns)):
+                m = WaveletMatrix.from_bytes(matrix)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(wanted, pa.int64()), pa.array([m.access(p - start) for p in wanted], pa.int64())],
+                    ["position", "id"])
+
+    stored = spark.read.parquet(path)
+    stated = F.array(*[F.lit(p).cast("long") for p in positions]) if positions else F.array().cast("array<long>")
+    begin, end = F.col("segment_start"), F.col("segment_start") + F.col("n_ids")
+    mine = _segment_starts(stored).join(stored.select("shard", "segment", "n_ids"), ["shard", "segment"]).select(
+        "shard", "segment", "segment_start", F.filter(stated, lambda p: (p >= begin) & (p < end)).alias("wanted"))
+    return (stored.join(mine.filter(F.size("wanted") > 0), ["shard", "segment"])
+            .select("matrix", "segment_start", "wanted").mapInArrow(look_up, "position long, id long"))
+
+
+def occurrences(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """Where an id occurs in the corpus: ``shard``, ``segment``, ``n`` and ``positions``, for each segment that has it.
+
+    Found by rank and select in the stored matrices, without unpacking them;
+    the sum of ``n`` is the id's count.
+    """
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, segment, start, matrix in zip(*(c.to_pylist() for c in batch.columns)):
+                m = WaveletMatrix.from_bytes(matrix)
+                if n := m.count(token):
+                    row = [shard, segment, n, [start + m.locate(token, k) for k in range(n)]]
+                    kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64())]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([v], t) for v, t in zip(row, kinds)], ["shard", "segment", "n", "positions"])
+
+    stored = spark.read.parquet(path)
+    return stored.join(_segment_starts(stored), ["shard", "segment"]).select(
+        "shard", "segment", "segment_start", "matrix").mapInArrow(
+        find, "shard int, segment int, n long, positions array<long>")
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """The documents of a folder of shards: ``doc_id``, ``start``, ``n_ids`` and ``ids``.
 
@@ -242,13 +301,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 ], ["shard", "segment", "doc_id", "inside", "n_ids", "ids"])
 
     stored = spark.read.parquet(path)
+    segments = _segment_starts(stored)
     documents = stored.select("shard", "segment", "doc_ids", "lengths", "matrix").mapInArrow(
         unpack, "shard int, segment int, doc_id long, inside long, n_ids long, ids binary")
-    before = lambda *order: W.orderBy(*order).rowsBetween(W.unboundedPreceding, -1)
-    sizes = stored.select("shard", "segment", "n_ids")
-    shards = sizes.groupBy("shard").agg(F.sum("n_ids").alias("n")).select(  # one row per shard
-        "shard", F.coalesce(F.sum("n").over(before("shard")), F.lit(0)).alias("shard_start"))
-    segments = sizes.join(shards, "shard").select("shard", "segment", (F.col("shard_start") + F.coalesce(
-        F.sum("n_ids").over(before("segment").partitionBy("shard")), F.lit(0))).alias("segment_start"))
-    return documents.join(lookup(segments, sizes.count()), ["shard", "segment"]).select(
+    return documents.join(segments, ["shard", "segment"]).select(
         "doc_id", (F.col("segment_start") + F.col("inside")).alias("start"), "n_ids", "ids")

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from replenish.llm import bpe
+from replenish.llm import bpe, wavelet
 from replenish.llm.pretokens import PATTERN
 from replenish.llm.token_counts import TokenCounter
 from replenish.llm.wavelet import LibraryEncoder, WaveletMatrix
@@ -52,3 +52,35 @@ def test_wavelet_matrix_answers_like_a_list():
             places = np.flatnonzero(ids == token)
             assert m.count(token) == len(places)
             assert [m.locate(token, k) for k in range(0, len(places), 9)] == places[::9].tolist()
+
+
+def test_written_shards_are_read_and_searched(spark, tokenizers, tmp_path):
+    texts = odd_texts()
+    rows = [(3 * i, t) for i, t in enumerate(texts)] + [(None, "no id"), (7, None), (9, "repeated id")]
+    path, vocabulary = str(tmp_path / "ids"), f"{tokenizers}/byte_bpe_50k.json"
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    wavelet.write_shards(docs, vocabulary, path, segment_ids=700)
+    assert spark.read.parquet(path).groupBy("shard").count().filter("count > 1").count()
+
+    library = LibraryEncoder(vocabulary).tokenizer
+    ids = lambda t: [*library.encode(t or "", add_special_tokens=False).ids, 0]
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
+    want, corpus = [], []
+    for doc_id, text in ordered:
+        want.append((doc_id, len(corpus), ids(text)))
+        corpus += ids(text)
+    got = wavelet.read_documents(spark, path).orderBy("start").collect()
+    assert [(x.doc_id, x.start, np.frombuffer(x.ids, "<u4").tolist()) for x in got] == want
+
+    places = [0, 1, 699, 700, len(corpus) - 1, len(corpus)]
+    assert dict(wavelet.ids_at(spark, path, places).collect()) == {p: corpus[p] for p in places[:-1]}
+    for token in (0, corpus[5], 50255):
+        found = wavelet.occurrences(spark, path, token).collect()
+        assert sorted(p for x in found for p in x.positions) == [i for i, t in enumerate(corpus) if t == token]
+        assert all(x.n == len(x.positions) for x in found)
+
+
+def test_shards_of_nothing(spark, tokenizers, tmp_path):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    wavelet.write_shards(none, f"{tokenizers}/byte_bpe_50k.json", str(tmp_path / "none"))
+    assert wavelet.read_documents(spark, str(tmp_path / "none")).collect() == []
