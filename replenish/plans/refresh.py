@@ -1,5 +1,4 @@
-"""Multi-table runs: the full rebuild, alert history, snapshot recounts and
-incremental refresh of the purchase plan.
+"""Multi-table runs: the full rebuild, alert history and snapshot recounts.
 
 Each step reads what the previous steps stored, so every published table
 is built once from files, and a rerun (also after a failure part-way)
@@ -29,7 +28,6 @@ from replenish.operators import (
 )
 from replenish.operators.alerts import ALERT_COLUMNS
 from replenish.operators.facts import SKU
-from replenish.operators.policy import PLAN_COLUMNS
 from replenish.plans.marts import Marts
 from replenish.sources import FEED_NAMES, TableStore, blanked_feed
 from replenish.sources.store import run_copy
@@ -190,65 +188,6 @@ def replace_snapshot(store: TableStore, recount: DataFrame, day: dt.date) -> Dat
     return snapshot_fact(store)
 
 
-# Incremental refresh of the plan.
-
-class IncrementalPlan:
-    """Cleaned state kept in the store and merged batch by batch.
-
-    * issues: the winning raw row per issue id (valid or not), merged with a
-      batch by the cleaning order, which is idempotent and order-free;
-    * returns and stock counts: cleaned rows stored per batch label, so a
-      batch is stored once however often it is applied.
-
-    Each applied batch gets its own version folder, written from the
-    previous version; a batch whose folders are complete is not applied
-    again, so a repeated batch changes nothing and a batch interrupted
-    part-way is completed on the next attempt. The plan is rebuilt from the
-    state and equals the plan of a full rebuild over all rows received.
-    """
-
-    def __init__(self, store: TableStore, config: PlanConfig = DEFAULT_CONFIG):
-        self.store = store
-        self.config = config
-
-    @staticmethod
-    def _winners(batch: str) -> str:
-        return f"issue_winners/batch={batch}"
-
-    def apply_batch(self, batch: str, issues: DataFrame, returns: DataFrame,
-                    snapshots: DataFrame, previous: str | None) -> None:
-        """Merge one batch of blanked raw rows; ``previous`` is the batch applied before it."""
-        st = self.store
-        if not st.exists(self._winners(batch)):
-            merged = cleaning.winning_issue_rows(issues)
-            if previous is not None:
-                merged = cleaning.winning_issue_rows(
-                    st.read(self._winners(previous)).unionByName(merged))
-            st.write(merged, self._winners(batch))
-        if not st.exists(f"returns/batch={batch}"):
-            st.write(cleaning.clean_returns(returns), f"returns/batch={batch}")
-        if not st.exists(f"snapshots/batch={batch}"):
-            st.write(cleaning.clean_inventory(snapshots), f"snapshots/batch={batch}")
-
-    def plan(self, batches: list[str], lead_quotes: DataFrame) -> DataFrame:
-        """The purchase plan over the state after the last of ``batches``."""
-        st, c = self.store, self.config
-        winners = st.read(self._winners(batches[-1]))
-        ci = (cleaning.issue_row_checks(winners)
-              .filter(cleaning.valid_movement("issue_date_parsed"))
-              .select(*cleaning.CLEAN_ISSUE_COLUMNS))
-        cr = _union([st.read(f"returns/batch={b}") for b in batches])
-        cinv = _union([st.read(f"snapshots/batch={b}") for b in batches])
-        ledger = facts.transaction_ledger(ci, cr)
-        hist = demand.demand_history(ledger)
-        current = stock.current_stock(facts.inventory_fact(cinv))
-        lead = lead_times.lead_time_stats(lead_quotes)
-        fc = forecast.demand_forecast(hist, c.horizon_start, c.horizon_end, c.stress_uplift)
-        pol = policy.safety_stock_policy(hist, lead, c.service_z, c.default_lead_time_days,
-                                         c.default_lead_time_stddev, c.consistent_units)
-        return policy.purchase_plan(fc, current, pol, c.low_stock_factor).select(*PLAN_COLUMNS)
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
