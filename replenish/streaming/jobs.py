@@ -8,6 +8,9 @@ checkpoint and only processes new files.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,7 @@ from replenish.operators.cleaning import CLEAN_ISSUE_COLUMNS, ISSUE_ORDER
 from replenish.operators.demand import HISTORY_COLUMNS
 from replenish.operators.facts import ISSUE, LEDGER_COLUMNS, RETURN, SKU
 from replenish.sources import FEED_SCHEMAS, TableStore, blank_feed, blanked_feed
+from replenish.sources.store import run_copy
 from replenish.streaming.state import VersionedTable
 
 STOCK_COLUMNS = ["region_code", "item_name", "size_code", "snapshot_date", "stock_qty"]
@@ -271,46 +275,55 @@ def _movement_rows(src: DataFrame, kind: str) -> DataFrame:
 def stream_weekly_flows_watermarked(spark: SparkSession, source_dir: str,
                                     store: TableStore | None = None,
                                     lateness_days: int = 28) -> DataFrame:
-    """Weekly issued, returned and net units per SKU with a lateness limit.
+    """Weekly issued, returned and net units per SKU, each week stored once, when it closes.
 
     A row counts when it lands before its week's end plus ``lateness_days``
-    (``week + 7 + lateness_days`` at midnight); later rows are counted as
-    late instead. Exact duplicate rows are dropped whenever they land: one feed may
-    arrive long after the other, so no row is too old to be looked at. A week is
-    emitted once the arrival time seen so far passes its closing time.
+    (``week + 7 + lateness_days`` at midnight); later rows are counted as late
+    instead. Each feed has its own watermark, the newest arrival seen in it, and
+    a week closes when both have passed its closing time: one feed may arrive
+    long after the other. Until then its rows wait in folders by week, where a
+    closed week is never read again. Rows equal in every column count once.
     """
     st = _stream_store(spark, source_dir, store, "stream_weekly_flows_watermarked")
-    flows = VersionedTable(st, "flows_open", ["week", *SKU])
-    late = VersionedTable(st, "flows_late", ["week", *SKU])
-    progress = VersionedTable(st, "flows_progress", ["feed"])
     rows = _movement_rows(read_feed_stream(spark, source_dir, "uniform_issues"), ISSUE) \
-        .unionByName(_movement_rows(read_feed_stream(spark, source_dir, "uniform_returns"),
-                                    RETURN))
-    unique = rows.dropDuplicates()
-    close_days = 7 + lateness_days
+        .unionByName(_movement_rows(read_feed_stream(spark, source_dir, "uniform_returns"), RETURN))
+    closes = F.to_timestamp(F.date_add(F.col("week"), 7 + lateness_days))
+
+    def watermark(before: int) -> dt.datetime | None:
+        """The slower feed's newest arrival in batches before a number; None until both have arrived."""
+        seen = st.read_all("flow_progress")
+        feeds = [] if seen is None else seen.filter(F.col("batch") < before).groupBy("transaction_type").agg(
+            F.max("loaded_at").alias("newest")).collect()  # a row per feed
+        return min(f.newest for f in feeds) if len(feeds) == 2 else None
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        b = batch.withColumn("week", week_start(F.col("issue_date")))
-        closes = F.to_timestamp(F.date_add(F.col("week"), close_days))
-        on_time = F.col("loaded_at") < closes
-        is_issue = F.col("transaction_type") == ISSUE
-        counted = b.filter(on_time).groupBy("week", *SKU).agg(
-            F.sum(F.when(is_issue, F.col("quantity")).otherwise(0)).alias("issues_qty"),
-            F.sum(F.when(~is_issue, F.col("quantity")).otherwise(0)).alias("returns_qty"))
-        late_rows = b.filter(~on_time).groupBy("week", *SKU).agg(
-            F.count(F.lit(1)).alias("late_rows"))
-        seen = b.agg(F.lit("all").alias("feed"), F.max("loaded_at").alias("loaded_at"))
-        flows.accumulate(counted, batch_id, ["issues_qty", "returns_qty"])
-        late.accumulate(late_rows, batch_id, ["late_rows"])
-        progress.accumulate(seen.filter(F.col("loaded_at").isNotNull()), batch_id,
-                            ["loaded_at"], how="max")
-
-    _run(unique, st, "weekly_flows", sink, mode="append")
-    open_rows, late_rows, seen = flows.latest(), late.latest(), progress.latest()
-    horizon = seen.agg(F.max("loaded_at")).scalar()
-    closed = open_rows.filter(F.to_timestamp(F.date_add(F.col("week"), close_days)) <= horizon)
-    out = closed.join(late_rows, ["week", *SKU], "left")
-    return out.select(
-        "week", *SKU, F.col("issues_qty").cast("bigint"), F.col("returns_qty").cast("bigint"),
-        (F.col("issues_qty") - F.col("returns_qty")).cast("bigint").alias("net_demand"),
-        F.coalesce(F.col("late_rows"), F.lit(0)).cast("bigint").alias("late_rows"))
+        name, number = f"{batch_id:012d}", F.lit(batch_id).cast("long").alias("batch")
+        b = run_copy(batch.withColumn("week", week_start(F.col("issue_date"))))
+        st.write(b.groupBy("transaction_type").agg(F.max("loaded_at").alias("loaded_at")).select("*", number),
+                 f"flow_progress/{name}")
+        closed_before, closed_now = watermark(batch_id), watermark(batch_id + 1)
+        late = F.col("loaded_at") >= closes
+        if closed_before:
+            late |= closes <= F.lit(closed_before)
+        st.write(b.filter(late), f"flow_late_rows/{name}")
+        st.write(b.filter(~late).hint("rebalance", "week"), f"flow_rows/{name}", ["week"], read_back=False)
+        if closed_now:
+            due = closes <= F.lit(closed_now)
+            if closed_before:
+                due &= closes > F.lit(closed_before)
+            waiting = reduce(DataFrame.unionByName, [
+                st.read(f"flow_rows/{n}") for n in st.names("flow_rows") if n <= name])
+            flows = demand.weekly_flows(waiting.filter(due).distinct().withColumn(
+                "quantity", F.when(F.col("transaction_type") == RETURN, -F.col("quantity")).otherwise(F.col("quantity"))))
+            st.write(flows, f"flows_closed/{name}")
+
+    _run(rows, st, "weekly_flows", sink, mode="append")
+    late_rows = st.read_all("flow_late_rows").distinct().groupBy("week", *SKU).agg(
+        F.count(F.lit(1)).alias("late_rows"))
+    closed = st.read_all("flows_closed")
+    if closed is None:  # one of the feeds hasn't arrived yet
+        closed = late_rows.limit(0).select("week", *SKU, *[
+            F.lit(0).cast("long").alias(c) for c in ("issues_qty", "returns_qty", "net_demand")])
+    return closed.join(late_rows, ["week", *SKU], "left").select(
+        "week", *SKU, "issues_qty", "returns_qty", "net_demand",
+        F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from replenish.plans.marts import Marts
@@ -49,3 +51,31 @@ def test_clean_issues_stream_in_many_batches(spark, data_dir, tmp_path):
         # A later file lands after a restart of the stream.
         got = stream_jobs.stream_clean_issues(spark, str(feed_dir), store)
     assert sorted(tuple(r) for r in got.collect()) == batch
+
+
+def test_weeks_close_once_when_the_slower_feed_has_passed(spark, data_dir, tmp_path):
+    source, landing = f"{data_dir}/sf0.001", tmp_path / "landing"
+    at = F.lit(dt.datetime(2025, 1, 1))
+    early = lambda df: df.filter(F.col("loaded_at") < at)
+    late = lambda df: df.filter(F.col("loaded_at") >= at)
+    store = TableStore(spark, str(tmp_path / "store"))
+    closed = store.child("streams/stream_weekly_flows_watermarked")
+    run = lambda: {tuple(r)[:4]: tuple(r)[4:] for r in stream_jobs.stream_weekly_flows_watermarked(
+        spark, str(landing), store).collect()}
+
+    land = lambda feed, part, rows: rows(spark.read.parquet(f"{source}/{feed}.parquet")).write.parquet(
+        f"{landing}/{feed}-{part}.parquet")
+    land("uniform_issues", 0, early)
+    land("uniform_returns", 0, early)
+    first = run()
+    assert first and max(k[0] for k in first) <= dt.date(2024, 11, 24)
+    land("uniform_issues", 1, late)
+    assert run().keys() == first.keys()  # no week closes before the returns have come
+    land("uniform_returns", 1, late)
+    last = run()
+    weeks = [r.week for n in closed.names("flows_closed") for r in
+             closed.read(f"flows_closed/{n}").select("week").distinct().collect()]
+    assert len(weeks) == len(set(weeks))
+    assert all(last[k][:3] == first[k][:3] for k in first)
+    whole = stream_jobs.stream_weekly_flows_watermarked(spark, source, TableStore(spark, str(tmp_path / "whole")))
+    assert last == {tuple(r)[:4]: tuple(r)[4:] for r in whole.collect()}
