@@ -85,6 +85,42 @@ def lead_time_valid_stats(lead_times: DataFrame, as_of: dt.date) -> DataFrame:
     return lead_time_stats(valid_quotes(lead_times, as_of))
 
 
+#: Days of a bucket of time, by which weeks meet the quotes that may be valid in them.
+BUCKET_DAYS = 91
+
+
+def lead_time_history(history: DataFrame, lead_times: DataFrame) -> DataFrame:
+    """The quotes in force on the Sunday of each week with demand, per region and item.
+
+    Weeks without a valid quote stay, with 0 quotes. Each quote is repeated for
+    the quarters that it is valid in, up to the last week with demand, so a week
+    only meets the quotes of its own region, item and quarter.
+    """
+    bucket = lambda day: F.floor(F.datediff(day, F.lit(dt.date(1970, 1, 4))) / BUCKET_DAYS)
+    weeks = (history.groupBy("week", "region_code", "item_name").agg(F.sum("weekly_demand").alias("weekly_demand"))
+             .withColumn("bucket", bucket(F.col("week"))))
+    span = history.agg(F.min("week").alias("first"), F.max("week").alias("last"))
+    start, end = parse_iso_date(F.col("valid_from")), parse_iso_date(F.col("valid_to"))
+    quotes = lead_times.select(
+        "region_code", F.col("item").alias("item_name"), "supplier", start.alias("start"),
+        F.when(F.col("valid_to") == "", span.select("last").scalar()).otherwise(end).alias("end"),
+        parse_plain_decimal(F.col("lead_time_days"), _LEAD_DECIMAL).alias("days"))
+    begin = F.greatest("start", span.select("first").scalar())
+    stop = F.least("end", span.select("last").scalar())
+    spread = quotes.filter(F.col("days").isNotNull() & (begin <= stop)).withColumn(
+        "bucket", F.explode(F.sequence(bucket(begin), bucket(stop))))
+    met = (weeks.join(spread, ["region_code", "item_name", "bucket"])
+           .filter(F.col("week").between(F.col("start"), F.col("end")))
+           .groupBy("week", "region_code", "item_name").agg(
+               F.count("*").alias("quotes"), F.count_distinct("supplier").alias("suppliers"),
+               (F.sum("days").cast("double") / F.count("*")).alias("avg_lead_time_days"),
+               F.min("days").cast("double").alias("min_lead_time_days")))
+    none = F.lit(0).cast("bigint")
+    return weeks.join(met, ["week", "region_code", "item_name"], "left").select(
+        "week", "region_code", "item_name", "weekly_demand", F.coalesce("quotes", none).alias("quotes"),
+        F.coalesce("suppliers", none).alias("suppliers"), "avg_lead_time_days", "min_lead_time_days")
+
+
 # SQL check (DuckDB) of the lead-time statistics.
 
 def _checks_sql() -> tuple[str, str, str]:

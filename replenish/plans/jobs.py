@@ -29,6 +29,7 @@ from replenish.operators import (
     purchasing,
     quality,
     reports,
+    rollup,
     stock,
 )
 from replenish.operators.facts import LEDGER_COLUMNS
@@ -555,3 +556,16 @@ def refresh_all_marts(spark: SparkSession, source_dir: str,
     from replenish.plans.refresh import refresh_all_marts as run
 
     return run(spark, source_dir, store)
+
+
+def lead_time_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The supplier quotes in force in each week with demand, per region and item."""
+    m = Marts(spark, source_dir)
+    return lead_times.lead_time_history(m.history, m.lead_time_quotes)
+
+
+def dashboard_rollup(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Units and recipients at every level of period, region and item, from the stored monthly summaries."""
+    months = _publish(rollup.monthly_summaries(Marts(spark, source_dir).ledger), spark, source_dir, store,
+                      "monthly_summaries")
+    return rollup.rollup(months)
