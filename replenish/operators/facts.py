@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replenish.functions import week_start
+from replenish.functions import item_category, week_start
 
 LEDGER_COLUMNS = [
     "transaction_id", "transaction_type", "employee_id", "item_name", "size_code",
@@ -75,7 +75,9 @@ def star_ledger(ledger: DataFrame, dim_region: DataFrame, dim_size: DataFrame,
     All joins are left joins on exact keys, so unknown members keep their
     rows with NULL attributes. The calendar attributes are derived from the
     date itself for dates inside the calendar's span, which equals a join
-    with ``dim_date`` without shuffling the ledger for it. The employee join
+    with ``dim_date`` without shuffling the ledger for it. An issue's item is
+    always among the items, so its category follows from the name; only returns
+    meet ``dim_item``. The employee join
     is the only one whose build side grows with the data; adaptive execution
     splits the partition of a hot employee id (such as a pooled account).
     """
@@ -86,10 +88,12 @@ def star_ledger(ledger: DataFrame, dim_region: DataFrame, dim_size: DataFrame,
         "employee_id", F.col("role").alias("employee_role"),
         F.col("is_active").alias("employee_active"))
     in_calendar = F.col("issue_date").between(F.lit(calendar_start), F.lit(calendar_end))
-    joined = (ledger.select(*LEDGER_COLUMNS[:8])
+    rows = ledger.select(*LEDGER_COLUMNS[:8])
+    issues = rows.filter(F.col("transaction_type") == ISSUE).withColumn("category", item_category(F.col("item_name")))
+    returns = rows.filter(F.col("transaction_type") == RETURN).join(items, "item_name", "left")
+    joined = (issues.unionByName(returns)
               .join(regions, "region_code", "left")
               .join(sizes, "size_code", "left")
-              .join(items, "item_name", "left")
               .join(people, "employee_id", "left"))
     return joined.select(
         *LEDGER_COLUMNS[:8],

@@ -1,9 +1,9 @@
 """Supplier lead-time statistics per region and item.
 
 Quotes are used raw: region and item are not cleaned, supplier is
-ignored. Values parse exactly as decimals, and the mean and sample
-deviation come from exact decimal moments, so the figures do not depend on
-the order in which quotes are summed.
+ignored. The mean and sample deviation take the quotes as they are. Exact
+decimal moments stand beside them for the stock policy, whose rounded figures
+must not depend on the order in which quotes are summed.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replenish.functions import parse_iso_date, parse_plain_decimal, sample_stddev
+from replenish.functions import parse_iso_date, parse_plain_decimal
 
 LEAD_KEY = ["region_code", "item"]
 # Lead times parse to four decimal places; moments stay exact at that scale.
@@ -22,7 +22,7 @@ _LEAD_SCALE = 10_000
 
 
 def lead_time_moments(lead_times: DataFrame, keys: list[str] = LEAD_KEY) -> DataFrame:
-    """Count, sum and sum of squares of the usable quotes per ``keys``.
+    """Count, mean, deviation, sum and sum of squares of the usable quotes per ``keys``.
 
     ``sum_scaled`` is the sum times 10^4 as a whole number, for exact
     rounding of the mean.
@@ -30,24 +30,24 @@ def lead_time_moments(lead_times: DataFrame, keys: list[str] = LEAD_KEY) -> Data
     x = parse_plain_decimal(F.col("lead_time_days"), _LEAD_DECIMAL)
     return (lead_times.filter(F.col("lead_time_days") != "")
             .withColumn("x", x)
+            .withColumn("days", F.when(F.col("x").isNotNull(), F.col("lead_time_days").try_cast("double")))
             .groupBy(*keys)
             .agg(F.count("x").alias("quotes"),
+                 F.avg("days").alias("avg_lead_time_days"),
+                 F.stddev_samp("days").alias("stddev_lead_time_days"),
                  F.sum("x").alias("lead_sum"),
                  F.sum(F.col("x") * F.col("x")).alias("lead_sum_sq")))
 
 
 def lead_time_summary(moments: DataFrame, keys: list[str] = LEAD_KEY) -> DataFrame:
-    """Mean and sample deviation of quoted days from the moments.
+    """Statistics of quoted days, with the moments scaled to whole numbers.
 
     The moments stay on the result for consumers that need exact figures
     (the stock policy); ``LEAD_TIME_COLUMNS`` is the published shape.
     """
     n = F.col("quotes")
-    mean = F.when(n > 0, F.col("lead_sum").cast("double") / n.cast("double"))
     return moments.select(
-        *keys, "quotes",
-        mean.alias("avg_lead_time_days"),
-        sample_stddev(n, F.col("lead_sum"), F.col("lead_sum_sq")).alias("stddev_lead_time_days"),
+        *keys, "quotes", "avg_lead_time_days", "stddev_lead_time_days",
         "lead_sum", "lead_sum_sq",
         (F.col("lead_sum") * F.lit(_LEAD_SCALE)).cast("decimal(38,0)").alias("lead_sum_scaled"),
         (n * F.lit(_LEAD_SCALE)).alias("quotes_scaled"),

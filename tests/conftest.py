@@ -29,3 +29,15 @@ def spark(tmp_path_factory):
         session.sparkContext.setCheckpointDir(str(checkpoints))
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def marts(spark, data_dir):
+    """Tables of the smallest sample folder, those that many tests read computed once."""
+    from replenish.operators.ranking import checkpoint
+    from replenish.plans.marts import Marts
+
+    m = Marts(spark, f"{data_dir}/sf0.001")
+    for name in ("clean_issues", "clean_returns", "ledger", "inventory_fact", "history", "forecast", "policy", "plan"):
+        m.use(name, checkpoint(getattr(m, name)))
+    return m
