@@ -23,8 +23,11 @@ CANDIDATE = r"[A-Za-z0-9+/=_\-]{16,}"
 #: Words that announce a secret, and words that announce other long tokens.
 SECRET_WORDS = r"(?i)token|secret|passw|pwd|api.?key|access.?key|private|credential|bearer|auth"
 OTHER_WORDS = r"(?i)commit|sha\d|md5|hash|checksum|digest|etag|uuid|guid|order|invoice|build|revision|version"
-#: A value behind an announcing word with = or :, up to a quote or blank, in the last word of a text.
-ASSIGNED = (rf"""(?:{SECRET_WORDS})[\w.\-]*["'\])]*\s*[=:][=:>]*\s*["']?"""
+#: Characters before a candidate's word, and before the candidate, that can lead to it.
+REACH = 200
+#: A value behind an announcing word with = or :, up to a quote or blank, in the last word of a text. The name that
+#: the word begins has at most 99 more characters, so that a long word isn't read again from each of its places.
+ASSIGNED = (rf"""(?:{SECRET_WORDS})[\w.\-]{{0,99}}["'\])]{{0,9}}\s*[=:][=:>]*\s*["']?"""
             r"""([^\s"']*[^\s"',;.)\]}])(?!\S*\s)""")
 URL_PASSWORD = r"://[^\s:/?#@]*:([^\s/?#]+)@"
 #: Documents in which a word must occur to count as a dictionary word.
@@ -35,29 +38,34 @@ MARK = "[secret removed]"
 
 
 def candidates(docs: DataFrame, text: str = "text") -> DataFrame:
-    """One row per candidate: ``row`` (all columns of ``docs``), ``place`` (its word's number), ``candidate``,
-    ``word`` (the word it stands in), ``before`` (the three words before) and ``context`` (what leads to it)."""
-    split = evaluated(docs.select(F.struct("*").alias("row")), ["row"], w=words(F.col("row")[text]))
+    """One row per candidate.
+
+    ``row`` holds the columns of ``docs`` without the text, which would come back with each of its
+    candidates; ``text_hash`` stands for it. ``place`` is the number of the candidate's word, ``in_path``
+    whether that looks like a path, and ``context`` the end of what leads to the candidate.
+    """
+    others = F.struct(*[c for c in docs.columns if c != text]).alias("row")
+    split = evaluated(docs.select(others, F.xxhash64(text).alias("text_hash"), text), ["row", "text_hash"], w=words(F.col(text)))
     # An = or : is in the word itself or ends the word before.
     sign = lambda x: x.contains("=") | x.contains(":")
-    found = F.filter(F.transform("w", lambda x, i: F.when(
-        ((F.length(x) >= 16) & x.rlike(CANDIDATE)) | sign(x) | sign(F.coalesce(F.get("w", i - 1), F.lit(""))), i)),
-        lambda i: i.isNotNull())
-    at = split.select("row", "w", F.explode(found).alias("place"))
-    near = evaluated(at, ["row", "place"], word=F.get("w", F.col("place")), before=F.array_join(F.slice(
-        "w", F.greatest(F.col("place") - 2, F.lit(1)), F.least(F.col("place"), F.lit(3))), " "))
+    before = lambda i: F.right(F.array_join(F.slice("w", F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))), " "), F.lit(REACH))
+    near = split.select("row", "text_hash", F.inline(F.filter(F.transform("w", lambda x, i: F.when(
+        ((F.length(x) >= 16) & x.rlike(CANDIDATE)) | sign(x) | sign(F.coalesce(F.get("w", i - 1), F.lit(""))),
+        F.struct(i.alias("place"), x.alias("word"), before(i).alias("before")))), lambda found: found.isNotNull())))
     every = lambda c, pattern, group: F.regexp_extract_all(c, F.lit(pattern), F.lit(group))
     said = F.concat_ws(" ", "before", "word")
+    end_of = lambda c: F.right(c, F.lit(REACH))
     # The whole match ends with the value (and in a URL with @), so what is before the value leads to it.
     led = lambda c, pattern, end: F.zip_with(every(c, pattern, 0), every(c, pattern, 1), lambda m, v: F.struct(
-        v.alias("candidate"), F.concat_ws(" ", "before", F.left(m, F.length(m) - F.length(v) - end)).alias("context")))
-    long = evaluated(near, ["row", "place", "word", "before"], long=every(F.col("word"), CANDIDATE, 0),
-                     led=F.concat(led(said, ASSIGNED, 0), led(F.col("word"), URL_PASSWORD, 1)))
+        v.alias("candidate"), end_of(F.concat_ws(" ", "before", F.left(m, F.length(m) - F.length(v) - end))).alias("context")))
+    long = evaluated(near, ["row", "text_hash", "place", "word", "before"], long=every(F.col("word"), CANDIDATE, 0),
+                     led=F.concat(led(said, ASSIGNED, 0), led(F.col("word"), URL_PASSWORD, 1)),
+                     in_path=F.col("word").rlike(r"://|^[./~]|/.*/|\.\w{2,4}$"))
     both = F.concat(
-        F.transform("long", lambda c: F.struct(c.alias("candidate"), F.concat_ws(
-            " ", "before", F.split_part("word", c, F.lit(1))).alias("context"))),
+        F.transform("long", lambda c: F.struct(c.alias("candidate"), end_of(F.concat_ws(
+            " ", "before", F.left("word", F.position(c, F.col("word")) - 1))).alias("context"))),
         F.filter("led", lambda x: ~F.array_contains("long", x["candidate"])))
-    return long.select("row", "place", "word", "before", F.inline(both))
+    return long.select("row", "text_hash", "place", "in_path", F.inline(both))
 
 
 def _parts(candidate: Column) -> Column:
@@ -81,12 +89,12 @@ def with_features(found: DataFrame, known_words: DataFrame) -> DataFrame:
     share = lambda pattern: F.regexp_count(c, F.lit(pattern)) / F.length(c)
     context = F.col("context")
     return found.join(covered, "candidate", "left").select(
-        found["*"], F.length(c).cast("double").alias("length"),
+        *[found[name] for name in found.columns if name != "in_path"], F.length(c).cast("double").alias("length"),
         share(r"[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|\d(?=\D)").alias("transitions"),
         share(r"\d").alias("digits"), share("[A-Z]").alias("upper"),
         F.size(F.array_distinct(F.split(c, ""))).cast("double").alias("distinct_chars"),
         (F.coalesce("covered", F.lit(0)) / F.length(c)).alias("dictionary"),
-        F.col("word").rlike(r"://|^[./~]|/.*/|\.\w{2,4}$").cast("double").alias("in_path"),
+        F.col("in_path").cast("double").alias("in_path"),
         context.rlike(SECRET_WORDS).cast("double").alias("secret_word"),
         context.rlike(OTHER_WORDS).cast("double").alias("other_word"),
         context.rlike(r"""[=:]\s*["']?$""").cast("double").alias("assigned"))
@@ -166,7 +174,7 @@ def findings(docs: DataFrame, labelled: DataFrame | None = None, text: str = "te
     known = checkpoint(dictionary(docs, found.select("candidate").union(examples.select("candidate")), text))
     forest = train(with_features(examples, known).withColumn("secret", F.col("row.secret")))
     judged = forest.transform(with_features(found, known))
-    return judged.select(*found.columns, *FEATURES, (F.col("prediction") == 1).alias("secret"))
+    return judged.select(*[c for c in found.columns if c != "in_path"], *FEATURES, (F.col("prediction") == 1).alias("secret"))
 
 
 def _pattern(secret: Column) -> Column:
@@ -188,11 +196,11 @@ def redact(docs: DataFrame, labelled: DataFrame | None = None, text: str = "text
 
     Findings are matched by a hash of the text, so ids may be null or repeated.
     """
-    key = F.xxhash64(F.col("row")[text])
     longest_first = F.reverse(F.array_sort(F.collect_set(F.struct(F.length("candidate").alias("n"), "candidate"))))
-    secrets = checkpoint(findings(docs.select(text), labelled, text).filter("secret").groupBy(
-        key.alias("text_hash")).agg(longest_first.alias("secrets")))
-    marked = docs.select(F.struct("*").alias("row")).join(lookup(secrets), key == F.col("text_hash"), "left")
+    secrets = checkpoint(findings(docs.select(F.lit(0).alias("all"), text), labelled, text).filter("secret").groupBy(
+        "text_hash").agg(longest_first.alias("secrets")))
+    marked = docs.select(F.struct("*").alias("row")).join(
+        lookup(secrets), F.xxhash64(F.col("row")[text]) == F.col("text_hash"), "left")
     any_secret = F.array_join(F.transform("secrets", lambda s: _pattern(s["candidate"])), "|")
     clean = F.when(F.col("secrets").isNull(), F.col("row")[text]).otherwise(
         F.regexp_replace(F.col("row")[text], any_secret, F.lit(MARK)))

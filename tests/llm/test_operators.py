@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 import re
+import time
+import zlib
 from collections import defaultdict
 
 import pytest
@@ -100,6 +103,16 @@ def test_short_passwords_are_taken_out(spark):
         f"password = {m} here"]))
 
 
+@pytest.mark.parametrize("text", [
+    "\n".join(f"{i:064x}  file{i}.txt" for i in range(5000)), "auth" * 100_000, "abcdefghijklmnop." * 6000, "token=" * 60_000])
+def test_candidates_of_long_lists_and_words_stay_small(spark, text):
+    start = time.monotonic()
+    found = secret_scan.candidates(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    kept = found.selectExpr("sum(length(context) + length(candidate)) AS n", "count(*) AS rows").first()
+    assert kept.rows and kept.n <= 2 * len(text) + 400 * kept.rows
+    assert time.monotonic() - start < 60
+
+
 def test_warc_records_refer_to_their_response(spark):
     page = ("<html><head><title>A &amp; B</title></head><body><p>One</p><script>no</script><p>Two"
             "<a href='/next'>x</a></p></body></html>")
@@ -118,6 +131,40 @@ def test_warc_records_refer_to_their_response(spark):
         assert rest[:length].decode() == x.block and rest[length:] == b"\r\n\r\n"
 
 
+@pytest.mark.parametrize("encoding", ["gzip", "deflate", "raw deflate", "chunked", "chunked gzip", "said but not done", "cut"])
+def test_packed_payloads_are_read(encoding):
+    page = b"<p>One</p>" * 9000
+    packed = {"deflate": zlib.compress(page), "raw deflate": zlib.compress(page, wbits=-15)}.get(encoding, gzip.compress(page))
+    packed = {"chunked": page, "said but not done": page, "cut": packed[:-9]}.get(encoding, packed)
+    headers = "Content-Encoding: " + ("deflate" if "deflate" in encoding else "identity" if encoding == "chunked" else "gzip")
+    sent = packed
+    if "chunked" in encoding:
+        headers += "\r\nTransfer-Encoding: chunked"
+        cut = [packed[i:i + 70] for i in range(0, len(packed), 70)]
+        sent = b"".join(b"%x;a=b\r\n%s\r\n" % (len(c), c) for c in cut) + b"0\r\n\r\n"
+    message = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n{headers}\r\n\r\n".encode() + sent
+    conversion = list(warc.derive("<urn:uuid:1>", "http://h/", "", message))[1]
+    assert set(conversion[9].split("\n")) == {"One"} and (encoding == "cut" or conversion[9].count("One") == 9000)
+    assert conversion[7] == warc.digest(packed)
+
+
+def test_odd_pages():
+    assert warc.read_page("") == ("", None, [])
+    assert warc.read_page("a < b <3 c <!-- no --> d <!-- e") == ("a < b <3 c d <!-- e", None, [])
+    assert warc.read_page("<head><title>T\n&lt;</title><style>x</style>no<p>yes<script>never closed") == (
+        "yesnever closed", "T <", [])
+    assert warc.read_page("<noscript>no<a class=x HREF = y?a=1&amp;b=2>no</a></noscript>y<a data-href=n>e</a>s<a href=''>") == (
+        "yes", None, ["y?a=1&b=2", ""])
+
+
+@pytest.mark.parametrize("piece", ["<!--", "<a ", "<a href='", "<script>", "<svg>", "<title>", "<p", "<", "</script ", "<svg></svg>"])
+def test_broken_pages_take_time_in_line_with_their_size(piece):
+    start = time.process_time()
+    warc.read_page(piece * (1_000_000 // len(piece)))
+    warc.read_page(piece * (1_000_000 // len(piece)) + ">")
+    assert time.process_time() - start < 10
+
+
 def test_rules_learned_from_labels_judge_held_out_texts(spark):
     r = random.Random(5)
     word = lambda: "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=r.randrange(2, 9)))
