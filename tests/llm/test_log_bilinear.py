@@ -65,6 +65,14 @@ def test_probabilities_add_up_to_one(spark, monkeypatch):
     assert total == pytest.approx(1, abs=1e-5)
 
 
+def test_equally_frequent_words_beyond_the_broadcast_limit_get_units(spark, monkeypatch):
+    monkeypatch.setattr(log_bilinear, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(log_bilinear, "WORDS", 30)
+    texts = spark.createDataFrame([(" ".join(f"w{i}" for i in range(50)),)], "text string")
+    known = log_bilinear.vocabulary(log_bilinear.count_words(texts), 1)
+    assert known.n_words == len(known.common) == 30
+
+
 def test_nothing_to_learn_from(spark):
     schema = "doc_id long, text string"
     assert log_bilinear.score(spark.createDataFrame([], schema), F.lit(True)).collect() == []
