@@ -25,7 +25,7 @@ from replenish.functions import (
 )
 from replenish.operators import alerts, cleaning, demand, facts, lead_times
 from replenish.operators.alerts import ALERT_COLUMNS
-from replenish.operators.cleaning import CLEAN_ISSUE_COLUMNS, ISSUE_ORDER
+from replenish.operators.cleaning import CLEAN_ISSUE_COLUMNS, ISSUE_RAW_COLUMNS
 from replenish.operators.demand import HISTORY_COLUMNS
 from replenish.operators.facts import ISSUE, LEDGER_COLUMNS, RETURN, SKU
 from replenish.sources import FEED_SCHEMAS, TableStore, blank_feed, blanked_feed
@@ -68,24 +68,21 @@ def _issue_winners(spark: SparkSession, source_dir: str, st: TableStore,
                    on_batch=None, max_files: int | None = None) -> VersionedTable:
     """Maintain the winning raw row per issue id from the issue stream.
 
-    A streaming ``max`` over the ordering struct keeps one winner per id in
-    the state store; in update mode each micro-batch emits the ids whose
-    winner changed, which are upserted into the versioned winners table.
+    The stored table is the only state: the rows of a micro-batch compete with
+    the winners stored before it, so a replayed batch gives the same version.
+    ``on_batch`` gets the batch's raw rows, its number and the winners before it.
     """
     table = VersionedTable(st, "issue_winners", ["issue_id"])
-    src = read_feed_stream(spark, source_dir, "uniform_issues", max_files)
-    winners = (src.filter(F.col("issue_id") != "")
-               .groupBy("issue_id")
-               .agg(F.max(F.struct(*[F.col(c) for c in ISSUE_ORDER])).alias("w"))
-               .select("issue_id", *[F.col(f"w.{c}").alias(c) for c in ISSUE_ORDER]))
+    src = read_feed_stream(spark, source_dir, "uniform_issues", max_files).select(*ISSUE_RAW_COLUMNS)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         prev = table.latest(before=batch_id)
-        table.upsert(batch, batch_id)
+        rows = batch if prev is None else prev.unionByName(batch)
+        table.replace(cleaning.winning_issue_rows(rows), batch_id)
         if on_batch is not None:
             on_batch(batch, batch_id, prev)
 
-    _run(winners, st, "issue_winners", sink)
+    _run(src, st, "issue_winners", sink, mode="append")
     return table
 
 
@@ -176,33 +173,28 @@ def stream_weekly_demand(spark: SparkSession, source_dir: str,
                          store: TableStore | None = None) -> DataFrame:
     """Maintain the weekly demand history as issue rows arrive.
 
-    After each micro-batch of changed winners, the (week, SKU) keys touched
-    by the old and the new winners of those ids are recomputed from the
-    winners table and replace their rows in the history, so late rows
-    update old weeks and corrections move units between weeks.
+    The first micro-batch gives the whole history. After each later one, the
+    (week, SKU) keys touched by the old and the new winners of its ids are
+    recomputed from the winners table and replace their rows in the history, so
+    late rows update old weeks and corrections move units between weeks.
     """
     st = _stream_store(spark, source_dir, store, "stream_weekly_demand")
     history = VersionedTable(st, "weekly_demand", ["week", *SKU])
 
-    def keys_of(winners: DataFrame) -> DataFrame:
-        ledger = facts.transaction_ledger(_clean_from_winners(winners),
-                                          _empty_returns(winners.sparkSession))
-        return facts.with_week(demand.known_issues(ledger)).select("week", *SKU)
+    def ledger_of(winners: DataFrame) -> DataFrame:
+        return facts.transaction_ledger(_clean_from_winners(winners), _empty_returns(winners.sparkSession))
 
-    def on_batch(changed: DataFrame, batch_id: int, prev: DataFrame | None) -> None:
+    def on_batch(batch: DataFrame, batch_id: int, prev: DataFrame | None) -> None:
         current = winners_table.latest()
-        touched = keys_of(changed)
-        if prev is not None:
-            touched = touched.unionByName(
-                keys_of(prev.join(changed.select("issue_id"), "issue_id", "left_semi")))
-        touched = touched.distinct()
-        ledger = facts.transaction_ledger(_clean_from_winners(current),
-                                          _empty_returns(current.sparkSession))
-        rows = demand.demand_history(ledger).join(touched, ["week", *SKU], "left_semi")
+        rows = demand.demand_history(ledger_of(current))
         old = history.latest(before=batch_id)
-        kept = None if old is None else old.join(touched, ["week", *SKU], "left_anti")
-        new = rows if kept is None else kept.unionByName(rows)
-        st.write(new.select(*HISTORY_COLUMNS), history._path(batch_id))
+        if old is not None:
+            either = current if prev is None else current.unionByName(prev)
+            changed = either.join(batch.select("issue_id").distinct(), "issue_id", "left_semi")
+            touched = facts.with_week(demand.known_issues(ledger_of(changed))).select("week", *SKU).distinct()
+            rows = old.join(touched, ["week", *SKU], "left_anti").unionByName(
+                rows.join(touched, ["week", *SKU], "left_semi"))
+        history.replace(rows.select(*HISTORY_COLUMNS), batch_id)
 
     winners_table = VersionedTable(st, "issue_winners", ["issue_id"])
     _issue_winners(spark, source_dir, st, on_batch=on_batch)

@@ -36,6 +36,10 @@ class VersionedTable:
         versions = [v for v in self._versions() if before is None or v < before]
         return self.store.read(self._path(versions[-1])) if versions else None
 
+    def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """New version: exactly ``rows``."""
+        return self.store.write(rows, self._path(batch_id))
+
     def upsert(self, updates: DataFrame, batch_id: int) -> DataFrame:
         """New version: previous rows of other keys plus ``updates``."""
         prev = self.latest(before=batch_id)

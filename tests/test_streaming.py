@@ -79,3 +79,24 @@ def test_weeks_close_once_when_the_slower_feed_has_passed(spark, data_dir, tmp_p
     assert all(last[k][:3] == first[k][:3] for k in first)
     whole = stream_jobs.stream_weekly_flows_watermarked(spark, source, TableStore(spark, str(tmp_path / "whole")))
     assert last == {tuple(r)[:4]: tuple(r)[4:] for r in whole.collect()}
+
+
+def test_weekly_demand_follows_corrections_and_keeps_winners_once(spark, tmp_path):
+    columns = "issue_id string, employee_id string, item string, size string, region_code string, " \
+              "issue_date string, quantity string, loaded_at timestamp"
+    row = lambda i, day, n, who="E1": (i, who, "Camisa", "M", "SCL", day, n, dt.datetime(2025, 3, 1))
+    land = lambda part, rows: spark.createDataFrame(rows, columns).write.parquet(
+        f"{tmp_path}/landing/uniform_issues-{part}.parquet")
+    store = TableStore(spark, str(tmp_path / "store"))
+    run = lambda: {(r.week, r.weekly_demand, r.active_employees) for r in stream_jobs.stream_weekly_demand(
+        spark, f"{tmp_path}/landing", store).collect()}
+
+    land(0, [row("a", "2025-01-06", "5"), row("a", "2025-01-06", "5"), row("b", "2025-01-07", "2", "E2"),
+             row("c", "2025-01-14", "1"), row("", "2025-01-06", "9"), row(None, "2025-01-06", "9")])
+    assert run() == {(dt.date(2025, 1, 5), 7, 2), (dt.date(2025, 1, 12), 1, 1)}
+    # One id moves to a later week, an older version of another one changes nothing, and a late row is new.
+    land(1, [row("c", "2025-01-20", "4"), row("b", "2025-01-01", "8"), row("d", "2025-01-08", "3")])
+    for _ in range(2):
+        assert run() == {(dt.date(2025, 1, 5), 10, 2), (dt.date(2025, 1, 19), 4, 1)}
+    # The stored winners are the only copy: the stream itself keeps no state.
+    assert "state" not in store.child("streams/stream_weekly_demand").names("_checkpoints/issue_winners")
