@@ -10,26 +10,41 @@ fingerprint. Two texts share a hash if they use exactly the same terms of that
 lexicon, so the share of equal hashes tells how alike they are. Lexicons of
 graded sizes keep this useful for short and long texts.
 
-All thinned lexicons are drawn from the same SAMPLED part of all terms, chosen
-by hash. Other terms can't be in any of them, so they are left out before terms
-are counted or compared with the lexicon.
+Every term is counted and can be in the lexicon. The terms with the most documents
+are copied to all tasks, which look up most of a text's terms there; the others,
+few in a text, meet the lexicon in a join. A hash is a sum over terms, so both
+parts add up.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
-from replenish.llm.common import checkpoint, evaluated, lookup
+from replenish.llm.common import BROADCAST_ROWS, checkpoint, evaluated, lookup
 
 #: Informative terms occur in at least so many documents, and in at most this share of all.
 LEAST_DOCUMENTS = 3
 MOST_SHARE = 1 / 10
-#: One of so many terms can be in a lexicon.
-SAMPLED = 8
-#: Shares of the sampled terms that thinned lexicons keep, each by several random subsets.
-KEPT_SHARES = (1 / 4, 1 / 8, 1 / 16, 1 / 32, 1 / 64)
-SUBSETS_PER_SHARE = 8
+#: The lexicon is dealt at random into so many parts, several times; SUBSETS of the parts are thinned lexicons.
+DEALT_INTO = (32, 64, 128, 256, 512)
+SUBSETS = 8
+#: Hashes in a fingerprint: by the whole lexicon and by each thinned one.
+HASHES = 1 + SUBSETS * len(DEALT_INTO)
+
+
+class Lexicon(NamedTuple):
+    """Which terms are informative."""
+
+    common: pa.Array  #: the terms with the most documents, at most BROADCAST_ROWS
+    informative: np.ndarray  #: for each of these, and False at the end
+    others: DataFrame  #: ``term``: all other informative terms
 
 
 def terms(text: Column) -> Column:
@@ -38,66 +53,115 @@ def terms(text: Column) -> Column:
     return F.array_distinct(F.transform(found, lambda w: F.xxhash64(w)))
 
 
-def with_terms(rows: DataFrame, keep: list[str], **texts: Column) -> DataFrame:
-    """The columns in ``keep``, and for each of ``texts`` its sampled ``terms`` and ``alone``.
-
-    ``alone`` is a hash of all its terms, or of the text itself if it has none;
-    null is empty. It stands for a text without a term in the lexicon.
+def lexicon(docs: DataFrame, text: str = "text", least: int = LEAST_DOCUMENTS, most: float = MOST_SHARE) -> Lexicon:
+    """Every term in the band, counted over all texts of ``docs``."""
+    found = evaluated(docs, [], found=terms(F.col(text))).select(F.explode("found").alias("term"))
+    counts = checkpoint(found.groupBy("term").count().filter(F.col("count") >= least))
+    informative = F.col("count") <= docs.count() * most
+    level = F.floor(8 * F.log2("count"))
+    lowest, held = 1 << 30, 0
+    for x in sorted(counts.groupBy(level.alias("level")).agg(F.count("*").alias("terms")).collect(), reverse=True):
+        held += x.terms
+        if held > BROADCAST_ROWS:
+            break
+        lowest = x.level
+    common = counts.filter(level >= lowest).select("term", informative.alias("informative")).toArrow()
+    return Lexicon(common["term"].combine_chunks(), np.append(common["informative"].to_numpy(), False),
+                   counts.filter((level < lowest) & informative).select("term"))
+
+
+def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers in ``lists``, and the place of each one's list."""
+    return lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+
+
+def _sums(found: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` texts the hashes of its terms by the whole lexicon and each thinned one; zero without any."""
+    sums = np.zeros(n * HASHES, np.int32)
+    rest = found.view(np.uint64)
+    mixed = (rest * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    np.add.at(sums, owner * HASHES, mixed)
+    for i, parts in enumerate(DEALT_INTO):
+        rest, part = np.divmod(rest, np.uint64(parts))
+        mine = part < SUBSETS
+        np.add.at(sums, owner[mine] * HASHES + 1 + i * SUBSETS + part[mine].astype(np.int64), mixed[mine])
+    return sums
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
+
+
+def with_terms(rows: DataFrame, known: Lexicon, keep: list[str], **texts: Column) -> DataFrame:
+    """The columns in ``keep``, and for each of ``texts`` what ``fingerprints_of`` needs to know of its terms.
+
+    These are ``sums`` over its common terms in the lexicon ``known``, all its
+    ``others`` that aren't common, and ``alone``, a hash of all its terms, or of
+    the text itself if it has none; null is empty. ``alone`` stands for a text
+    without a term in the lexicon.
     """
+    shared = rows.sparkSession.sparkContext.broadcast((known.common, known.informative))
+
+    @F.arrow_udf("struct<sums: array<int>, others: array<long>>")
+    def told(found: pa.Array) -> pa.Array:
+        common, informative = shared.value
+        values, owner = _flat(found)
+        place = pc.fill_null(pc.index_in(pa.array(values), common), -1).to_numpy()
+        mine, other, n = informative[place], place < 0, len(found)
+        return pa.StructArray.from_arrays([
+            _lists(_sums(values[mine], owner[mine], n), np.full(n, HASHES)),
+            _lists(values[other], np.bincount(owner[other], minlength=n))], ["sums", "others"])
+
     split = evaluated(rows, keep, **{name: F.struct(
         terms(text).alias("all"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("itself"))
         for name, text in texts.items()})
-    return evaluated(split, keep, **{name: F.struct(
-        F.filter(F.col(name)["all"], lambda t: t % SAMPLED == 0).alias("terms"),
+    looked_up = split.select(*keep, *texts, *[told(F.col(name)["all"]).alias(f"__{name}") for name in texts])
+    return evaluated(looked_up, keep, **{name: F.struct(
+        F.col(f"__{name}")["sums"].alias("sums"), F.col(f"__{name}")["others"].alias("others"),
         F.when(F.size(F.col(name)["all"]) > 0, F.xxhash64(F.sort_array(F.col(name)["all"])))
         .otherwise(F.col(name)["itself"]).alias("alone")) for name in texts})
 
 
-def lexicon_of(rows: DataFrame, name: str, least: int = LEAST_DOCUMENTS, most: float = MOST_SHARE) -> DataFrame:
-    """``term``: every sampled term in the band, counted over all ``rows`` of ``with_terms``."""
-    counts = rows.select(F.explode(F.col(name)["terms"]).alias("term")).groupBy("term").count()
-    return checkpoint(counts.filter(F.col("count").between(least, rows.count() * most)).select("term"))
-
-
-def lexicon(docs: DataFrame, text: str = "text", least: int = LEAST_DOCUMENTS, most: float = MOST_SHARE) -> DataFrame:
-    """The lexicon of all texts of ``docs``."""
-    return lexicon_of(with_terms(docs, [], found=F.col(text)), "found", least, most)
-
+@F.arrow_udf(ArrayType(IntegerType()))
+def _with_others(sums: pa.Array, others: pa.Array) -> pa.Array:
+    """``sums`` with those over ``others`` added."""
+    n = len(sums)
+    return _lists(_flat(sums)[0] + _sums(*_flat(others), n), np.full(n, HASHES))
 
-def _hashes(found: Column, alone: Column) -> Column:
-    """The fingerprint from a text's sorted terms in the lexicon: null where a subset has no term of it."""
-    def of_subset(seed: int, share: float) -> Column:
-        part = F.filter(found, lambda t: F.xxhash64(t, F.lit(seed)).bitwiseAND(F.lit(1023)) < int(1024 * share))
-        return F.when(F.size(part) > 0, F.xxhash64(part))
 
-    subsets = [of_subset(i * SUBSETS_PER_SHARE + k, share)
-               for i, share in enumerate(KEPT_SHARES) for k in range(SUBSETS_PER_SHARE)]
-    return F.array(F.when(F.size(found) > 0, F.xxhash64(found)).otherwise(alone), *subsets)
+def _hashes(sums: Column, alone: Column) -> Column:
+    """The fingerprint: ``sums``, null where there is no term, but ``alone`` for the whole lexicon."""
+    instead = F.shiftright(alone, 32).cast("int")
+    return F.transform(sums, lambda h, i: F.when(h != 0, h).when(i == 0, instead))
 
 
-def fingerprints_of(rows: DataFrame, known: DataFrame, names: list[str]) -> DataFrame:
-    """``rows`` with the terms of each of ``names`` replaced by its fingerprint.
+def fingerprints_of(rows: DataFrame, known: Lexicon, names: list[str]) -> DataFrame:
+    """``rows`` with what ``with_terms`` tells of each of ``names`` replaced by its fingerprint.
 
-    ``known`` comes from ``lexicon``, ``rows`` from ``with_terms``; they must be
-    stored, as they are read twice, and have a unique ``number``.
+    ``rows`` must be stored, as they are read twice, and have a unique ``number``.
+    A fingerprint is null where a thinned lexicon has no term of the text.
     """
-    kinds = F.array(*[F.struct(F.lit(i).alias("kind"), F.col(n)["terms"].alias("terms")) for i, n in enumerate(names)])
-    each = (rows.select("number", F.inline(kinds)).select("number", "kind", F.explode("terms").alias("term"))
-            .join(lookup(known), "term"))
+    # A row per text and term, however many of ``names`` have the term; ``where`` has a bit for each.
+    listed = [F.col(n)["others"] for n in names]
+    where = sum((F.array_contains(x, F.col("term")).cast("int") * 2 ** i for i, x in enumerate(listed)), F.lit(0))
+    each = (rows.select("number", *names, F.explode(F.array_distinct(F.flatten(F.array(*listed)))).alias("term"))
+            .select("number", "term", where.alias("where")).join(lookup(known.others), "term"))
     found = each.groupBy("number").agg(*[
-        F.collect_list(F.when(F.col("kind") == i, F.col("term"))).alias(f"__{n}") for i, n in enumerate(names)])
+        F.collect_list(F.when(F.col("where").bitwiseAND(2 ** i) > 0, F.col("term"))).alias(f"__{n}")
+        for i, n in enumerate(names)])
     others = [c for c in rows.columns if c not in names]
     none = F.array().cast("array<long>")
-    joined = rows.select(*others, *[F.col(n)["alone"].alias(n) for n in names]).join(found, "number", "left")
-    ordered = evaluated(joined, others + names, **{
-        f"__{n}": F.sort_array(F.coalesce(f"__{n}", none)) for n in names})
-    return evaluated(ordered, others, **{n: _hashes(F.col(f"__{n}"), F.col(n)) for n in names})
+    joined = rows.select(*others, *[F.struct(F.col(n)["sums"].alias("sums"), F.col(n)["alone"].alias("alone")).alias(n)
+                                    for n in names]).join(found, "number", "left")
+    added = joined.select(*others, *names, *[
+        _with_others(F.col(n)["sums"], F.coalesce(f"__{n}", none)).alias(f"__{n}") for n in names])
+    return evaluated(added, others, **{n: _hashes(F.col(f"__{n}"), F.col(n)["alone"]) for n in names})
 
 
-def with_fingerprint(docs: DataFrame, known: DataFrame, text: str = "text", name: str = "hashes") -> DataFrame:
+def with_fingerprint(docs: DataFrame, known: Lexicon, text: str = "text", name: str = "hashes") -> DataFrame:
     """Add the fingerprint of a text column as ``name``, in place of a column that has this name."""
     own = docs.select(F.struct("*").alias("row"))
-    split = checkpoint(with_terms(own, ["row"], found=F.col("row")[text])
+    split = checkpoint(with_terms(own, known, ["row"], found=F.col("row")[text])
                        .withColumn("number", F.monotonically_increasing_id()))
     done = fingerprints_of(split, known, ["found"])
     return done.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != name], F.col("found").alias(name))

@@ -61,6 +61,20 @@ def test_fingerprints_ignore_order_and_repeats(spark):
     assert len({tuple(h) for h in got.values()}) > 30
 
 
+@pytest.mark.parametrize("common", [200_000, 20])  # with few common terms, the others are looked up by a join
+def test_every_informative_term_counts(spark, monkeypatch, common):
+    monkeypatch.setattr(fingerprints, "BROADCAST_ROWS", common)
+    words = [f"{a}{b}" for a in "abcdefgh" for b in "stuvwxyz"]
+    texts = [" ".join(words[(i + k) % 64] for k in (0, 1, 3)) for i in range(64)] + ["as at as at", "as"]
+    docs = spark.createDataFrame([(i, t + " everywhere") for i, t in enumerate(texts)], "doc_id int, text string")
+    got = {x.doc_id: tuple(x.hashes) for x in fingerprints.with_fingerprint(docs, fingerprints.lexicon(docs)).collect()}
+    assert len({h[0] for h in got.values()}) == len({frozenset(t.split()) for t in texts})
+    one = {w: h for w, h in fingerprints.with_fingerprint(
+        spark.createDataFrame([(w,) for w in words], "text string"), fingerprints.lexicon(docs)).select("text", "hashes").collect()}
+    whole = lambda x: sum(one[w][0] for w in set(x.split())) % 2**32
+    assert all(got[i][0] % 2**32 == whole(t) for i, t in enumerate(texts))
+
+
 def test_edited_texts_of_a_rare_language_look_alike(spark):
     r = random.Random(8)
     made = lambda letters, n: ["".join(r.choices(letters, k=6)) for _ in range(n)]
