@@ -75,6 +75,23 @@ def test_every_informative_term_counts(spark, monkeypatch, common):
     assert all(got[i][0] % 2**32 == whole(t) for i, t in enumerate(texts))
 
 
+def test_documents_of_the_lexicon_need_no_lookup(spark):
+    r = random.Random(4)
+    words = ["".join(r.choices("abcdefgh", k=4)) for _ in range(300)]
+    texts = [" ".join(r.choices(words, k=r.randrange(8))) + " everywhere" for _ in range(200)] + ["", None]
+    docs = spark.createDataFrame([(i // 2, t) for i, t in enumerate(texts)], "doc_id long, text string")  # ids repeat
+    known = fingerprints.lexicon(docs, key=F.col("doc_id"))
+    rare = known.rare.groupBy(F.col("key").alias("doc_id")).agg(F.collect_list("term").alias("rare"))
+    noted = docs.join(rare, "doc_id", "left").withColumn("rare", F.coalesce("rare", F.array().cast("array<long>")))
+    told = noted.withColumn("found", fingerprints.told(F.col("text"), known, F.col("rare")))
+    assert told.filter("size(found.others) > 0").count() == 0
+    own = told.select("doc_id", "text", fingerprints.hashes(F.col("found.sums"), F.col("found.alone")).alias("hashes"))
+    looked_up = fingerprints.with_fingerprint(docs, known)
+    assert "Python" not in looked_up._jdf.queryExecution().toString()
+    key = lambda x: (x.doc_id, x.text or "", str(x.hashes))
+    assert sorted(map(key, own.collect())) == sorted(map(key, looked_up.collect()))
+
+
 def test_edited_texts_of_a_rare_language_look_alike(spark):
     r = random.Random(8)
     made = lambda letters, n: ["".join(r.choices(letters, k=6)) for _ in range(n)]
