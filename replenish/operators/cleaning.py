@@ -45,10 +45,14 @@ REJECT_BAD_QUANTITY = "BAD_QUANTITY"
 
 
 def winning_issue_rows(issues: DataFrame) -> DataFrame:
-    """One raw row per non-blank issue id: the winner of the id's rows."""
+    """One raw row per non-blank issue id: the winner of the id's rows.
+
+    Spark sorts the rows for this aggregate. Ids often begin alike, so the id's
+    hash leads the key: two numbers tell most rows apart without reading the ids.
+    """
     winner = F.max(F.struct(*[F.col(c) for c in ISSUE_ORDER])).alias("w")
     return (issues.filter(F.col("issue_id") != "")
-            .groupBy("issue_id").agg(winner)
+            .groupBy(F.xxhash64("issue_id"), "issue_id").agg(winner)
             .select("issue_id", *[F.col(f"w.{c}").alias(c) for c in ISSUE_ORDER]))
 
 

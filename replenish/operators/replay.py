@@ -54,9 +54,9 @@ def known_movements(issues: DataFrame, returns: DataFrame, run_dates: list[dt.da
     n = len(run_dates)
     arrived = first_run(F.to_date("loaded_at"), run_dates)
     versions = (issues.filter(F.col("issue_id") != "").withColumn("start", arrived).filter(F.col("start") < n)
-                .groupBy("issue_id", "start")
+                .groupBy(F.xxhash64("issue_id").alias("_hash"), "issue_id", "start")
                 .agg(F.max(F.struct(*cleaning.ISSUE_ORDER)).alias("best")))
-    winners = _until_next(versions, ["issue_id"], n).select("issue_id", "start", "until", "best.*")
+    winners = _until_next(versions, ["_hash", "issue_id"], n).select("issue_id", "start", "until", "best.*")
     clean = cleaning.issue_row_checks(winners, keep=("start", "until")).filter(
         cleaning.valid_movement("issue_date_parsed"))
     returned = cleaning.clean_returns(returns.withColumn("start", arrived).withColumn("until", F.lit(n)),
