@@ -21,9 +21,10 @@ PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 def parse_iso_date(col: Column) -> Column:
     """Parse an untrimmed ``yyyy-MM-dd`` string that is a real calendar date.
 
-    Impossible dates such as 2023-02-30 give NULL rather than an error.
+    Impossible dates such as 2023-02-30 give NULL rather than an error. The cast
+    alone would take other shapes too, but is faster than parsing by a format.
     """
-    return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, "yyyy-MM-dd"))
+    return F.when(col.rlike(ISO_DATE_PATTERN), col.try_cast("date"))
 
 
 def parse_whole_number(col: Column) -> Column:

@@ -53,6 +53,14 @@ def test_dates(spark):
     assert one_col(spark, raw, parse_iso_date) == [dt.date(2024, 2, 29)] + [None] * 7
 
 
+def test_dates_are_cast_not_parsed_by_a_format(spark, capsys):
+    raw = ["2000-02-29", "1900-02-29", "2024-00-10", "2024-13-01", "2024-12-00", "9999-12-31", "2024", "2024-01", "+2024-01-01"]
+    assert one_col(spark, raw, parse_iso_date) == [dt.date(2000, 2, 29)] + [None] * 4 + [dt.date(9999, 12, 31)] + [None] * 3
+    spark.range(1).select(parse_iso_date(F.col("id").cast("string"))).explain()
+    plan = capsys.readouterr().out
+    assert "as date" in plan and "gettimestamp" not in plan
+
+
 def test_quantities_and_stock(spark):
     raw = ["2", "0", "-1", "2.0", "abc", "", "1e2", " 35", "1,200", "007", "99999999999999999999"]
     assert one_col(spark, raw, parse_whole_number) == [
