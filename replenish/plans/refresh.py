@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from replenish.config import DEFAULT_CONFIG, PlanConfig
@@ -51,29 +51,26 @@ class RefreshFailed(RuntimeError):
         self.step = step
 
 
-def _counts(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union([df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
-                   for name, df in tables.items()])
-
-
 def refresh_all_marts(spark: SparkSession, source_dir: str, store: TableStore | None = None,
                       config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rebuild every stored table from the raw feeds, in dependency order.
 
     Replaces the tables that the single jobs publish and returns one row per
-    table, named as its job, with its row count. The first failing step stops
-    the run with ``RefreshFailed`` naming it.
+    table, named as its job, with its row count, taken while the table is
+    written. The first failing step stops the run with ``RefreshFailed`` naming it.
     """
     st = store or TableStore.for_source(spark, source_dir)
     c = config
-    stored: dict[str, DataFrame] = {}
+    counts: list[tuple[str, int]] = []
 
     def step(name: str, build):
+        written = Observation()
         try:
-            stored[name] = st.write(build(), STORED_AS.get(name, name))
+            table = st.write(build().observe(written, F.count(F.lit(1)).alias("rows")), STORED_AS.get(name, name))
         except Exception as exc:
             raise RefreshFailed(name, exc) from exc
-        return stored[name]
+        counts.append((name, written.get["rows"]))
+        return table
 
     raw = {name: step(name, lambda n=name: blanked_feed(spark, source_dir, n))
            for name in FEED_NAMES}
@@ -101,7 +98,7 @@ def refresh_all_marts(spark: SparkSession, source_dir: str, store: TableStore |
     step("purchase_plan", lambda: policy.purchase_plan(fc, current, pol, c.low_stock_factor))
     step("daily_alerts", lambda: alerts.daily_alerts(
         kpis, ledger, hist, fc, c.as_of, c.unknown_size_limit, c.drift_low_factor))
-    return _counts(stored)
+    return spark.createDataFrame(counts, "table_name string not null, rows bigint not null")
 
 
 # Alert history.
@@ -186,10 +183,3 @@ def replace_snapshot(store: TableStore, recount: DataFrame, day: dt.date) -> Dat
     rows = recount.filter(F.col("snapshot_date") == F.lit(day)).select(*SNAPSHOT_COLUMNS)
     store.write(rows, f"{_recounts(store)}/{day}")
     return snapshot_fact(store)
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

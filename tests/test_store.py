@@ -9,7 +9,7 @@ import pytest
 
 from replenish.operators.alerts import ALERT_COLUMNS
 from replenish.plans import jobs, refresh
-from replenish.sources import TableStore
+from replenish.sources import FEED_SCHEMAS, TableStore
 
 
 @pytest.fixture
@@ -74,3 +74,12 @@ def test_refresh_replaces_what_single_jobs_publish(spark, data_dir, store):
                         ("daily_alerts", "alerts_daily"), ("uniform_issues", "raw/uniform_issues")]:
         assert store.read(table).count() == counts[name]
     assert jobs.scorecards(spark, source).count() > 0
+
+
+def test_refresh_counts_rows_while_writing_also_of_empty_feeds(spark, store, tmp_path):
+    for name, schema in FEED_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/feeds/{name}.parquet")
+    report = refresh.refresh_all_marts(spark, f"{tmp_path}/feeds", store)
+    assert report.inputFiles() == []  # no stored table is read again to count it
+    counts = {r.table_name: r.rows for r in report.collect()}
+    assert counts.pop("dim_date") > 0 and set(counts.values()) == {0}
