incremental_plan_refresh: compute what a batch changes once

Symptom: applying a batch read its issue and stock rows twice and cleaned them twice, and read the changed weeks three times.
Evidence: the winning rows served both to look up stored rows and to be compared with them, and the touched SKUs were worked out anew in each later step; with 450,000 issue rows a run read 4.33 million rows in 63 table scans.
Fix: winning rows, latest counts and touched SKUs are copied once per batch; weekly demand is summed without a join back to the changed weeks, and the first batch isn't compared with itself.
Effect: at 1 GB of input CPU 2318 -> 1794 s, shuffle 7.97 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 4.92 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 1211 -> 873 MB; at 6 GB of input CPU 9280 -> 7069 s, shuffle 48.55 -> 43.81 GB, spill 0.03 -> 0.00 GB, read 33.03 -> 30.25 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 1444 -> 805 MB; with hot keys, at 1 GB of input CPU 1946 -> 1592 s, shuffle 7.48 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 4.74 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 1110 -> 773 MB.

@@ -11,6 +11,8 @@ which add up to the current figures, whatever the order of the batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from replenish.operators.cleaning import ISSUE_ORDER
 from replenish.operators.facts import SKU
 from replenish.operators.ranking import global_rank
 from replenish.sources import TableStore
+from replenish.sources.store import run_copy
 
 
 class ChangeLog:
@@ -31,17 +34,21 @@ class ChangeLog:
     def _table(self, batch: int) -> str:
         return f"{self.name}/{batch:012d}"
 
-    def write(self, batch: int, rows: DataFrame, present: Column | None = None) -> DataFrame:
-        """Store what a batch changed; rows that are not ``present`` remove their key. A stored batch stays as it is."""
+    def write(self, batch: int, rows: Callable[[], DataFrame], present: Column | None = None) -> DataFrame:
+        """Store what a batch changed; rows that are not ``present`` remove their key.
+
+        A stored batch stays as it is, and its ``rows`` aren't asked for again.
+        """
         if not self.store.exists(self._table(batch)):
             gone = F.lit(False) if present is None else ~present
-            self.store.write(rows.withColumn("gone", gone).withColumn("batch", F.lit(batch).cast("long")),
+            self.store.write(rows().withColumn("gone", gone).withColumn("batch", F.lit(batch).cast("long")),
                              self._table(batch))
         return self.store.read(self._table(batch))
 
     def changes(self, before: int, only: DataFrame | None = None) -> DataFrame | None:
-        """All stored changes of batches before a number, of the keys in ``only`` if given."""
-        rows = self.store.read_all(self.name)
+        """All stored changes of batches before a number, of the keys in ``only`` if given; None without such batches."""
+        earlier = any(int(name) < before for name in self.store.names(self.name))
+        rows = self.store.read_all(self.name) if earlier else None
         if rows is None:
             return None
         rows = rows.filter(F.col("batch") < before)
@@ -81,42 +88,45 @@ class IncrementalPlan:
             return
         if not self.store.exists(f"clean_returns/{batch:012d}"):
             self.store.write(cleaning.clean_returns(returns), f"clean_returns/{batch:012d}")
-        won = self.winners.write(batch, self._new_winners(batch, issues))
-        changed = self.recipients.write(batch, _recipient_changes(won))
-        weeks = changed.select("week", *SKU).distinct()
-        history = self.history.write(batch, *self._history_of(batch, weeks))
-        counted = self.stock.write(batch, self._new_counts(batch, snapshots))
+        won = self.winners.write(batch, lambda: self._new_winners(batch, issues))
+        changed = self.recipients.write(batch, lambda: _recipient_changes(won))
+        history = self.history.write(batch, lambda: self._history_of(batch, changed), F.col("weekly_demand").isNotNull())
+        counted = self.stock.write(batch, lambda: self._new_counts(batch, snapshots))
         skus = history.select(*SKU).union(counted.select(*SKU)).distinct()
         if every_sku:
             skus = self.history.read().select(*SKU).union(skus).distinct()
-        self._plan(batch, skus, lead_quotes)
+        self._plan(batch, run_copy(skus), lead_quotes)
 
     def _new_winners(self, batch: int, issues: DataFrame) -> DataFrame:
         """The ids whose winning row the batch changes, with that row and the one ``replaced``."""
         row = F.struct(*ISSUE_ORDER)
         mine = cleaning.winning_issue_rows(issues)
-        before = self.winners.read(batch, mine.select("issue_id"))
-        if before is None:
+        if self.winners.changes(batch) is None:
             return mine.withColumn("replaced", F.lit(None).cast(mine.select(row.alias("r")).schema["r"].dataType))
+        mine = run_copy(mine)  # their ids find the stored rows that they are compared with
+        before = self.winners.read(batch, mine.select("issue_id"))
         both = mine.join(before.select("issue_id", row.alias("replaced")), "issue_id", "left")
         return both.filter(F.col("replaced").isNull() | (row > F.col("replaced")))
 
-    def _history_of(self, batch: int, weeks: DataFrame) -> tuple[DataFrame, Column]:
-        """Demand and recipients of the touched weeks of SKUs, from all changes so far."""
-        people = (self.recipients.changes(batch + 1, weeks).groupBy("week", *SKU, "employee_id")
-                  .agg(F.sum("rows").alias("rows"), F.sum("units").alias("units")).filter("rows > 0"))
-        now = people.groupBy("week", *SKU).agg(
-            F.sum("units").alias("weekly_demand"), F.count("employee_id").alias("active_employees"))
-        return weeks.join(now, ["week", *SKU], "left"), F.col("weekly_demand").isNotNull()
+    def _history_of(self, batch: int, changed: DataFrame) -> DataFrame:
+        """Demand and recipients of the weeks of SKUs that a batch ``changed``; no demand where nobody is left."""
+        week = ["week", *SKU]
+        people = changed.dropna(subset=week)  # a row per recipient
+        if self.recipients.changes(batch) is not None:
+            people = self.recipients.changes(batch + 1, people.select(*week).distinct()).groupBy(
+                *week, "employee_id").agg(F.sum("rows").alias("rows"), F.sum("units").alias("units"))
+        served = F.col("rows") > 0
+        return people.groupBy(*week).agg(F.sum(F.when(served, F.col("units"))).alias("weekly_demand"),
+                                         F.count(F.when(served, F.col("employee_id"))).alias("active_employees"))
 
     def _new_counts(self, batch: int, snapshots: DataFrame) -> DataFrame:
         """The SKUs whose latest stock count the batch changes."""
         count = F.struct("snapshot_date", "snapshot_id", "stock_qty")
         fact = facts.inventory_fact(cleaning.clean_inventory(snapshots)).withColumnRenamed("item", "item_name")
         mine = fact.groupBy(*SKU).agg(F.max(count).alias("latest"))
-        before = self.stock.read(batch, mine.select(*SKU))
-        if before is not None:
-            old = before.select(*SKU, count.alias("before"))
+        if self.stock.changes(batch) is not None:
+            mine = run_copy(mine)
+            old = self.stock.read(batch, mine.select(*SKU)).select(*SKU, count.alias("before"))
             mine = mine.join(old, SKU, "left").filter(F.col("before").isNull() | (F.col("latest") > F.col("before")))
         return mine.select(*SKU, "latest.*")
 
@@ -125,7 +135,7 @@ class IncrementalPlan:
         c = self.config
         history = self.history.read(only=skus)
         lead = lead_times.lead_time_stats(lead_quotes)
-        there = lambda df, column: (skus.join(df, SKU, "left"), F.col(column).isNotNull())
+        there = lambda df, column: (lambda: skus.join(df, SKU, "left"), F.col(column).isNotNull())
         scenarios = forecast.mean_scenarios(forecast.demand_moments(history), c.stress_uplift)
         self.scenarios.write(batch, *there(scenarios, "demand_base"))
         limits = policy.safety_stock_policy(history, lead, c.service_z, c.default_lead_time_days,

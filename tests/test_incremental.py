@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from replenish.operators.cleaning import winning_issue_rows
 from replenish.plans.incremental import IncrementalPlan
 from replenish.plans.marts import Marts
-from replenish.sources import TableStore
+from replenish.sources import FEED_SCHEMAS, TableStore
 
 
 def rows(df, like):
@@ -41,3 +41,37 @@ def test_batches_equal_a_rebuild(spark, data_dir, tmp_path):
         again = Marts(spark, "", feeds={"uniform_issues": m.issues.unionByName(corrected), "uniform_returns": m.returns,
                                         "inventory_snapshots": m.snapshots, "lead_times": m.lead_time_quotes})
         assert rows(inc.plan(), m.plan) == rows(again.plan, m.plan)
+
+
+def test_a_batch_reads_each_of_its_feeds_once(spark, tmp_path):
+    # Made-up rows: ids sent twice, a correction of the first batch, missing names and blank fields.
+    at = dt.datetime(2025, 3, 1)
+    issue = lambda i, item, day, n, who="E1": (i, who, item, "M", "SCL", day, n, at)
+    batches = [
+        [issue("a", "Camisa", "2025-01-06", "5"), issue("a", "Camisa", "2025-01-06", "5"),
+         issue("b", "Camisa", "2025-01-07", "2", None), issue("c", None, "2025-01-07", "1"), issue("", "Camisa", "2025-01-06", "9")],
+        [issue("a", "Camisa", "2025-01-13", "4"), issue("d", None, "2025-01-07", "1"), issue("e", "Camisa", "", "")],
+    ]
+    read = {"issues": spark.sparkContext.accumulator(0), "snapshots": spark.sparkContext.accumulator(0)}
+
+    def counted(feed, rows, schema):
+        def each(part):
+            for row in part:
+                read[feed].add(1)
+                yield row
+        return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).mapPartitions(each), schema, verifySchema=False)
+
+    inc = IncrementalPlan(TableStore(spark, str(tmp_path / "store")))
+    quotes = spark.createDataFrame([], FEED_SCHEMAS["lead_times"])
+    returns = spark.createDataFrame([], FEED_SCHEMAS["uniform_returns"])
+    counts = [("s1", "2025-02-01", "SCL", "Camisa", "M", "3", at), ("s2", "2025-02-02", "SCL", None, "M", "3", at)]
+    for number, rows_of in enumerate(batches):
+        for feed in read.values():
+            feed.value = 0
+        for _ in range(2):  # a repeated batch reads nothing
+            inc.apply(number, counted("issues", rows_of, FEED_SCHEMAS["uniform_issues"]), returns,
+                      counted("snapshots", counts, FEED_SCHEMAS["inventory_snapshots"]), quotes)
+        assert {k: v.value for k, v in read.items()} == {"issues": len(rows_of), "snapshots": len(counts)}
+        history = {(r.week, r.item_name, r.weekly_demand, r.active_employees) for r in inc.history.read().collect()}
+        assert history == [{(dt.date(2025, 1, 5), "Camisa", 7, 1)},
+                           {(dt.date(2025, 1, 5), "Camisa", 2, 0), (dt.date(2025, 1, 12), "Camisa", 4, 1)}][number]
