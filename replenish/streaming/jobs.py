stream_weekly_flows_watermarked: compare narrower rows when a week closes

Symptom: closing weeks spills to disk while rows that are equal in every column are reduced to one.
Evidence: each task keeps all its different rows to compare them, and most raw values in them repeat the cleaned value beside them; profiled with 4.5 million issue rows and a 1 GB heap, all 12 tasks of that step spilled, 280 MB in total.
Fix: rows are compared without their week and raw date, which follow from the parsed date, and with other raw values only where they differ from the cleaned ones.
Effect: at 1 GB of input CPU 1296 -> 1046 s, shuffle 5.87 -> 5.06 GB, spill 0.42 -> 0.00 GB, read 4.83 -> 4.81 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 885 -> 805 MB; at 6 GB of input CPU 6172 -> 4658 s, shuffle 34.86 -> 30.10 GB, spill 13.60 -> 2.71 GB, read 28.81 -> 28.71 GB, longest task 46 -> 30 s, peak JVM execution memory of a task 1040 -> 940 MB; with hot keys, at 1 GB of input CPU 1482 -> 1117 s, shuffle 5.43 -> 4.65 GB, spill 0.38 -> 0.00 GB, read 4.86 -> 4.84 GB, longest task 59 -> 28 s, peak JVM execution memory of a task 885 -> 772 MB.

@@ -264,6 +264,19 @@ def _movement_rows(src: DataFrame, kind: str) -> DataFrame:
                        & (F.col("quantity") > 0))
 
 
+def _rows_once(rows: DataFrame) -> DataFrame:
+    """Stored movement rows, those equal in every column once, without their week.
+
+    Each task holds all its different rows to compare them, so rows are made
+    narrow first: a raw value is only kept where it differs from the cleaned
+    one beside it. The week follows from the date, and so does the raw date,
+    as dates are only parsed from one form.
+    """
+    cleaned = {"raw_quantity": "quantity", "raw_size": "size_code", "raw_region": "region_code"}
+    return rows.drop("week", "raw_date").withColumns({
+        raw: F.nullif(F.col(raw), F.col(clean).cast("string")) for raw, clean in cleaned.items()}).distinct()
+
+
 def stream_weekly_flows_watermarked(spark: SparkSession, source_dir: str,
                                     store: TableStore | None = None,
                                     lateness_days: int = 28) -> DataFrame:
@@ -305,12 +318,12 @@ def stream_weekly_flows_watermarked(spark: SparkSession, source_dir: str,
                 due &= closes > F.lit(closed_before)
             waiting = reduce(DataFrame.unionByName, [
                 st.read(f"flow_rows/{n}") for n in st.names("flow_rows") if n <= name])
-            flows = demand.weekly_flows(waiting.filter(due).distinct().withColumn(
+            flows = demand.weekly_flows(_rows_once(waiting.filter(due)).withColumn(
                 "quantity", F.when(F.col("transaction_type") == RETURN, -F.col("quantity")).otherwise(F.col("quantity"))))
             st.write(flows, f"flows_closed/{name}")
 
     _run(rows, st, "weekly_flows", sink, mode="append")
-    late_rows = st.read_all("flow_late_rows").distinct().groupBy("week", *SKU).agg(
+    late_rows = facts.with_week(_rows_once(st.read_all("flow_late_rows"))).groupBy("week", *SKU).agg(
         F.count(F.lit(1)).alias("late_rows"))
     closed = st.read_all("flows_closed")
     if closed is None:  # one of the feeds hasn't arrived yet

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from replenish.plans.marts import Marts
-from replenish.sources import TableStore
+from replenish.sources import FEED_SCHEMAS, TableStore
 from replenish.streaming import jobs as stream_jobs
 
 
@@ -100,3 +100,24 @@ def test_weekly_demand_follows_corrections_and_keeps_winners_once(spark, tmp_pat
         assert run() == {(dt.date(2025, 1, 5), 10, 2), (dt.date(2025, 1, 19), 4, 1)}
     # The stored winners are the only copy: the stream itself keeps no state.
     assert "state" not in store.child("streams/stream_weekly_demand").names("_checkpoints/issue_winners")
+
+
+def test_weekly_flows_count_equal_rows_once_and_hold_them_narrow(spark, tmp_path):
+    # Made-up rows: an exact copy, and rows that differ only in how one value is written.
+    at, late = dt.datetime(2025, 1, 8), dt.datetime(2025, 3, 1)
+    issue = lambda size="M", region="SCL", n="5", day="2025-01-06", loaded=at: (
+        "a", None, "Camisa", size, region, day, n, loaded)
+    issues = [issue(), issue(), issue(size="m"), issue(region="scl"), issue(n="05"), issue(loaded=late), issue(loaded=late),
+              issue(size="m", loaded=late), issue(day="2025-01-12", loaded=late), issue(day="")]
+    returns = [("r", "E1", "Camisa", "M", "SCL", "2025-01-07", reason, "1", at) for reason in ("small", "small", None)]
+    returns.append(("r", "E1", "Camisa", "M", "SCL", "2025-03-01", None, "1", late))
+    for feed, rows in (("uniform_issues", issues), ("uniform_returns", returns)):
+        spark.createDataFrame(rows, FEED_SCHEMAS[feed]).write.parquet(f"{tmp_path}/landing/{feed}.parquet")
+    store = TableStore(spark, str(tmp_path / "store"))
+    got = stream_jobs.stream_weekly_flows_watermarked(spark, f"{tmp_path}/landing", store).collect()
+    assert [tuple(r) for r in got] == [(dt.date(2025, 1, 5), "SCL", "Camisa", "M", 20, 2, 18, 2)]
+
+    stored = store.child("streams/stream_weekly_flows_watermarked").read_all("flow_late_rows")
+    held = stream_jobs._rows_once(stored)
+    assert not {"week", "raw_date"} & set(held.columns)
+    assert held.filter("raw_size = size_code or raw_region = region_code or raw_quantity = quantity").isEmpty()
